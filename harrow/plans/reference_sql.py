@@ -173,3 +173,217 @@ SELECT * FROM yield_history ORDER BY row_no LIMIT 5
 LAST_FIVE_YIELD_ROWS_SQL = """
 SELECT * FROM yield_history ORDER BY row_no DESC LIMIT 5
 """
+
+# --- crop records ---------------------------------------------------------------------------
+
+_REQUIRED = ("Production", "Area", "Temperature", "Country", "Crop", "Yield")
+_PREPARED_WHERE = " AND ".join(
+    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c not in ("Country", "Crop") else "") for c in _REQUIRED
+)
+_PREPARED = f"SELECT _id, {', '.join(_REQUIRED)} FROM crop_records WHERE {_PREPARED_WHERE}"
+
+
+def _md5_bucket(salt: str, buckets: int) -> str:
+    return f"(CAST(('0x' || substr(md5('{salt}' || _id), 1, 8)) AS BIGINT) % {buckets})"
+
+
+_SPLIT_EXPR = f"CASE WHEN {_md5_bucket('42:', 100)} < 80 THEN 'train' ELSE 'test' END"
+_SPLIT_CTE = f"p AS ({_PREPARED}), sp AS (SELECT *, {_SPLIT_EXPR} AS split FROM p), tr AS (SELECT * FROM sp WHERE split = 'train')"
+
+PREPARED_TRAINING_ROWS_SQL = _PREPARED
+
+REQUIRED_COLUMNS_SQL = f"SELECT {', '.join(_REQUIRED)} FROM crop_records"
+
+KEYED_SPLIT_SQL = f"WITH {_SPLIT_CTE} SELECT _id, split FROM sp"
+
+FOLD_ASSIGNMENT_SQL = f"WITH {_SPLIT_CTE} SELECT _id, CAST({_md5_bucket('fold42:', 3)} AS INTEGER) AS fold FROM tr"
+
+SPLIT_SIZES_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT 'loaded' AS stage, (SELECT count(*) FROM crop_records) AS rows
+UNION ALL SELECT 'prepared', (SELECT count(*) FROM p)
+UNION ALL SELECT 'train', (SELECT count(*) FROM sp WHERE split = 'train')
+UNION ALL SELECT 'test', (SELECT count(*) FROM sp WHERE split = 'test')
+"""
+
+_CROP_COLUMNS = (
+    ("_id", "string"), ("Country", "string"), ("District", "string"), ("Year", "int"), ("Crop", "string"),
+    ("Area", "double"), ("Production", "double"), ("Rainfall", "double"), ("Temperature", "double"),
+    ("Pesticide", "double"), ("Yield", "double"),
+)
+
+MISSING_WITH_NAN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "")
+    + ") AS missing FROM crop_records"
+    for c, t in _CROP_COLUMNS
+)
+
+DISTINCT_CATEGORY_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, count(*) - count({c}) AS nulls "
+    f"FROM crop_records"
+    for c in ("Country", "District", "Crop")
+)
+
+CROP_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    + (
+        f"count({c}) AS non_null, avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS stddev, "
+        f"min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max"
+        if t != "string"
+        else "CAST(NULL AS BIGINT) AS non_null, CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS stddev, "
+        "CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS max"
+    )
+    + " FROM crop_records"
+    for c, t in _CROP_COLUMNS
+)
+
+_NUMERIC_CROP = [c for c, t in _CROP_COLUMNS if t in ("int", "double")]
+CROP_MEAN_IMPUTED_SQL = f"""
+WITH m AS (SELECT {", ".join(f"avg({_nan_null(c)}) AS m_{c}" for c in _NUMERIC_CROP)} FROM crop_records)
+SELECT {", ".join(
+    c if t == "string" else f"coalesce({_nan_null(c)}, m_{c}, CAST({c} AS DOUBLE)) AS {c}" for c, t in _CROP_COLUMNS
+)}
+FROM crop_records, m
+"""
+
+COMPLETE_CROP_RECORDS_SQL = "SELECT * FROM crop_records WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if t == "double" else "") for c, t in _CROP_COLUMNS
+)
+
+
+def _exact_quantile_cte(name: str, source: str, column: str, lo_p: str, hi_p: str) -> str:
+    """CTE ``name`` holding ``n``, ``lo`` and ``hi``: values of rank ceil(p * n) (at least 1)."""
+    return f"""
+{name}_r AS (SELECT {column} AS v, row_number() OVER (ORDER BY {column}) AS rn, count(*) OVER () AS n FROM {source}),
+{name} AS (SELECT (SELECT count(*) FROM {source}) AS n,
+    max(CASE WHEN rn = greatest(1, ceil(CAST({lo_p} AS DECIMAL(10, 4)) * n)) THEN v END) AS lo,
+    max(CASE WHEN rn = greatest(1, ceil(CAST({hi_p} AS DECIMAL(10, 4)) * n)) THEN v END) AS hi FROM {name}_r)"""
+
+
+_CASCADE_CTE = f"""
+p AS ({_PREPARED}),
+{_exact_quantile_cte("qy", "p", "Yield", "0.25", "0.75")},
+s1 AS (SELECT p.* FROM p, qy WHERE Yield >= qy.lo - 1.5 * (qy.hi - qy.lo) AND Yield <= qy.hi + 1.5 * (qy.hi - qy.lo) AND Yield > 0),
+{_exact_quantile_cte("qp", "s1", "Production", "0.05", "0.95")},
+s2 AS (SELECT s1.* FROM s1, qp WHERE Production >= qp.lo AND Production <= qp.hi AND Production > 0),
+{_exact_quantile_cte("qa", "s2", "Area", "0.05", "0.95")},
+s3 AS (SELECT s2.* FROM s2, qa WHERE Area >= qa.lo AND Area <= qa.hi AND Area > 0),
+{_exact_quantile_cte("qt", "s3", "Temperature", "0.05", "0.95")},
+s4 AS (SELECT s3.* FROM s3, qt WHERE Temperature >= qt.lo AND Temperature <= qt.hi AND Temperature > 0)
+"""
+
+EXACT_OUTLIER_CASCADE_SQL = f"WITH {_CASCADE_CTE} SELECT * FROM s4"
+
+EXACT_CASCADE_BOUNDS_SQL = f"""
+WITH {_CASCADE_CTE}
+SELECT 1 AS step, 'Yield' AS column_name, qy.lo - 1.5 * (qy.hi - qy.lo) AS lower, qy.hi + 1.5 * (qy.hi - qy.lo) AS upper,
+       qy.n AS rows_in, (SELECT count(*) FROM s1) AS rows_out FROM qy
+UNION ALL SELECT 2, 'Production', lo, hi, n, (SELECT count(*) FROM s2) FROM qp
+UNION ALL SELECT 3, 'Area', lo, hi, n, (SELECT count(*) FROM s3) FROM qa
+UNION ALL SELECT 4, 'Temperature', lo, hi, n, (SELECT count(*) FROM s4) FROM qt
+"""
+
+OUTLIER_REMOVAL_COUNTS_SQL = f"""
+WITH {_CASCADE_CTE}
+SELECT (SELECT count(*) FROM crop_records) AS loaded, (SELECT count(*) FROM p) AS prepared,
+       (SELECT count(*) FROM crop_records) - (SELECT count(*) FROM p) AS null_removed,
+       (SELECT count(*) FROM s1) AS after_yield, (SELECT count(*) FROM s2) AS after_production,
+       (SELECT count(*) FROM s3) AS after_area, (SELECT count(*) FROM s4) AS after_temperature,
+       (SELECT count(*) FROM p) - (SELECT count(*) FROM s4) AS outliers_removed,
+       CASE WHEN (SELECT count(*) FROM p) > 0
+            THEN 100.0 * ((SELECT count(*) FROM p) - (SELECT count(*) FROM s4)) / (SELECT count(*) FROM p) END
+            AS outlier_percent
+"""
+
+YIELD_QUARTILE_FENCES_SQL = f"""
+WITH p AS ({_PREPARED}), {_exact_quantile_cte("qy", "p", "Yield", "0.25", "0.75")}
+SELECT lo AS q1, hi AS q3, hi - lo AS iqr, lo - 1.5 * (hi - lo) AS lower_fence, hi + 1.5 * (hi - lo) AS upper_fence,
+       (SELECT avg(Yield) FROM p) AS mean, (SELECT stddev_samp(Yield) FROM p) AS stddev
+FROM qy
+"""
+
+IQR_YIELD_FILTER_SQL = f"""
+WITH p AS ({_PREPARED}), {_exact_quantile_cte("qy", "p", "Yield", "0.25", "0.75")}
+SELECT p.* FROM p, qy
+WHERE Yield >= qy.lo - 1.5 * (qy.hi - qy.lo) AND Yield <= qy.hi + 1.5 * (qy.hi - qy.lo) AND Yield > 0
+"""
+
+PERCENTILE_BAND_FILTER_SQL = f"""
+WITH p AS ({_PREPARED}),
+{_exact_quantile_cte("qp", "p", "Production", "0.05", "0.95")},
+s2 AS (SELECT p.* FROM p, qp WHERE Production >= qp.lo AND Production <= qp.hi AND Production > 0),
+{_exact_quantile_cte("qa", "s2", "Area", "0.05", "0.95")},
+s3 AS (SELECT s2.* FROM s2, qa WHERE Area >= qa.lo AND Area <= qa.hi AND Area > 0),
+{_exact_quantile_cte("qt", "s3", "Temperature", "0.05", "0.95")}
+SELECT s3.* FROM s3, qt WHERE Temperature >= qt.lo AND Temperature <= qt.hi AND Temperature > 0
+"""
+
+_LABELS_CTE = f"""
+{_SPLIT_CTE},
+f AS (SELECT 'Country' AS column_name, Country AS label, count(*) AS frequency FROM tr GROUP BY Country
+      UNION ALL SELECT 'Crop', Crop, count(*) FROM tr GROUP BY Crop),
+li AS (SELECT column_name, label,
+              CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, label) - 1 AS INTEGER) AS label_index,
+              frequency FROM f),
+k AS (SELECT count(*) FILTER (WHERE column_name = 'Country') AS kc, count(*) FILTER (WHERE column_name = 'Crop') AS kr FROM li),
+enc AS (SELECT sp._id, sp.split, sp.Production, sp.Area, sp.Temperature, sp.Yield,
+               c.label_index AS country_slot, r.label_index AS crop_slot, k.kc, k.kr
+        FROM sp CROSS JOIN k
+        LEFT JOIN li c ON c.column_name = 'Country' AND c.label = sp.Country
+        LEFT JOIN li r ON r.column_name = 'Crop' AND r.label = sp.Crop)
+"""
+
+CATEGORY_INDEX_SQL = f"WITH {_LABELS_CTE} SELECT column_name, label, label_index, frequency FROM li"
+
+ONE_HOT_SLOTS_SQL = f"""
+WITH {_LABELS_CTE}
+SELECT _id, country_slot, crop_slot, CAST(kc AS INTEGER) AS country_width, CAST(kr AS INTEGER) AS crop_width FROM enc
+"""
+
+FEATURE_SLOT_LAYOUT_SQL = f"""
+WITH {_LABELS_CTE}
+SELECT 0 AS slot, 'Production' AS source_column, CAST(NULL AS VARCHAR) AS label
+UNION ALL SELECT 1, 'Area', NULL UNION ALL SELECT 2, 'Temperature', NULL
+UNION ALL SELECT CAST(3 + label_index AS INTEGER), column_name, label FROM li WHERE column_name = 'Country'
+UNION ALL SELECT CAST(3 + (SELECT kc FROM k) + label_index AS INTEGER), column_name, label FROM li WHERE column_name = 'Crop'
+"""
+
+_ASSEMBLED = """
+list_concat([Production, Area, Temperature],
+            list_transform(range(kc), lambda i: CASE WHEN i = country_slot THEN 1.0 ELSE 0.0 END),
+            list_transform(range(kr), lambda i: CASE WHEN i = crop_slot THEN 1.0 ELSE 0.0 END))
+"""
+
+ASSEMBLED_FEATURES_SQL = f"WITH {_LABELS_CTE} SELECT _id, split, {_ASSEMBLED} AS features FROM enc"
+
+STANDARDIZED_FEATURES_SQL = f"""
+WITH {_LABELS_CTE},
+a AS (SELECT _id, split, {_ASSEMBLED} AS features FROM enc),
+u AS (SELECT _id, split, unnest(features) AS x, generate_subscripts(features, 1) AS slot FROM a),
+st AS (SELECT slot, avg(x) AS m, stddev_samp(x) AS s FROM u WHERE split = 'train' GROUP BY slot),
+z AS (SELECT u._id, u.split, u.slot, CASE WHEN st.s = 0 OR st.s IS NULL THEN 0.0 ELSE (u.x - st.m) / st.s END AS v
+      FROM u JOIN st USING (slot))
+SELECT _id, split, list(v ORDER BY slot) AS features FROM z GROUP BY _id, split
+"""
+
+MEAN_PREDICTOR_RMSE_SQL = f"""
+WITH {_SPLIT_CTE}, m AS (SELECT avg(Yield) AS m FROM tr), s AS (SELECT 'train' AS split UNION ALL SELECT 'test')
+SELECT s.split, count(sp._id) AS rows, (SELECT m FROM m) AS prediction,
+       sqrt(avg((sp.Yield - (SELECT m FROM m)) * (sp.Yield - (SELECT m FROM m)))) AS rmse
+FROM s LEFT JOIN sp ON sp.split = s.split GROUP BY s.split
+"""
+
+_SETTINGS = ((0.01, 0.0), (0.01, 0.5), (0.1, 0.0), (0.1, 0.5))
+SINGLE_FEATURE_LINEAR_SQL = f"""
+WITH {_SPLIT_CTE},
+st AS (SELECT covar_pop(Production, Yield) AS c, stddev_pop(Production) AS sx, stddev_pop(Yield) AS sy,
+              avg(Production) AS mx, avg(Yield) AS my FROM tr),
+g AS ({" UNION ALL ".join(f"SELECT {r} AS reg_param, {a} AS elastic_net_param" for r, a in _SETTINGS)}),
+f AS (SELECT CAST(reg_param AS DOUBLE) AS reg_param, CAST(elastic_net_param AS DOUBLE) AS elastic_net_param,
+             CASE WHEN sx > 0 AND sy > 0
+                  THEN sign(c) * greatest(abs(c) / sx - reg_param * elastic_net_param, 0)
+                       / (sx * (1 + reg_param * (1 - elastic_net_param) / sy))
+                  WHEN sx > 0 THEN 0.0 END AS coefficient, mx, my FROM g, st)
+SELECT reg_param, elastic_net_param, coefficient, my - coefficient * mx AS intercept FROM f
+"""
