@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,8 @@ from harrow.sources.models import load_model, save_model
 from harrow.sources.scratch import scratch_path
 from harrow.sources.tables import read_table
 
+log = logging.getLogger("harrow")
+
 SPLITS = ("train", "test")
 PREPARED_COLUMNS = ("_id", *YIELD_SPEC.required)
 
@@ -469,3 +473,22 @@ def select_best_family(spark: SparkSession, folder: str) -> DataFrame:
 def train_yield_main_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of the extended training job (best model saved, overwriting)."""
     return run_training_job_v2(crop_records(spark, folder), scratch_path(spark, "yield-model-v2")).summary
+
+
+# --- reading a document collection --------------------------------------------------------------
+
+CROP_FIELDS = ("_id", "Country", "District", "Year", "Crop", "Area", "Production", "Rainfall", "Temperature",
+               "Pesticide", "Yield")
+
+
+def load_crop_documents(spark: SparkSession, path: str, fmt: str = "json", options=None) -> DataFrame:
+    """Scan the whole crop collection with inferred types; report how many documents were read.
+
+    Fields of the crop layout come first in their usual order, followed by any
+    other field found in the documents.
+    """
+    docs = read_collection(spark, path, fmt, options)
+    ordered = [c for c in CROP_FIELDS if c in docs.columns] + [c for c in docs.columns if c not in CROP_FIELDS]
+    table = docs.select(*ordered)
+    log.info("loaded %d documents", table.count())
+    return table

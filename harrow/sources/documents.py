@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from harrow.functions.documents import json_document
+
 
 def read_collection(
     spark: SparkSession,
@@ -44,14 +46,20 @@ def replace_collection(
     Empty input is refused before anything is touched, so the collection keeps
     its old content.  NULL fields are left out of the documents.  The count is
     observed while writing, with no second pass over the data.
+
+    JSON documents are written one per line by :func:`json_document`, which
+    keeps NaN and infinities as bare tokens so they read back as numbers
+    (Spark's own JSON writer quotes them, turning the field into text).
     """
     if df.isEmpty():
         raise ValueError("refusing to replace the collection with no documents")
     inserted = Observation("inserted")
     observed = df.observe(inserted, F.count(F.lit(1)).alias("documents"))
-    writer = observed.write.format(fmt).mode("overwrite").options(**(options or {}))
     if fmt == "json":
-        writer = writer.option("ignoreNullFields", "true")
+        documents = observed.select(json_document(df.schema.fields, include_nulls=False).alias("value"))
+        documents.write.mode("overwrite").text(path)
+        return int(inserted.get["documents"])
+    writer = observed.write.format(fmt).mode("overwrite").options(**(options or {}))
     if path is not None:
         writer.save(path)
     else:
