@@ -28,6 +28,10 @@ GRIDS = {
 # Fixed settings: the extended job's linear defaults and forest shape.
 V2_LINEAR_DEFAULTS = {"regParam": 0.01, "elasticNetParam": 0.1}
 FOREST_DEFAULTS = {"numTrees": 50, "maxDepth": 10, "seed": 42}
+# How forests are grown, not what they learn: bigger node groups mean fewer
+# passes over the data per tree level, and cached node ids spare deep trees
+# from re-walking every tree on every pass (checkpointed every 10 levels).
+FOREST_TRAINING = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": 10}
 CV_SEED = 42
 
 
@@ -38,7 +42,7 @@ def linear_regression(target: str = YIELD_SPEC.target, **params) -> LinearRegres
 
 def random_forest(target: str = YIELD_SPEC.target, **params) -> RandomForestRegressor:
     """Regression forest with squared-error splits."""
-    settings = {**FOREST_DEFAULTS, **params}
+    settings = {**FOREST_DEFAULTS, **FOREST_TRAINING, **params}
     return RandomForestRegressor(labelCol=target, featuresCol="features", predictionCol="prediction", **settings)
 
 

@@ -45,6 +45,7 @@ from harrow.plans.jobs import (
     prepare_training_rows as prepare_rows,
     publish_table,
     split_rows,
+    spread,
     train_linear,
     train_yield_main as run_training_job,
     train_yield_main_v2 as run_training_job_v2,
@@ -52,7 +53,7 @@ from harrow.plans.jobs import (
 )
 from harrow.sources.documents import read_collection
 from harrow.sources.models import load_model, save_model
-from harrow.sources.scratch import scratch_path
+from harrow.sources.scratch import checkpoint_root, scratch_path
 from harrow.sources.tables import read_table
 
 log = logging.getLogger("harrow")
@@ -430,7 +431,7 @@ def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate_linear_v2(spark: SparkSession, folder: str) -> DataFrame:
     """Mean validation RMSE of the nine extended linear settings on scaled features."""
-    tuned = tune(_split_v2(spark, folder), "linear", "v2_linear", scale=True, parallelism=2)
+    tuned = tune(_split_v2(spark, folder), "linear", "v2_linear", scale=True)
     return spark.createDataFrame(
         grid_rows(tuned.grid, tuned.avg_metrics, ["regParam", "elasticNetParam"]),
         "reg_param double, elastic_net_param double, avg_rmse double, is_best boolean",
@@ -439,7 +440,7 @@ def cross_validate_linear_v2(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Mean validation RMSE of the nine forest settings, winner marked."""
-    tuned = tune(_split_v2(spark, folder), "forest", "v2_forest", scale=True, parallelism=2)
+    tuned = tune(_split_v2(spark, folder), "forest", "v2_forest", scale=True)
     return spark.createDataFrame(
         grid_rows(tuned.grid, tuned.avg_metrics, ["numTrees", "maxDepth"]),
         "num_trees int, max_depth int, avg_rmse double, is_best boolean",
@@ -449,7 +450,8 @@ def cross_validate_forest(spark: SparkSession, folder: str) -> DataFrame:
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Test predictions of one forest (50 trees, depth 10, seed 42) on scaled features."""
     rows = _split_v2(spark, folder)
-    model = model_pipeline(random_forest(), scale=True).fit(rows.train)
+    checkpoint_root(spark)
+    model = model_pipeline(random_forest(), scale=True).fit(spread(rows.train, "_id"))
     return model.transform(rows.test).select("_id", "Yield", "prediction")
 
 

@@ -45,6 +45,7 @@ from harrow.sources.csv import read_written_csv, write_csv
 from harrow.sources.documents import replace_collection
 from harrow.sources.lines import write_lines
 from harrow.sources.models import save_model
+from harrow.sources.scratch import checkpoint_root
 from harrow.sources.tables import with_stored_row_number
 
 log = logging.getLogger("harrow")
@@ -189,6 +190,19 @@ def prepare_training_data(
     return result
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a training set that sits in fewer partitions than there are cores.
+
+    Tree ensembles make many passes over their training rows; a table read
+    from one small file would leave all but one core idle.  Inputs that are
+    already spread are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class SplitRows:
     train: DataFrame
@@ -235,18 +249,29 @@ def tune(
     preset: str = "v1_linear",
     scale: bool = False,
     spec: FeatureSpec = YIELD_SPEC,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> Tuned:
-    """Cross-validate a family over a preset grid on the keyed folds; refit the winner."""
+    """Cross-validate a family over a preset grid on the keyed folds; refit the winner.
+
+    ``parallelism`` is how many fits run at once (default: half the cores, at
+    least 2, at most the grid size).
+    """
     estimator = linear_regression(spec.target) if family == "linear" else random_forest(spec.target)
     grid = param_grid(estimator, preset)
+    if parallelism is None:
+        cores = rows.train.sparkSession.sparkContext.defaultParallelism
+        parallelism = min(len(grid), max(2, cores // 2))
+    train = rows.train
+    if family != "linear":
+        checkpoint_root(train.sparkSession)
+        train = spread(train, spec.key)
     pipeline = model_pipeline(estimator, spec, scale=scale)
     cv = cross_validator(pipeline, grid, spec.target, parallelism=parallelism)
-    model = cv.fit(rows.train)
+    model = cv.fit(train)
     return Tuned(family, model, grid, list(model.avgMetrics), rows.train, rows.test)
 
 
-def train_linear(rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, parallelism: int = 4) -> Tuned:
+def train_linear(rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, parallelism: int | None = None) -> Tuned:
     """The first training job's model: the v1 linear grid on unscaled features."""
     return tune(rows, "linear", "v1_linear", scale=False, spec=spec, parallelism=parallelism)
 
@@ -261,7 +286,7 @@ class Comparison:
 FAMILIES = ("linear", "forest")
 
 
-def compare_models(rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, parallelism: int = 2) -> Comparison:
+def compare_models(rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, parallelism: int | None = None) -> Comparison:
     """Tune a scaled linear model and a forest on the same split and pick the lower test RMSE.
 
     Linear wins a tie.  Metrics of both families come back as one small table.
