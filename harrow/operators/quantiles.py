@@ -7,9 +7,11 @@ without sorting the table:
 * when the column has few distinct values, one grouped count (combined
   map-side) gives the whole value histogram, which is small and bounded;
 * otherwise a bounded-error sketch (``percentile_approx``) brackets each target
-  rank, one more pass counts the values below the bracket, and the search
-  continues inside the bracket, which shrinks by the sketch's accuracy factor
-  every round until its value histogram is small.
+  rank, one more pass counts the values below and inside the bracket, and the
+  search continues inside it, shrinking by the sketch's accuracy factor every
+  round; when a heavily repeated value stops the bracket from shrinking, an
+  exact split at the bracket's median (below / equal / above) takes over.
+  Once the bracket holds few rows, its value histogram settles the answer.
 
 Every pass is an aggregate whose result has a fixed, small size; no row of the
 table is collected and no task receives more than its share of the data.
@@ -60,32 +62,52 @@ def _pick(histogram: list[tuple[float, int]], rank: int, below: int = 0) -> floa
 
 
 def _select_rank(values: DataFrame, rank: int, n: int, limit: int, accuracy: int) -> float:
-    lo, hi, below, inside = None, None, 0, n
+    """The value of 1-based ``rank`` among ``n`` values, by shrinking a bracket around it.
+
+    Each round either narrows the bracket to the sketch's rank window (a factor
+    of about ``accuracy / 6``) or, when one repeated value keeps the window from
+    shrinking, splits the bracket exactly at its approximate median: values
+    below, equal to and above it are counted and the search continues in the
+    part holding the rank.  Once the bracket holds at most ``limit`` rows its
+    histogram is read directly.
+    """
+    v = F.col("v")
+    condition = F.lit(True)
+    below, inside = 0, n
+    margin = 3.0 / accuracy
     while True:
-        bracket = values
-        if lo is not None:
-            bracket = bracket.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        bracket = values.where(condition)
         if inside <= limit:
-            histogram = _histogram(bracket, limit)
-            if histogram is not None:
-                return _pick(histogram, rank, below)
+            return _pick(_histogram(bracket, limit), rank, below)
         local = (rank - below) / inside
-        margin = 3.0 / accuracy
-        fractions = [max(0.0, local - margin), min(1.0, local + margin)]
-        a_lo, a_hi = bracket.agg(F.percentile_approx("v", fractions, accuracy).alias("q")).first()["q"]
+        fractions = [max(0.0, local - margin), min(1.0, local + margin), 0.5]
+        a_lo, a_hi, median = bracket.agg(F.percentile_approx("v", fractions, accuracy).alias("q")).first()["q"]
         counts = bracket.agg(
-            F.count_if(F.col("v") < a_lo).alias("below"),
-            F.count_if((F.col("v") >= a_lo) & (F.col("v") <= a_hi)).alias("inside"),
+            F.count_if(v < a_lo).alias("lt_lo"),
+            F.count_if(v <= a_hi).alias("le_hi"),
+            F.count_if(v < median).alias("lt_mid"),
+            F.count_if(v == median).alias("eq_mid"),
         ).first()
-        new_below = below + counts["below"]
-        if not (new_below < rank <= new_below + counts["inside"]) or counts["inside"] >= inside:
-            # The sketch bound did not hold or the bracket did not shrink (one
-            # value fills it): look at the bracket's value histogram directly.
-            histogram = _histogram(bracket, limit)
-            if histogram is None:
-                raise RuntimeError("quantile bracket does not narrow; too many distinct values")
-            return _pick(histogram, rank, below)
-        lo, hi, below, inside = a_lo, a_hi, new_below, counts["inside"]
+        wanted = rank - below
+        if counts["lt_lo"] < wanted <= counts["le_hi"]:
+            if a_lo == a_hi:
+                return a_lo
+            window = counts["le_hi"] - counts["lt_lo"]
+            if window < inside:
+                condition = condition & (v >= a_lo) & (v <= a_hi)
+                below += counts["lt_lo"]
+                inside = window
+                continue
+        lt_mid, eq_mid = counts["lt_mid"], counts["eq_mid"]
+        if wanted <= lt_mid:
+            condition = condition & (v < median)
+            inside = lt_mid
+        elif wanted <= lt_mid + eq_mid:
+            return median
+        else:
+            condition = condition & (v > median)
+            below += lt_mid + eq_mid
+            inside -= lt_mid + eq_mid
 
 
 def exact_quantiles(
