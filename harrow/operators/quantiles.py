@@ -4,8 +4,9 @@ The exact quantile ``p`` of ``n`` values is the value of 1-based ascending rank
 ``ceil(p * n)`` (rank 1 when ``p * n`` is 0), repeats counted.  It is found
 without sorting the table:
 
-* when the column has few distinct values, one grouped count (combined
-  map-side) gives the whole value histogram, which is small and bounded;
+* a first pass counts the values and estimates their distinct count; when it
+  is small, one grouped count (combined map-side) gives the whole value
+  histogram, which is small and bounded;
 * otherwise a bounded-error sketch (``percentile_approx``) brackets each target
   rank, one more pass counts the values below and inside the bracket, and the
   search continues inside it, shrinking by the sketch's accuracy factor every
@@ -123,13 +124,18 @@ def exact_quantiles(
     to recompute: small columns take one pass, large ones a few per probability.
     """
     values = _values(df, column)
-    histogram = _histogram(values, limit)
-    if histogram is not None:
-        n = sum(c for _, c in histogram)
-        if n == 0:
-            return 0, [None for _ in probabilities]
-        return n, [_pick(histogram, target_rank(p, n)) for p in probabilities]
-    n = values.count()
+    stats = values.agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.05).alias("distinct")
+    ).first()
+    n = stats["n"]
+    if n == 0:
+        return 0, [None for _ in probabilities]
+    # The distinct-count sketch decides whether the value histogram is small
+    # enough to read, so a large column is never grouped in full just to find out.
+    if stats["distinct"] <= limit // 2:
+        histogram = _histogram(values, limit)
+        if histogram is not None:
+            return n, [_pick(histogram, target_rank(p, n)) for p in probabilities]
     return n, [_select_rank(values, target_rank(p, n), n, limit, accuracy) for p in probabilities]
 
 

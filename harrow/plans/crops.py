@@ -36,7 +36,7 @@ from harrow.operators.outliers import (
     steps_frame,
     trim_percentiles,
 )
-from harrow.operators.profile import distinct_counts, null_counts, profile_columns
+from harrow.operators.profile import column_info, distinct_counts, null_counts, profile_columns
 from harrow.operators.quantiles import approx_quantiles, exact_quantiles
 from harrow.plans.jobs import (
     compare_models,
@@ -112,6 +112,11 @@ def distinct_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_counts(crop_records(spark, folder), ["Country", "District", "Crop"])
 
 
+def inspect_crop_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of the crop records: position, type, present and missing (NULL or NaN) counts."""
+    return column_info(crop_records(spark, folder), nan_is_missing=True)
+
+
 def null_counts_with_nan(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per column, NaN counted as missing."""
     return null_counts(crop_records(spark, folder), nan_is_missing=True)
@@ -404,9 +409,11 @@ def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "linear-model")
     save_model(tuned.model, path, overwrite=False)
     loaded = load_model(path)
-    saved = tuned.model.transform(rows.test).select("_id", F.col("prediction").alias("prediction_saved"))
-    reloaded = loaded.transform(rows.test).select("_id", F.col("prediction").alias("prediction_loaded"))
-    return saved.join(reloaded, "_id")
+    # Both models score the same rows in one pass: the first model's
+    # intermediate columns are dropped before the second one runs.
+    saved = tuned.model.transform(rows.test).select(*rows.test.columns, F.col("prediction").alias("prediction_saved"))
+    both = loaded.transform(saved)
+    return both.select("_id", "prediction_saved", F.col("prediction").alias("prediction_loaded"))
 
 
 def train_yield_main(spark: SparkSession, folder: str) -> DataFrame:

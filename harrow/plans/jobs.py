@@ -28,7 +28,6 @@ from harrow.operators.cleaning import (
 )
 from harrow.operators.features import YIELD_SPEC, FeatureSpec, assign_folds, keyed_split
 from harrow.operators.models import (
-    GRIDS,
     best_index,
     cross_validator,
     linear_regression,
@@ -38,7 +37,7 @@ from harrow.operators.models import (
     regression_metrics,
 )
 from harrow.operators.outliers import CascadeStep, outlier_cascade
-from harrow.operators.profile import distinct_counts, profile_columns
+from harrow.operators.profile import profile_columns
 from harrow.operators.ranking import first_appearances
 from harrow.operators.records import normalize_records, sort_by_key
 from harrow.sources.csv import read_written_csv, write_csv
@@ -129,14 +128,20 @@ def profile_table(df: DataFrame, sample_rows: int = 5) -> Profile:
     """Row count, schema, sample rows and per-column statistics of a table.
 
     The per-column report (types, NULL counts, numeric statistics, row count)
-    is one aggregate; the sample is a ``take`` of a few rows.
+    is one aggregate with one row per column; the sample is a ``take`` of a
+    few rows.  Both are logged.
     """
-    columns = profile_columns(df)
+    report = profile_columns(df).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = report.collect()
     sample = df.take(sample_rows)
     schema = df.schema.treeString()
-    log.info("schema:\n%s", schema)
-    rows = df.count()
-    return Profile(rows, schema, sample, columns)
+    rows = columns[0]["rows"] if columns else 0
+    log.info("rows: %d\nschema:\n%s", rows, schema)
+    for r in sample:
+        log.info("sample: %s", r)
+    for c in columns:
+        log.info("column %s: %s nulls, mean %s", c["column_name"], c["nulls"], c["mean"])
+    return Profile(rows, schema, sample, report)
 
 
 # --- training rows ----------------------------------------------------------------------
@@ -408,12 +413,10 @@ def train_yield_main_v2(collection: DataFrame, model_path: str, spec: FeatureSpe
 
 
 __all__ = [
-    "GRIDS",
     "clean_pesticide_table",
     "clean_table",
     "compare_models",
     "comparison_table",
-    "distinct_counts",
     "normalize_lines",
     "prepare_training_data",
     "prepare_training_rows",

@@ -387,3 +387,10 @@ f AS (SELECT CAST(reg_param AS DOUBLE) AS reg_param, CAST(elastic_net_param AS D
                   WHEN sx > 0 THEN 0.0 END AS coefficient, mx, my FROM g, st)
 SELECT reg_param, elastic_net_param, coefficient, my - coefficient * mx AS intercept FROM f
 """
+
+CROP_COLUMN_PRESENCE_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL{f' AND NOT isnan({c})' if t == 'double' else ''}) AS present, "
+    f"count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if t == 'double' else ''}) AS missing FROM crop_records"
+    for i, (c, t) in enumerate(_CROP_COLUMNS)
+)

@@ -30,6 +30,7 @@ CASES = [
     (crops.impute_crop_record_means, sql.CROP_MEAN_IMPUTED_SQL),
     (crops.distinct_category_counts, sql.DISTINCT_CATEGORY_COUNTS_SQL),
     (crops.null_counts_with_nan, sql.MISSING_WITH_NAN_SQL),
+    (crops.inspect_crop_records, sql.CROP_COLUMN_PRESENCE_SQL),
     (crops.require_training_columns, sql.REQUIRED_COLUMNS_SQL),
     (crops.prepare_training_rows, sql.PREPARED_TRAINING_ROWS_SQL),
     (crops.keyed_split, sql.KEYED_SPLIT_SQL),
