@@ -68,6 +68,23 @@ def keyed_split(
     return df.withColumn(column, F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test")))
 
 
+def train_test_split(
+    df: DataFrame, key: str | None = ROW_KEY, train_percent: int = TRAIN_PERCENT, seed: int = 42
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test) sides: keyed by a hash of ``key`` when given, else Spark's seeded random split.
+
+    The keyed split is reproducible across partitionings; the random one is not.
+    """
+    if key is not None:
+        tagged = keyed_split(df, key, train_percent=train_percent)
+        return (
+            tagged.where(F.col("split") == "train").drop("split"),
+            tagged.where(F.col("split") == "test").drop("split"),
+        )
+    train, test = df.randomSplit([train_percent / 100.0, 1 - train_percent / 100.0], seed=seed)
+    return train, test
+
+
 def assign_folds(
     df: DataFrame, key: str = ROW_KEY, salt: str = FOLD_SALT, folds: int = NUM_FOLDS, column: str = "fold"
 ) -> DataFrame:
@@ -75,35 +92,49 @@ def assign_folds(
     return df.withColumn(column, hash_bucket(key, salt, folds))
 
 
-def feature_stages(
-    spec: FeatureSpec = YIELD_SPEC, scale: bool = False, with_mean: bool = True, output: str = "features"
-) -> list:
-    """Indexers, indicator encoders, assembler and (optionally) a scaler.
+def index_categories(spec: FeatureSpec = YIELD_SPEC) -> StringIndexer:
+    """One indexer for all categorical columns, into ``<c>_index``.
 
     Labels are indexed by descending training frequency, ties alphabetical;
-    unseen and NULL labels get the extra index ``k``, which the encoder's
-    dropped last slot turns into all zeros.  Rows with a NULL or NaN numeric
-    feature are skipped by the assembler.
+    unseen and NULL labels get the extra index ``k``.
     """
     cats = list(spec.categorical)
-    indexer = StringIndexer(
+    return StringIndexer(
         inputCols=cats,
         outputCols=[spec.index_col(c) for c in cats],
         handleInvalid="keep",
         stringOrderType="frequencyDesc",
     )
-    encoder = OneHotEncoder(
-        inputCols=[spec.index_col(c) for c in cats], outputCols=[spec.encoded_col(c) for c in cats]
-    )
-    assembled = output if not scale else f"{output}_raw"
-    assembler = VectorAssembler(
-        inputCols=[*spec.numeric, *[spec.encoded_col(c) for c in cats]],
-        outputCol=assembled,
+
+
+def one_hot(spec: FeatureSpec = YIELD_SPEC) -> OneHotEncoder:
+    """Indicator vectors ``<c>_encoded`` of ``k`` slots; the extra index ``k`` is all zeros."""
+    cats = list(spec.categorical)
+    return OneHotEncoder(inputCols=[spec.index_col(c) for c in cats], outputCols=[spec.encoded_col(c) for c in cats])
+
+
+def assemble_features(spec: FeatureSpec = YIELD_SPEC, output: str = "features") -> VectorAssembler:
+    """Numeric features then indicators in one vector; rows with a NULL or NaN numeric are skipped."""
+    return VectorAssembler(
+        inputCols=[*spec.numeric, *[spec.encoded_col(c) for c in spec.categorical]],
+        outputCol=output,
         handleInvalid="skip",
     )
-    stages = [indexer, encoder, assembler]
+
+
+def scale_features(input_col: str = "features_raw", output: str = "features", with_mean: bool = True) -> StandardScaler:
+    """Z-scores of every slot (indicators included) with the sample standard deviation."""
+    return StandardScaler(inputCol=input_col, outputCol=output, withStd=True, withMean=with_mean)
+
+
+def feature_stages(
+    spec: FeatureSpec = YIELD_SPEC, scale: bool = False, with_mean: bool = True, output: str = "features"
+) -> list:
+    """Indexer, indicator encoder, assembler and (optionally) a scaler, in that order."""
+    assembled = output if not scale else f"{output}_raw"
+    stages = [index_categories(spec), one_hot(spec), assemble_features(spec, assembled)]
     if scale:
-        stages.append(StandardScaler(inputCol=assembled, outputCol=output, withStd=True, withMean=with_mean))
+        stages.append(scale_features(assembled, output, with_mean))
     return stages
 
 

@@ -79,6 +79,25 @@ def cross_validator(
     )
 
 
+def cross_validate(
+    pipeline: Pipeline, grid: list, train: DataFrame, target: str = YIELD_SPEC.target, fold_col: str = "fold",
+    parallelism: int = 4,
+):
+    """Fit every grid setting on each keyed fold, keep the lowest mean RMSE, refit it on all rows."""
+    return cross_validator(pipeline, grid, target, fold_col, parallelism=parallelism).fit(train)
+
+
+def predict(model, rows: DataFrame) -> DataFrame:
+    """The rows with the model's ``prediction`` appended (rows a model cannot score are dropped)."""
+    return model.transform(rows)
+
+
+def select_best_model(results: DataFrame, order: Sequence[str] = ("linear", "forest")) -> DataFrame:
+    """The one result row with the lowest ``test_rmse``; ties go to the family first in ``order``."""
+    position = F.array_position(F.array(*[F.lit(f) for f in order]), F.col("family"))
+    return results.orderBy(F.col("test_rmse").asc(), position.asc()).limit(1)
+
+
 def best_index(avg_metrics: Sequence[float]) -> int:
     """Index of the lowest metric; ties go to the first in grid order."""
     best = 0

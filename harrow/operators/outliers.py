@@ -59,6 +59,20 @@ def quartile_fences(q1: float | None, q3: float | None, factor: float = FENCE_FA
     return iqr, q1 - factor * iqr, q3 + factor * iqr
 
 
+def quartile_stats(df: DataFrame, column: str, exact: bool = True, accuracy: int = 10_000) -> dict:
+    """Quartiles, IQR and fences of ``column``, with its mean and sample stddev.
+
+    All values are None for an empty column (stddev also for one value).
+    """
+    n, (q1, q3) = quantiles(df, column, TARGET_QUANTILES, exact, accuracy)
+    iqr, lower, upper = quartile_fences(q1, q3)
+    moments = df.agg(F.avg(column).alias("mean"), F.stddev_samp(column).alias("stddev")).first()
+    return {
+        "n": n, "q1": q1, "q3": q3, "iqr": iqr, "lower_fence": lower, "upper_fence": upper,
+        "mean": moments["mean"], "stddev": moments["stddev"],
+    }
+
+
 def keep_between(df: DataFrame, column: str, lower, upper, positive: bool = True) -> DataFrame:
     """Rows with ``lower <= column <= upper`` (and ``column > 0`` when ``positive``).
 
@@ -125,6 +139,31 @@ def outlier_cascade(
     return kept, steps
 
 
+def remove_outliers(
+    df: DataFrame,
+    target: str,
+    features: Sequence[str],
+    exact: bool = False,
+    accuracy: int = 10_000,
+    positive: dict[str, bool] | None = None,
+):
+    """The outlier step of the extended training job: cascade plus a removal report.
+
+    Returns (surviving rows, steps, report) where the report holds rows in,
+    rows out, rows removed and their percentage.
+    """
+    kept, steps = outlier_cascade(df, target, features, exact, accuracy, positive)
+    rows_in = steps[0].rows_in
+    removed = rows_in - steps[-1].rows_out
+    report = {
+        "rows_in": rows_in,
+        "rows_out": steps[-1].rows_out,
+        "removed": removed,
+        "removed_percent": 100.0 * removed / rows_in if rows_in else None,
+    }
+    return kept, steps, report
+
+
 def steps_frame(spark: SparkSession, steps: Sequence[CascadeStep]) -> DataFrame:
     """The cascade's bounds and row counts as a DataFrame (one row per step)."""
     rows = [

@@ -30,7 +30,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest value histogram pulled to the driver in one step (distinct values).
+# Largest value histogram pulled to the Spark driver in one step (distinct values).
 HISTOGRAM_LIMIT = 100_000
 # Accuracy of the sketch used to bracket ranks in large columns.
 BRACKET_ACCURACY = 100_000

@@ -13,20 +13,26 @@ def with_global_rank(df: DataFrame, order: list[Column | str], rank_col: str = "
     """Number rows ``start, start + 1, ...`` in ``order``, distributed.
 
     A plain ``row_number()`` over an unpartitioned window moves every row into
-    one task.  Instead the rows are range-sorted across tasks, each row gets its
-    task number and its position inside the task, and the result is written to
-    the checkpoint folder so that both uses below see the same layout.  Task
-    sizes (one row per task) give running offsets, which are joined back.
+    one task.  Instead the rows are range-sorted across tasks and numbered with
+    :func:`with_row_index`: task sizes (one row per task) give running offsets.
+    """
+    # The offsets table has one row per task, so its window runs over the
+    # task list, not over the data.
+    return with_row_index(df.orderBy(*order), rank_col, start)
+
+
+def with_row_index(df: DataFrame, index_col: str = "row_index", start: int = 0) -> DataFrame:
+    """Number rows in their current order (task by task), without sorting or an unpartitioned window.
+
+    Each row gets its task number and position; the rows are written to the
+    checkpoint folder so the numbering is stable, and per-task sizes give the
+    offsets.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_task"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    ordered = ordered.checkpoint(eager=True)
-    sizes = ordered.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    # One row per task: this window is over the task list, not over the data.
+    tagged = df.select(
+        "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_pos")
+    ).checkpoint(eager=True)
+    sizes = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     offsets = sizes.select(
         "_task",
         "_first",
@@ -35,8 +41,8 @@ def with_global_rank(df: DataFrame, order: list[Column | str], rank_col: str = "
         ).alias("_offset"),
     )
     return (
-        ordered.join(F.broadcast(offsets), "_task")
-        .withColumn(rank_col, F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(start))
+        tagged.join(F.broadcast(offsets), "_task")
+        .withColumn(index_col, F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(start))
         .drop("_task", "_pos", "_first", "_offset")
     )
 

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.functions.documents import json_document
 from harrow.functions.missing import missing
 from harrow.operators.cleaning import impute_mean, numeric_columns, select_required
 from harrow.operators.features import (
@@ -26,6 +25,7 @@ from harrow.operators.models import (
     linear_regression,
     model_pipeline,
     random_forest,
+    select_best_model,
     single_feature_fit,
 )
 from harrow.operators.outliers import (
@@ -33,11 +33,12 @@ from harrow.operators.outliers import (
     filter_iqr,
     outlier_cascade,
     quartile_fences,
+    quartile_stats,
     steps_frame,
     trim_percentiles,
 )
 from harrow.operators.profile import column_info, distinct_counts, null_counts, profile_columns
-from harrow.operators.quantiles import approx_quantiles, exact_quantiles
+from harrow.operators.quantiles import approx_quantiles
 from harrow.plans.jobs import (
     compare_models,
     comparison_table,
@@ -46,12 +47,13 @@ from harrow.plans.jobs import (
     publish_table,
     split_rows,
     spread,
+    train_and_evaluate,
     train_linear,
     train_yield_main as run_training_job,
     train_yield_main_v2 as run_training_job_v2,
     tune,
 )
-from harrow.sources.documents import read_collection
+from harrow.sources.documents import read_collection, to_documents
 from harrow.sources.models import load_model, save_model
 from harrow.sources.scratch import checkpoint_root, scratch_path
 from harrow.sources.tables import read_table
@@ -91,9 +93,7 @@ def publish_crop_collection(spark: SparkSession, folder: str) -> DataFrame:
 
 def crop_records_as_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each record as one flat JSON document of its ten non-key columns."""
-    records = crop_records(spark, folder)
-    fields = [f for f in records.schema if f.name != "_id"]
-    return records.select("_id", json_document(fields, include_nulls=True).alias("document"))
+    return to_documents(crop_records(spark, folder), "_id")
 
 
 def profile_crop_collection(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,10 +181,8 @@ def _quartile_row(spark, n, q1, q3, extra=None) -> DataFrame:
 
 def yield_quartile_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Yield quartiles, IQR, fences, mean and sample stddev of the prepared rows."""
-    rows = _prepared(spark, folder).rows
-    n, (q1, q3) = exact_quantiles(rows, "Yield", TARGET_QUANTILES)
-    stats = rows.agg(F.avg("Yield").alias("m"), F.stddev_samp("Yield").alias("s")).first()
-    return _quartile_row(spark, n, q1, q3, (stats["m"], stats["s"]))
+    stats = quartile_stats(_prepared(spark, folder).rows, "Yield", exact=True)
+    return _quartile_row(spark, stats["n"], stats["q1"], stats["q3"], (stats["mean"], stats["stddev"]))
 
 
 def approx_yield_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,9 +331,9 @@ def _tuned_linear(spark, folder):
 
 
 def train_linear_yield_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out predictions of the tuned linear model."""
-    rows, tuned = _tuned_linear(spark, folder)
-    return tuned.predictions(rows.test).select("_id", "Yield", "prediction")
+    """Held-out predictions of the tuned linear model (its errors and a sample are logged)."""
+    _, _, test_predictions = train_and_evaluate(_split(spark, folder))
+    return test_predictions
 
 
 def predict_all_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,7 +474,7 @@ def overfit_ratio(spark: SparkSession, folder: str) -> DataFrame:
 def select_best_family(spark: SparkSession, folder: str) -> DataFrame:
     """The family with the lower test RMSE (linear on a tie)."""
     table = compare_yield_models(spark, folder)
-    return table.where("is_best").select(F.col("family").alias("best_family"), "test_rmse")
+    return select_best_model(table).select(F.col("family").alias("best_family"), "test_rmse")
 
 
 def train_yield_main_v2(spark: SparkSession, folder: str) -> DataFrame:

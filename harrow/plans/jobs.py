@@ -29,14 +29,17 @@ from harrow.operators.cleaning import (
 from harrow.operators.features import YIELD_SPEC, FeatureSpec, assign_folds, keyed_split
 from harrow.operators.models import (
     best_index,
-    cross_validator,
+    cross_validate,
     linear_regression,
     model_pipeline,
     param_grid,
+    predict,
     random_forest,
     regression_metrics,
+    select_best_model,
 )
-from harrow.operators.outliers import CascadeStep, outlier_cascade
+from harrow.operators.outliers import CascadeStep
+from harrow.operators.outliers import remove_outliers as remove_outlier_rows
 from harrow.operators.profile import profile_columns
 from harrow.operators.ranking import first_appearances
 from harrow.operators.records import normalize_records, sort_by_key
@@ -186,12 +189,10 @@ def prepare_training_data(
     log.info("removed %d rows with missing values", counts["loaded"] - counts["prepared"])
     result = Prepared(rows, counts["loaded"], counts["prepared"])
     if remove_outliers:
-        kept, steps = outlier_cascade(rows, spec.target, spec.numeric, exact=exact, accuracy=accuracy)
+        kept, steps, report = remove_outlier_rows(rows, spec.target, spec.numeric, exact=exact, accuracy=accuracy)
         kept = cast_double(kept, [*spec.numeric, spec.target]).persist(StorageLevel.MEMORY_AND_DISK)
         result = Prepared(kept, counts["loaded"], counts["prepared"], steps)
-        removed = result.prepared - result.cleaned
-        share = 100.0 * removed / result.prepared if result.prepared else None
-        log.info("removed %d outlier rows (%s%%)", removed, share)
+        log.info("removed %d outlier rows (%s%%)", report["removed"], report["removed_percent"])
     return result
 
 
@@ -240,7 +241,7 @@ class Tuned:
         return {p.name: v for p, v in self.grid[best_index(self.avg_metrics)].items()}
 
     def predictions(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(rows)
+        return predict(self.model, rows)
 
     def metrics(self) -> DataFrame:
         """Rows, RMSE, MAE and R-squared on the training and test rows, one aggregate."""
@@ -271,8 +272,7 @@ def tune(
         checkpoint_root(train.sparkSession)
         train = spread(train, spec.key)
     pipeline = model_pipeline(estimator, spec, scale=scale)
-    cv = cross_validator(pipeline, grid, spec.target, parallelism=parallelism)
-    model = cv.fit(train)
+    model = cross_validate(pipeline, grid, train, spec.target, parallelism=parallelism)
     return Tuned(family, model, grid, list(model.avgMetrics), rows.train, rows.test)
 
 
@@ -312,8 +312,11 @@ def compare_models(rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, parallelism:
         ).withColumn("family", F.lit(family))
         per_family = wide if per_family is None else per_family.unionByName(wide)
     metrics = per_family.persist(StorageLevel.MEMORY_AND_DISK)
-    test_errors = {r["family"]: r["test_rmse"] for r in metrics.select("family", "test_rmse").collect()}
-    best = "linear" if test_errors["linear"] <= test_errors["forest"] else "forest"
+    for r in metrics.collect():
+        log.info("%s: %s", r["family"], {k: r[k] for k in r.asDict() if k != "family"})
+    best = select_best_model(metrics, FAMILIES).first()["family"]
+    log.info("best family: %s", best)
+    show_predictions(tuned[best].predictions(rows.test), spec, 10)
     return Comparison(tuned, metrics, best)
 
 
@@ -333,6 +336,31 @@ def comparison_table(comparison: Comparison) -> DataFrame:
     )
 
 
+def show_predictions(predictions: DataFrame, spec: FeatureSpec = YIELD_SPEC, n: int = 100) -> list:
+    """Log actual and predicted values of the ``n`` rows with the smallest keys (a top-k, not a sort)."""
+    sample = predictions.select(spec.key, spec.target, "prediction").orderBy(spec.key).limit(n).collect()
+    for r in sample:
+        log.info("%s actual %s predicted %s", r[spec.key], r[spec.target], r["prediction"])
+    return sample
+
+
+def train_and_evaluate(
+    rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, sample_rows: int = 100
+) -> tuple[Tuned, DataFrame, DataFrame]:
+    """The first job's training step: tune the linear model, report its errors, show test predictions.
+
+    Row counts and RMSE of both splits come from one aggregate (logged); the
+    metrics table and the test predictions are returned.
+    """
+    tuned = train_linear(rows, spec)
+    metrics = tuned.metrics().persist(StorageLevel.MEMORY_AND_DISK)
+    for r in metrics.collect():
+        log.info("%s rows: %d, RMSE %.4f", r["split"], r["rows"], r["rmse"])
+    test_predictions = tuned.predictions(rows.test).select(spec.key, spec.target, "prediction")
+    show_predictions(test_predictions, spec, sample_rows)
+    return tuned, metrics, test_predictions
+
+
 # --- whole training jobs ----------------------------------------------------------------
 
 
@@ -355,8 +383,7 @@ def train_yield_main(collection: DataFrame, model_path: str, spec: FeatureSpec =
         profile_table(collection)
         prepared = prepare_training_data(collection, spec)
         rows = split_rows(prepared.rows, spec)
-        tuned = train_linear(rows, spec)
-        metrics = tuned.metrics()
+        tuned, metrics, _ = train_and_evaluate(rows, spec)
         by_split = {r["split"]: r for r in metrics.collect()}
         best = tuned.best_params
         summary = collection.sparkSession.createDataFrame(

@@ -1,7 +1,7 @@
 """Readers and writers: Parquet tables, raw text lines, CSV, document collections, models."""
 
 from harrow.sources.csv import NA_TOKENS, read_csv, read_written_csv, write_csv
-from harrow.sources.documents import read_collection, replace_collection
+from harrow.sources.documents import read_collection, replace_collection, to_documents
 from harrow.sources.lines import LINE_SCHEMA, read_lines, write_lines
 from harrow.sources.models import load_model, save_model
 from harrow.sources.scratch import checkpoint_root, scratch_path
@@ -20,6 +20,7 @@ __all__ = [
     "replace_collection",
     "save_model",
     "scratch_path",
+    "to_documents",
     "with_stored_row_number",
     "write_csv",
     "write_lines",

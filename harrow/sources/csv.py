@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from harrow.functions.text import INTEGER_PATTERN, is_number_text
+from harrow.functions.text import INTEGER_PATTERN, is_number_text, parse_number
 
 # Field texts read as missing: the empty field and the default missing-value
 # tokens of common data-frame CSV readers, matched exactly and case-sensitively.
@@ -108,22 +108,29 @@ def read_csv(
 def _typed(c: Column, type_name: str) -> Column:
     if type_name == "string":
         return c
-    from harrow.functions.text import parse_number
-
     number = parse_number(c)
     if type_name in ("bigint", "int", "smallint", "tinyint"):
         return F.when(_is_long_text(c), c.try_cast("long")).otherwise(number.cast("long")).cast(type_name)
     return number.cast(type_name)
 
 
-def write_csv(df: DataFrame, path: str, index_column: str | None = None, mode: str = "overwrite") -> None:
+def write_csv(
+    df: DataFrame, path: str, index_column: str | None = None, mode: str = "overwrite", index: bool = False
+) -> None:
     """Write CSV with a header, replacing earlier output by default.
 
     Text keeps its leading and trailing white space; NULL is an empty field and
     the empty string is written quoted.  ``index_column`` is written first, as
-    a table's written row index.
+    a table's written row index.  With ``index`` and no ``index_column``, a new
+    0-based row index with an empty header is written first, numbered in the
+    table's current order from per-task offsets.
     """
-    if index_column is not None:
+    if index and index_column is None:
+        from harrow.operators.ranking import with_row_index
+
+        df = with_row_index(df, "_index")
+        df = df.select(F.col("_index").alias(""), *[F.col(f"`{c}`") for c in df.columns if c != "_index"])
+    elif index_column is not None:
         df = df.select(index_column, *[c for c in df.columns if c != index_column])
     (
         df.write.mode(mode)

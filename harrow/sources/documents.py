@@ -35,6 +35,13 @@ def read_collection(
     return reader.load(path) if path is not None else reader.load()
 
 
+def to_documents(df: DataFrame, key: str | None = "_id", include_nulls: bool = True) -> DataFrame:
+    """Each row as one flat JSON document of its columns (the key column kept beside it)."""
+    fields = [f for f in df.schema.fields if f.name != key]
+    document = json_document(fields, include_nulls=include_nulls).alias("document")
+    return df.select(key, document) if key else df.select(document)
+
+
 def replace_collection(
     df: DataFrame,
     path: str | None = None,

@@ -116,3 +116,44 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = crops.prepare_training_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Rainfall" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert F is not None
+
+
+def test_written_row_index_follows_row_order(spark, workdir):
+    from harrow.sources.csv import write_csv
+
+    df = spark.createDataFrame([(f"r{i}", i * 1.5) for i in range(50)], "name string, v double").repartition(3)
+    expected = [r.name for r in df.collect()]
+    path = os.path.join(workdir, "indexed")
+    write_csv(df, path, index=True)
+    back = spark.read.option("header", "true").csv(path).collect()
+    by_index = sorted((int(r[0]), r.name) for r in back)
+    assert [name for _, name in by_index] == expected
+    assert [i for i, _ in by_index] == list(range(50))
+
+
+def test_removal_report_and_quartile_stats(spark):
+    from harrow.operators.outliers import quartile_stats, remove_outliers
+
+    rows = [(float(y), float(x)) for y, x in zip([10, 11, 12, 13, 14, 15, 20, 100] * 5, range(1, 41))]
+    df = spark.createDataFrame(rows, "y double, x double")
+    stats = quartile_stats(df, "y")
+    assert (stats["q1"], stats["q3"], stats["lower_fence"], stats["upper_fence"]) == (11.0, 15.0, 5.0, 21.0)
+    kept, steps, report = remove_outliers(df, "y", ["x"], exact=True)
+    assert report["rows_in"] == 40 and report["rows_out"] == kept.count() == steps[-1].rows_out
+    assert report["removed"] == 40 - report["rows_out"]
+
+
+def test_stored_row_number_over_several_files(spark, workdir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from harrow.sources.tables import with_stored_row_number
+
+    path = os.path.join(workdir, "multi")
+    spark.createDataFrame([(i, f"v{i % 7}") for i in range(300)], "k long, d string").repartition(3).write.parquet(path)
+    expected = []
+    for f in sorted(glob.glob(os.path.join(path, "*.parquet"))):
+        expected += pq.read_table(f).column("k").to_pylist()
+    got = with_stored_row_number(spark.read.parquet(path), "row").orderBy("row").collect()
+    assert [r.k for r in got] == expected and [r.row for r in got] == list(range(300))

@@ -110,3 +110,23 @@ def test_model_pipeline_refits_features_inside_each_fit(spark):
     pipeline = model_pipeline(linear_regression())
     names = [type(s).__name__ for s in pipeline.getStages()]
     assert names == ["StringIndexer", "OneHotEncoder", "VectorAssembler", "LinearRegression"]
+
+
+def test_train_test_split_with_and_without_key(spark):
+    from harrow.operators.features import train_test_split
+
+    df = spark.createDataFrame([(f"id{i}", float(i)) for i in range(1000)], "_id string, v double")
+    for key in ("_id", None):
+        train, test = train_test_split(df, key)
+        ids_train = {r._id for r in train.collect()}
+        ids_test = {r._id for r in test.collect()}
+        assert not ids_train & ids_test and len(ids_train | ids_test) == 1000
+
+
+def test_best_model_prefers_linear_on_tie(spark):
+    from harrow.operators.models import select_best_model
+
+    tie = spark.createDataFrame([("forest", 1.0), ("linear", 1.0)], "family string, test_rmse double")
+    assert select_best_model(tie).first().family == "linear"
+    lower = spark.createDataFrame([("linear", 2.0), ("forest", 1.0)], "family string, test_rmse double")
+    assert select_best_model(lower).first().family == "forest"
