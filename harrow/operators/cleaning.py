@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -64,16 +64,23 @@ def cast_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.col(f"`{c}`").cast("double") for c in columns})
 
 
-def to_integer(df: DataFrame, column: str) -> DataFrame:
+def missing_count(df: DataFrame, column: str) -> Column:
+    """Aggregate expression: rows where ``column`` is NULL (or NaN)."""
+    return F.count_if(missing(df.schema[column]))
+
+
+def to_integer(df: DataFrame, column: str, missing_rows: int | None = None) -> DataFrame:
     """Truncate a numeric column toward zero into a bigint; any missing value is an error.
 
     The check is one aggregate run before anything downstream (such as a
-    write) starts, so a failure leaves outputs untouched.
+    write) starts, so a failure leaves outputs untouched.  A caller that has
+    already counted the missing rows in its own aggregate passes
+    ``missing_rows`` and saves the pass.
     """
-    field = df.schema[column]
-    bad = df.agg(F.count_if(missing(field)).alias("bad")).first()["bad"]
-    if bad:
-        raise ValueError(f"cannot convert {column} to integer: {bad} missing values")
+    if missing_rows is None:
+        missing_rows = df.agg(missing_count(df, column).alias("bad")).first()["bad"]
+    if missing_rows:
+        raise ValueError(f"cannot convert {column} to integer: {missing_rows} missing values")
     return df.withColumn(column, F.col(f"`{column}`").cast("long"))
 
 

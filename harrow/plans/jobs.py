@@ -21,6 +21,7 @@ from harrow.operators.cleaning import (
     cast_double,
     drop_missing,
     impute_mean,
+    missing_count,
     numeric_columns,
     select_required,
     to_integer,
@@ -94,10 +95,12 @@ class PesticideReport:
 def clean_pesticide_table(df: DataFrame, path: str) -> PesticideReport:
     """Truncate ``Value`` to whole numbers, report units and domains, write the table.
 
-    A missing ``Value`` fails the job before anything is written.
+    A missing ``Value`` fails the job before anything is written.  The check
+    and the unit count share one aggregate.
     """
-    truncated = to_integer(df, "Value")
-    units = df.agg(F.count_distinct("Unit").alias("u")).first()["u"]
+    stats = df.agg(missing_count(df, "Value").alias("bad"), F.count_distinct("Unit").alias("u")).first()
+    truncated = to_integer(df, "Value", missing_rows=stats["bad"])
+    units = stats["u"]
     domains = first_appearances(with_stored_row_number(df, "_row"), "Domain", "_row")
     log.info("distinct units: %s", units)
     return PesticideReport(int(units), domains, write_and_reload(truncated, path))

@@ -157,3 +157,17 @@ def test_stored_row_number_over_several_files(spark, workdir):
         expected += pq.read_table(f).column("k").to_pylist()
     got = with_stored_row_number(spark.read.parquet(path), "row").orderBy("row").collect()
     assert [r.k for r in got] == expected and [r.row for r in got] == list(range(300))
+
+
+def test_pesticide_job_fails_before_writing_on_missing_value(spark, workdir):
+    from harrow.plans.jobs import clean_pesticide_table
+
+    rows = [("Pesticides Use", "X", "Use", "Herbicides", 1990, "t", 2.7), ("Pesticides Use ", "X", "Use", "Total", 1991, "T", None)]
+    df = spark.createDataFrame(rows, "Domain string, country string, Element string, Item string, year int, Unit string, Value double")
+    out = os.path.join(workdir, "pesticides")
+    with pytest.raises(ValueError, match="Value"):
+        clean_pesticide_table(df, out)
+    assert not os.path.exists(out)
+    report = clean_pesticide_table(df.where("Value IS NOT NULL"), out)
+    assert report.units == 1 and [r.Value for r in report.table.collect()] == [2]
+    assert [(r.value, r.position) for r in report.domains.collect()] == [("Pesticides Use", 0)]
