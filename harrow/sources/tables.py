@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,8 +21,14 @@ def with_stored_row_number(df: DataFrame, column: str = "stored_row") -> DataFra
     one small row per file; their running offsets are then joined back, so the
     number is exact however the files are split into tasks.  The offset table
     has one row per file, which keeps the broadcast bounded by the file count.
+    A DataFrame that is not a file scan is numbered in its current order.
     """
-    meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx"))
+    try:
+        meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx"))
+    except AnalysisException:
+        from harrow.operators.ranking import with_row_index
+
+        return with_row_index(df, column)
     per_file = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per file: the window runs over the file list, not over the rows.
     offsets = per_file.select(
