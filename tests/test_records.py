@@ -127,3 +127,16 @@ def test_hot_key_is_spread_over_tasks(spark):
         assert len(sizes) > 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
+def test_hot_repeated_line_without_offsets_is_spread(spark):
+    rows = [("Goa,North,2001,Rice,1,2,3,4,5",)] * 4000
+    df = spark.createDataFrame(rows, "value string").withColumn("first_line", F.lit(False)).repartition(8)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ordered = sort_by_key(normalize_records(df))
+        sizes = ordered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert len(sizes) > 1 and sum(r["count"] for r in sizes) == 4000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
