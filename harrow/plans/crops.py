@@ -34,16 +34,17 @@ from harrow.operators.outliers import (
     outlier_cascade,
     quartile_fences,
     quartile_stats,
+    remove_outliers,
     steps_frame,
     trim_percentiles,
 )
-from harrow.operators.profile import column_info, distinct_counts, null_counts, profile_columns
+from harrow.operators.profile import column_info, distinct_counts, null_counts
 from harrow.operators.quantiles import approx_quantiles
 from harrow.plans.jobs import (
     compare_models,
     comparison_table,
     prepare_training_data,
-    prepare_training_rows as prepare_rows,
+    profile_table,
     publish_table,
     split_rows,
     spread,
@@ -97,8 +98,11 @@ def crop_records_as_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_crop_collection(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, type, NULL count and statistics (NaN kept) of every column, one aggregate."""
-    return profile_columns(crop_records(spark, folder))
+    """Rows, type, NULL count and statistics (NaN kept) of every column, one aggregate.
+
+    Runs the profiling job, which also logs the schema and five sample rows.
+    """
+    return profile_table(crop_records(spark, folder)).columns
 
 
 def impute_crop_record_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +135,8 @@ def require_training_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Row key and model columns of the rows with none of them missing."""
-    return prepare_rows(crop_records(spark, folder))
+    """Row key and model columns of the rows with none of them missing (dropped rows are logged)."""
+    return _prepared(spark, folder).rows.select(*PREPARED_COLUMNS)
 
 
 def prepare_training_rows_v2(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,8 +221,12 @@ def remove_yield_outliers_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_yield_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows surviving the cascade with approximate quantiles (rank error at most n / 10,000)."""
-    _, kept, _ = _cascade(spark, folder, exact=False)
+    """Rows surviving the cascade with approximate quantiles (rank error at most n / 10,000).
+
+    The rows removed and their share of the prepared rows are logged.
+    """
+    kept, _, report = remove_outliers(_prepared(spark, folder).rows, YIELD_SPEC.target, YIELD_SPEC.numeric)
+    log.info("removed %d outlier rows (%s%%)", report["removed"], report["removed_percent"])
     return kept.select(*PREPARED_COLUMNS)
 
 
