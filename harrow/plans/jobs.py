@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -262,14 +263,17 @@ def tune(
 ) -> Tuned:
     """Cross-validate a family over a preset grid on the keyed folds; refit the winner.
 
-    ``parallelism`` is how many fits run at once (default: half the cores, at
-    least 2, at most the grid size).
+    ``parallelism`` is how many fits run at once (default: one per core for
+    linear models, half the cores for forests; at least 2, at most the grid size).
     """
     estimator = linear_regression(spec.target) if family == "linear" else random_forest(spec.target)
     grid = param_grid(estimator, preset)
     if parallelism is None:
+        # Linear fits are light passes, so up to one runs per core; forest fits
+        # each spread over all cores, so half as many run at once.
         cores = rows.train.sparkSession.sparkContext.defaultParallelism
-        parallelism = min(len(grid), max(2, cores // 2))
+        share = cores if family == "linear" else cores // 2
+        parallelism = min(len(grid), max(2, share))
     train = rows.train
     if family != "linear":
         checkpoint_root(train.sparkSession)
@@ -294,15 +298,22 @@ class Comparison:
 FAMILIES = ("linear", "forest")
 
 
-def compare_models(rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, parallelism: int | None = None) -> Comparison:
+def compare_models(
+    rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, parallelism: int | None = None, side_by_side: bool = True
+) -> Comparison:
     """Tune a scaled linear model and a forest on the same split and pick the lower test RMSE.
 
     Linear wins a tie.  Metrics of both families come back as one small table.
     """
-    tuned = {
-        "linear": tune(rows, "linear", "v2_linear", scale=True, spec=spec, parallelism=parallelism),
-        "forest": tune(rows, "forest", "v2_forest", scale=True, spec=spec, parallelism=parallelism),
-    }
+    presets = {"linear": "v2_linear", "forest": "v2_forest"}
+    # The two grids are independent; tuning them side by side lets the light
+    # linear fits use cores the forest fits leave idle.
+    with ThreadPoolExecutor(max_workers=len(FAMILIES) if side_by_side else 1) as pool:
+        futures = {
+            family: pool.submit(tune, rows, family, presets[family], True, spec, parallelism)
+            for family in FAMILIES
+        }
+        tuned = {family: futures[family].result() for family in FAMILIES}
     per_family = None
     for family in FAMILIES:
         m = tuned[family].metrics()
