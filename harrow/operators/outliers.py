@@ -164,6 +164,14 @@ def remove_outliers(
     return kept, steps, report
 
 
+def apply_bounds(df: DataFrame, steps: Sequence[CascadeStep], positive: dict[str, bool] | None = None) -> DataFrame:
+    """Filter ``df`` with bounds already computed elsewhere (for example on training rows only)."""
+    kept = df
+    for step in steps:
+        kept = keep_between(kept, step.column_name, step.lower, step.upper, (positive or {}).get(step.column_name, True))
+    return kept
+
+
 def steps_frame(spark: SparkSession, steps: Sequence[CascadeStep]) -> DataFrame:
     """The cascade's bounds and row counts as a DataFrame (one row per step)."""
     rows = [

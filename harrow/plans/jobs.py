@@ -40,7 +40,7 @@ from harrow.operators.models import (
     regression_metrics,
     select_best_model,
 )
-from harrow.operators.outliers import CascadeStep
+from harrow.operators.outliers import CascadeStep, apply_bounds
 from harrow.operators.outliers import remove_outliers as remove_outlier_rows
 from harrow.operators.profile import profile_columns
 from harrow.operators.ranking import first_appearances
@@ -160,6 +160,7 @@ class Prepared:
     loaded: int
     prepared: int
     steps: list[CascadeStep] = field(default_factory=list)
+    kept: int | None = None
 
     @property
     def null_removed(self) -> int:
@@ -167,6 +168,9 @@ class Prepared:
 
     @property
     def cleaned(self) -> int:
+        """Rows left after outlier removal (all prepared rows when none was done)."""
+        if self.kept is not None:
+            return self.kept
         return self.steps[-1].rows_out if self.steps else self.prepared
 
 
@@ -299,11 +303,19 @@ FAMILIES = ("linear", "forest")
 
 
 def compare_models(
-    rows: SplitRows, spec: FeatureSpec = YIELD_SPEC, parallelism: int | None = None, side_by_side: bool = True
+    rows: SplitRows,
+    spec: FeatureSpec = YIELD_SPEC,
+    parallelism: int | None = None,
+    side_by_side: bool = True,
+    select_on: str = "test",
 ) -> Comparison:
-    """Tune a scaled linear model and a forest on the same split and pick the lower test RMSE.
+    """Tune a scaled linear model and a forest on the same split and pick the better one.
 
-    Linear wins a tie.  Metrics of both families come back as one small table.
+    ``select_on="test"`` picks the lower test RMSE, as the original job does
+    (which makes the reported test error optimistic); ``"cv"`` picks the lower
+    cross-validation RMSE of the winning settings and leaves the test rows
+    untouched by the choice.  Linear wins a tie.  Metrics of both families come
+    back as one small table.
     """
     presets = {"linear": "v2_linear", "forest": "v2_forest"}
     # The two grids are independent; tuning them side by side lets the light
@@ -328,7 +340,11 @@ def compare_models(
     metrics = per_family.persist(StorageLevel.MEMORY_AND_DISK)
     for r in metrics.collect():
         log.info("%s: %s", r["family"], {k: r[k] for k in r.asDict() if k != "family"})
-    best = select_best_model(metrics, FAMILIES).first()["family"]
+    if select_on == "cv":
+        cv_error = {f: min(tuned[f].avg_metrics) for f in FAMILIES}
+        best = min(FAMILIES, key=lambda f: (cv_error[f], FAMILIES.index(f)))
+    else:
+        best = select_best_model(metrics, FAMILIES).first()["family"]
     log.info("best family: %s", best)
     show_predictions(tuned[best].predictions(rows.test), spec, 10)
     return Comparison(tuned, metrics, best)
@@ -423,13 +439,45 @@ def train_yield_main(collection: DataFrame, model_path: str, spec: FeatureSpec =
         raise
 
 
-def train_yield_main_v2(collection: DataFrame, model_path: str, spec: FeatureSpec = YIELD_SPEC) -> TrainingRun:
-    """Profile, prepare with approximate outlier removal, compare families, save the best (overwriting)."""
+def split_then_remove_outliers(collection: DataFrame, spec: FeatureSpec = YIELD_SPEC) -> tuple[Prepared, SplitRows]:
+    """Split first, fit the outlier bounds on the training rows only, apply them to both sides.
+
+    The original job removes outliers before splitting, so the test rows help
+    set the bounds they are filtered by; this variant keeps them out of it.
+    """
+    prepared = prepare_training_data(collection, spec)
+    rows = split_rows(prepared.rows, spec)
+    _, steps, _ = remove_outlier_rows(rows.train, spec.target, spec.numeric, exact=False)
+    train = cast_double(apply_bounds(rows.train, steps), [*spec.numeric, spec.target])
+    test = cast_double(apply_bounds(rows.test, steps), [*spec.numeric, spec.target])
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = train.count() + test.count()
+    cleaned = Prepared(train.unionByName(test).drop("split", "fold"), prepared.loaded, prepared.prepared, steps, kept)
+    return cleaned, SplitRows(train, test, train.unionByName(test))
+
+
+def train_yield_main_v2(
+    collection: DataFrame,
+    model_path: str,
+    spec: FeatureSpec = YIELD_SPEC,
+    train_only_bounds: bool = False,
+    select_on: str = "test",
+) -> TrainingRun:
+    """Profile, prepare with approximate outlier removal, compare families, save the best (overwriting).
+
+    The defaults reproduce the original job: outliers are removed before the
+    split and the family is chosen on the test rows.  ``train_only_bounds``
+    and ``select_on="cv"`` keep the test rows out of both decisions.
+    """
     try:
         profile_table(collection)
-        prepared = prepare_training_data(collection, spec, remove_outliers=True, exact=False)
-        rows = split_rows(prepared.rows, spec)
-        comparison = compare_models(rows, spec)
+        if train_only_bounds:
+            prepared, rows = split_then_remove_outliers(collection, spec)
+        else:
+            prepared = prepare_training_data(collection, spec, remove_outliers=True, exact=False)
+            rows = split_rows(prepared.rows, spec)
+        comparison = compare_models(rows, spec, select_on=select_on)
         best = comparison.tuned[comparison.best_family]
         row = comparison.metrics.where(F.col("family") == comparison.best_family).first()
         summary = collection.sparkSession.createDataFrame(

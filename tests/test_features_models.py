@@ -130,3 +130,20 @@ def test_best_model_prefers_linear_on_tie(spark):
     assert select_best_model(tie).first().family == "linear"
     lower = spark.createDataFrame([("linear", 2.0), ("forest", 1.0)], "family string, test_rmse double")
     assert select_best_model(lower).first().family == "forest"
+
+
+def test_leak_free_options_of_the_extended_job(spark, sf0001, workdir):
+    from harrow.plans.jobs import compare_models, split_then_remove_outliers
+
+    records = crops.crop_records(spark, sf0001)
+    prepared, rows = split_then_remove_outliers(records)
+    bounds = {s.column_name: (s.lower, s.upper) for s in prepared.steps}
+    for column, (lo, hi) in bounds.items():
+        if column == "Yield":
+            continue
+        outside = rows.test.where((F.col(column) < lo) | (F.col(column) > hi) | (F.col(column) <= 0)).count()
+        assert outside == 0
+    assert prepared.cleaned == rows.train.count() + rows.test.count()
+    comparison = compare_models(rows, select_on="cv")
+    cv_best = min(("linear", "forest"), key=lambda f: min(comparison.tuned[f].avg_metrics))
+    assert comparison.best_family == cv_best
