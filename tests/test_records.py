@@ -140,3 +140,16 @@ def test_hot_repeated_line_without_offsets_is_spread(spark):
         assert len(sizes) > 1 and sum(r["count"] for r in sizes) == 4000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
+def test_hot_file_read_from_disk_is_spread(spark, workdir):
+    write_files(workdir, {"hot.csv": ["Goa,North,2001,Rice,1,2,3,4,5"] * 4000})
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = read_lines(spark, workdir).repartition(8)
+        ordered = sort_by_key(normalize_records(lines))
+        sizes = ordered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert len(sizes) > 1 and sum(r["count"] for r in sizes) == 4000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
