@@ -162,6 +162,7 @@ def test_stored_row_number_over_several_files(spark, workdir):
 def test_pesticide_job_fails_before_writing_on_missing_value(spark, workdir):
     from harrow.plans.jobs import clean_pesticide_table
 
+    # Pesticide rows made up for the test.
     rows = [("Pesticides Use", "X", "Use", "Herbicides", 1990, "t", 2.7), ("Pesticides Use ", "X", "Use", "Total", 1991, "T", None)]
     df = spark.createDataFrame(rows, "Domain string, country string, Element string, Item string, year int, Unit string, Value double")
     out = os.path.join(workdir, "pesticides")

@@ -12,6 +12,7 @@ from harrow.plans.jobs import publish_table
 from harrow.sources.documents import read_collection, replace_collection
 
 SCHEMA = "_id string, Country string, Year int, Area double, Yield double"
+# Crop-like records made up for the test.
 ROWS = [
     ("a1", "X", 2001, 448.0, 10.5),
     ("a2", ' "q" ', None, float("nan"), 3.0),
