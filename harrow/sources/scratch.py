@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this names shared storage every executor can reach.  Only when
-    the session has none, as in a local test session, is a fresh local folder
-    made and set.
+    On a cluster this names shared storage every executor can reach, and a
+    cluster session without one is an error.  Only a local session without
+    one (as in tests) gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage every executor shares")
         root = tempfile.mkdtemp(prefix="harrow-checkpoints-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():
