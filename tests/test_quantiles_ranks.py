@@ -65,3 +65,33 @@ def test_global_rank_matches_sorted_order(spark):
     ranked = with_global_rank(df, [F.col("key")], "r")
     got = sorted((r.r, r.key) for r in ranked.collect())
     assert got == list(enumerate(sorted(keys), start=1))
+
+
+def test_approximate_cascade_bounds_are_within_the_rank_error(spark, sf001):
+    from harrow.plans import crops
+
+    steps = {r.step: r for r in crops.approx_feature_band_bounds(spark, sf001).collect()}
+    rows = crops.prepare_training_rows(spark, sf001).toPandas()
+    columns = {1: "Yield", 2: "Production", 3: "Area", 4: "Temperature"}
+    for step in (1, 2, 3, 4):
+        s = steps[step]
+        values = sorted(rows[columns[step]])
+        n = len(values)
+        assert s.rows_in == n
+        if step == 1:
+            # Fences come from q1 and q3: recover them and check they are observed values near their ranks.
+            iqr = (s.upper - s.lower) / 4
+            q1 = s.lower + 1.5 * iqr
+            q3 = s.upper - 1.5 * iqr
+            checks = [(q1, 0.25), (q3, 0.75)]
+        else:
+            checks = [(s.lower, 0.05), (s.upper, 0.95)]
+        for value, p in checks:
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - value) <= 1e-9 * max(1.0, abs(value))]
+            assert ranks, (step, value)
+            target = target_rank(p, n)
+            assert min(abs(r - target) for r in ranks) <= n / 10_000 + 1
+        col = rows[columns[step]]
+        keep = (col >= s.lower) & (col <= s.upper) & (col > 0)
+        rows = rows[keep]
+        assert s.rows_out == len(rows)
