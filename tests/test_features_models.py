@@ -147,3 +147,20 @@ def test_leak_free_options_of_the_extended_job(spark, sf0001, workdir):
     comparison = compare_models(rows, select_on="cv")
     cv_best = min(("linear", "forest"), key=lambda f: min(comparison.tuned[f].avg_metrics))
     assert comparison.best_family == cv_best
+
+
+def test_model_comparison_laws(spark, sf0001):
+    from harrow.plans.jobs import compare_models, comparison_table
+
+    rows = split_rows(prepare_training_data(crops.crop_records(spark, sf0001), remove_outliers=True).rows)
+    table = {r.family: r for r in comparison_table(compare_models(rows)).collect()}
+    assert sorted(table) == ["forest", "linear"]
+    assert sum(r.is_best for r in table.values()) == 1
+    mean = rows.train.agg(F.avg("Yield")).first()[0]
+    baseline = rows.test.agg(F.sqrt(F.avg((F.col("Yield") - F.lit(mean)) ** 2))).first()[0]
+    for r in table.values():
+        assert r.test_rmse < baseline
+        assert r.overfit_ratio * r.train_rmse == pytest.approx(r.test_rmse, rel=1e-9)
+        assert r.test_mae <= r.test_rmse
+    best = min(table.values(), key=lambda r: (r.test_rmse, r.family != "linear"))
+    assert best.is_best
