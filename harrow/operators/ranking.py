@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from harrow.sources.scratch import checkpoint_root
+from harrow.sources.tables import small_side
 
 
 def with_global_rank(df: DataFrame, order: list[Column | str], rank_col: str = "rank", start: int = 1) -> DataFrame:
@@ -26,7 +27,7 @@ def with_row_index(df: DataFrame, index_col: str = "row_index", start: int = 0)
 
     Each row gets its task number and position; the rows are written to the
     checkpoint folder so the numbering is stable, and per-task sizes give the
-    offsets.
+    offsets (one row per task, broadcast only when the task count is small).
     """
     checkpoint_root(df.sparkSession)
     tagged = df.select(
@@ -40,8 +41,9 @@ def with_row_index(df: DataFrame, index_col: str = "row_index", start: int = 0)
             F.sum("_n").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
+    tasks = tagged.rdd.getNumPartitions()
     return (
-        tagged.join(F.broadcast(offsets), "_task")
+        tagged.join(small_side(offsets, tasks), "_task")
         .withColumn(index_col, F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(start))
         .drop("_task", "_pos", "_first", "_offset")
     )

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+# Largest offset table (one row per file or per task) that is broadcast; a
+# larger one is joined by key like any other table.
+BROADCAST_OFFSET_ROWS = 100_000
+
+
+def small_side(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its known row count is within :data:`BROADCAST_OFFSET_ROWS`."""
+    return F.broadcast(df) if rows <= BROADCAST_OFFSET_ROWS else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -20,7 +30,8 @@ def with_stored_row_number(df: DataFrame, column: str = "stored_row") -> DataFra
     ``_metadata.row_index``).  Per-file row counts are aggregated map-side into
     one small row per file; their running offsets are then joined back, so the
     number is exact however the files are split into tasks.  The offset table
-    has one row per file, which keeps the broadcast bounded by the file count.
+    has one row per file; it is broadcast only when the listed file count is
+    small enough.
     A DataFrame that is not a file scan is numbered in its current order.
     """
     try:
@@ -35,8 +46,9 @@ def with_stored_row_number(df: DataFrame, column: str = "stored_row") -> DataFra
         "_file",
         (F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
+    files = len(df.inputFiles())
     return (
-        meta.join(F.broadcast(offsets), "_file")
+        meta.join(small_side(offsets, files), "_file")
         .withColumn(column, F.col("_offset") + F.col("_idx"))
         .drop("_file", "_idx", "_offset")
     )

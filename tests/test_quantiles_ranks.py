@@ -95,3 +95,19 @@ def test_approximate_cascade_bounds_are_within_the_rank_error(spark, sf001):
         keep = (col >= s.lower) & (col <= s.upper) & (col > 0)
         rows = rows[keep]
         assert s.rows_out == len(rows)
+
+
+def test_ranks_without_broadcasting_offsets(spark, monkeypatch, workdir):
+    import harrow.sources.tables as tables
+    from harrow.sources.tables import with_stored_row_number
+
+    monkeypatch.setattr(tables, "BROADCAST_OFFSET_ROWS", 0)
+    keys = [f"k{i:05d}" for i in range(500)]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "key string").repartition(5)
+    ranked = with_global_rank(df, [F.col("key")], "r")
+    assert "BroadcastExchange" not in ranked._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.r, r.key) for r in ranked.collect()) == list(enumerate(keys, start=1))
+    path = f"{workdir}/t"
+    spark.createDataFrame([(i,) for i in range(100)], "k long").repartition(3).write.parquet(path)
+    numbered = with_stored_row_number(spark.read.parquet(path), "row").collect()
+    assert sorted(r.row for r in numbered) == list(range(100))
