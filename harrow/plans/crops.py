@@ -173,7 +173,7 @@ def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
 # --- quantiles and outliers -----------------------------------------------------------------
 
 
-def _quartile_row(spark, n, q1, q3, extra=None) -> DataFrame:
+def _quartile_row(spark, q1, q3, extra=None) -> DataFrame:
     iqr, lower, upper = quartile_fences(q1, q3)
     values = [q1, q3, iqr, lower, upper]
     schema = "q1 double, q3 double, iqr double, lower_fence double, upper_fence double"
@@ -186,14 +186,14 @@ def _quartile_row(spark, n, q1, q3, extra=None) -> DataFrame:
 def yield_quartile_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Yield quartiles, IQR, fences, mean and sample stddev of the prepared rows."""
     stats = quartile_stats(_prepared(spark, folder).rows, "Yield", exact=True)
-    return _quartile_row(spark, stats["n"], stats["q1"], stats["q3"], (stats["mean"], stats["stddev"]))
+    return _quartile_row(spark, stats["q1"], stats["q3"], (stats["mean"], stats["stddev"]))
 
 
 def approx_yield_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Yield quartiles and fences from the bounded-error quantile sketch (accuracy 10,000)."""
     rows = _prepared(spark, folder).rows
-    n, (q1, q3) = approx_quantiles(rows, "Yield", TARGET_QUANTILES, 10_000)
-    return _quartile_row(spark, n, q1, q3)
+    _, (q1, q3) = approx_quantiles(rows, "Yield", TARGET_QUANTILES, 10_000)
+    return _quartile_row(spark, q1, q3)
 
 
 def iqr_yield_filter(spark: SparkSession, folder: str) -> DataFrame:
