@@ -4,6 +4,8 @@ import math
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from harrow.functions.text import parse_number
@@ -172,3 +174,18 @@ def test_pesticide_job_fails_before_writing_on_missing_value(spark, workdir):
     report = clean_pesticide_table(df.where("Value IS NOT NULL"), out)
     assert report.units == 1 and [r.Value for r in report.table.collect()] == [2]
     assert [(r.value, r.position) for r in report.domains.collect()] == [("Pesticides Use", 0)]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.just(float("nan")), st.floats(-1e6, 1e6)), min_size=1, max_size=40))
+def test_imputation_preserves_the_mean(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    present = [v for v in values if v is not None and not math.isnan(v)]
+    filled = [r.x for r in impute_mean(df).collect()]
+    assert len(filled) == len(values)
+    if present:
+        mean = sum(present) / len(present)
+        assert sum(filled) / len(filled) == pytest.approx(mean, rel=1e-9, abs=1e-6)
+        assert all(not math.isnan(v) for v in filled)
+    else:
+        assert all(v is None or math.isnan(v) for v in filled)
