@@ -104,12 +104,26 @@ def test_head_tail_and_first_appearances(spark):
 
 
 def test_cleaning_plans_stay_in_the_jvm(spark, sf001):
-    from harrow.plans import crops, history
-
-    for df in (history.clean_yield_history(spark, sf001), crops.profile_crop_collection(spark, sf001),
-               crops.remove_yield_outliers_exact(spark, sf001)):
+    from harrow.plans import crops, district, history
+
+    frames = [
+        history.clean_yield_history(spark, sf001),
+        history.clean_temperature_table(spark, sf001),
+        history.parse_rainfall_text(spark, sf001),
+        history.profile_yield_history(spark, sf001),
+        history.inspect_yield_history(spark, sf001),
+        crops.profile_crop_collection(spark, sf001),
+        crops.impute_crop_record_means(spark, sf001),
+        crops.null_counts_with_nan(spark, sf001),
+        crops.remove_yield_outliers_exact(spark, sf001),
+        district.typed_district_records(spark, sf001),
+        district.profile_district_records(spark, sf001),
+        district.raw_line_rejects(spark, sf001),
+    ]
+    for df in frames:
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "EvalPython" not in plan and "PythonUDF" not in plan
+        assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+        assert "Window" not in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
