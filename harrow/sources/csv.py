@@ -145,11 +145,14 @@ def write_csv(
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back CSV written by :func:`write_csv` with a known schema.
 
-    Empty fields are NULL; quoted empty strings stay empty strings.
+    Empty fields are NULL; quoted empty strings stay empty strings.  (With the
+    reader's default null marker, the empty string, both would read as NULL;
+    the NUL character never occurs in written text, so it marks NULL instead
+    and only unquoted empty fields take it.)
     """
     return (
         spark.read.options(**_CSV_OPTIONS)
-        .option("nullValue", "")
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .schema(schema)
         .csv(path)

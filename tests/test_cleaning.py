@@ -203,3 +203,17 @@ def test_imputation_preserves_the_mean(spark, values):
         assert all(not math.isnan(v) for v in filled)
     else:
         assert all(v is None or math.isnan(v) for v in filled)
+
+
+def test_csv_round_trip_keeps_text_exactly(spark, workdir):
+    from harrow.sources.csv import read_written_csv, write_csv
+
+    # Text values made up for the test: padding, quotes, commas, empty and NULL.
+    rows = [(1, " padded ", 1.5), (2, 'say "hi", ok', None), (3, "", float("nan")), (4, None, -0.25)]
+    df = spark.createDataFrame(rows, "k long, t string, v double")
+    path = os.path.join(workdir, "rt")
+    write_csv(df, path)
+    back = {r.k: r for r in read_written_csv(spark, path, df.schema).collect()}
+    assert back[1].t == " padded " and back[2].t == 'say "hi", ok' and back[4].t is None
+    assert back[3].t == ""
+    assert back[1].v == 1.5 and back[2].v is None and math.isnan(back[3].v) and back[4].v == -0.25
