@@ -58,13 +58,13 @@ log = logging.getLogger("harrow")
 # --- raw district lines ---------------------------------------------------------------
 
 
-def normalize_lines(lines: DataFrame, output_path: str, marker: str = "State") -> None:
+def normalize_lines(lines: DataFrame, output_path: str, marker: str = "State", keep_trailing: bool = False) -> None:
     """Normalise raw lines and write them in composite-key byte order as plain text.
 
     Fails if ``output_path`` exists.  Many ordered part files are written; read
     in name order they form one key-ordered sequence.
     """
-    write_lines(sort_by_key(normalize_records(lines, marker)), output_path, "line")
+    write_lines(sort_by_key(normalize_records(lines, marker, keep_trailing=keep_trailing)), output_path, "line")
 
 
 # --- table cleaning ---------------------------------------------------------------------

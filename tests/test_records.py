@@ -153,3 +153,11 @@ def test_hot_file_read_from_disk_is_spread(spark, workdir):
         assert len(sizes) > 1 and sum(r["count"] for r in sizes) == 4000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
+
+
+def test_keep_trailing_keeps_an_empty_last_field(spark):
+    df = lines_frame(spark, {"a.csv": ["Goa,North,2003,Rice,1,2,3,4,", "Goa,North,2005,Rice,1,2,3,4,5,,"]})
+    default = [r.line for r in normalize_records(df).collect()]
+    kept = sorted(r.line for r in normalize_records(df, keep_trailing=True).collect())
+    assert default == ["Goa,North,2005,Rice,1,2,3,4,5"]
+    assert kept == ["Goa,North,2003,Rice,1,2,3,4,0"]
