@@ -9,6 +9,8 @@ if every present value is a number, string otherwise.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -86,6 +88,23 @@ def infer_column_types(df: DataFrame) -> dict[str, str]:
     return types
 
 
+def header_names(spark: SparkSession, path: str, columns: list[str]) -> list[str]:
+    """Column names with each blank header field named ``Unnamed: <position>``.
+
+    Spark names a blank header field ``_c<position>``; tables written with an
+    unnamed row-index column are conventionally read back as ``Unnamed: 0``.
+    Only the first line is read.
+    """
+    first = spark.read.text(path).limit(1).collect()
+    if not first:
+        return list(columns)
+    fields = next(csv.reader([first[0].value]))
+    return [
+        f"Unnamed: {i}" if i < len(fields) and fields[i].strip() == "" and c == f"_c{i}" else c
+        for i, c in enumerate(columns)
+    ]
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -98,7 +117,8 @@ def read_csv(
     Number text is parsed strictly (see :func:`harrow.functions.parse_number`).
     """
     text = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    nulled = text.select([null_tokens(F.col(f"`{c}`"), tokens).alias(c) for c in text.columns])
+    names = header_names(spark, path, text.columns)
+    nulled = text.select([null_tokens(F.col(f"`{c}`"), tokens).alias(n) for c, n in zip(text.columns, names)])
     if schema is not None:
         return nulled.select([_typed(F.col(f"`{f.name}`"), f.dataType.simpleString()).alias(f.name) for f in schema])
     types = infer_column_types(nulled)

@@ -217,3 +217,14 @@ def test_csv_round_trip_keeps_text_exactly(spark, workdir):
     assert back[1].t == " padded " and back[2].t == 'say "hi", ok' and back[4].t is None
     assert back[3].t == ""
     assert back[1].v == 1.5 and back[2].v is None and math.isnan(back[3].v) and back[4].v == -0.25
+
+
+def test_blank_header_is_named_like_an_unnamed_index(spark, workdir):
+    from harrow.sources.csv import write_csv
+
+    df = spark.createDataFrame([("a", 1.0), ("b", None)], "name string, v double")
+    path = os.path.join(workdir, "with-index")
+    write_csv(df, path, index=True)
+    back = read_csv(spark, path)
+    assert back.columns == ["Unnamed: 0", "name", "v"]
+    assert sorted((r["Unnamed: 0"], r.name) for r in back.collect()) == [(0, "a"), (1, "b")]
