@@ -3,7 +3,7 @@
 The steps are sequential: each feature's band is computed on the rows left by
 the previous step, in the order given, so the passes cannot be merged.  Bounds
 are inclusive and a value must also be above zero (per column, configurable).
-Each step's bounds come from one or two small aggregates; the rows themselves
+Each step's bounds come from a few small aggregates; the rows themselves
 are only ever filtered.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from harrow.operators.quantiles import approx_quantiles, exact_quantiles
+from harrow.operators.quantiles import exact_quantiles
 
 TARGET_QUANTILES = (0.25, 0.75)
 FEATURE_BAND = (0.05, 0.95)
@@ -45,12 +45,6 @@ STEP_SCHEMA = StructType(
 )
 
 
-def quantiles(df: DataFrame, column: str, probabilities: Sequence[float], exact: bool, accuracy: int):
-    if exact:
-        return exact_quantiles(df, column, probabilities)
-    return approx_quantiles(df, column, probabilities, accuracy)
-
-
 def quartile_fences(q1: float | None, q3: float | None, factor: float = FENCE_FACTOR):
     """iqr, lower fence and upper fence from the quartiles (all None when they are)."""
     if q1 is None or q3 is None:
@@ -59,12 +53,12 @@ def quartile_fences(q1: float | None, q3: float | None, factor: float = FENCE_FA
     return iqr, q1 - factor * iqr, q3 + factor * iqr
 
 
-def quartile_stats(df: DataFrame, column: str, exact: bool = True, accuracy: int = 10_000) -> dict:
+def quartile_stats(df: DataFrame, column: str) -> dict:
     """Quartiles, IQR and fences of ``column``, with its mean and sample stddev.
 
     All values are None for an empty column (stddev also for one value).
     """
-    n, (q1, q3) = quantiles(df, column, TARGET_QUANTILES, exact, accuracy)
+    n, (q1, q3) = exact_quantiles(df, column, TARGET_QUANTILES)
     iqr, lower, upper = quartile_fences(q1, q3)
     moments = df.agg(F.avg(column).alias("mean"), F.stddev_samp(column).alias("stddev")).first()
     return {
@@ -87,9 +81,9 @@ def keep_between(df: DataFrame, column: str, lower, upper, positive: bool = True
     return df.filter(F.coalesce(condition, F.lit(False)))
 
 
-def filter_iqr(df: DataFrame, column: str, exact: bool = True, accuracy: int = 10_000, positive: bool = True):
+def filter_iqr(df: DataFrame, column: str, positive: bool = True):
     """Keep rows inside the interquartile fences of ``column`` (and positive). Returns (rows, step)."""
-    n, (q1, q3) = quantiles(df, column, TARGET_QUANTILES, exact, accuracy)
+    n, (q1, q3) = exact_quantiles(df, column, TARGET_QUANTILES)
     _, lower, upper = quartile_fences(q1, q3)
     return keep_between(df, column, lower, upper, positive), CascadeStep(1, column, lower, upper, n)
 
@@ -97,8 +91,6 @@ def filter_iqr(df: DataFrame, column: str, exact: bool = True, accuracy: int = 1
 def trim_percentiles(
     df: DataFrame,
     columns: Sequence[str],
-    exact: bool = True,
-    accuracy: int = 10_000,
     positive: dict[str, bool] | None = None,
     first_step: int = 1,
 ):
@@ -106,7 +98,7 @@ def trim_percentiles(
     steps = []
     current = df
     for i, column in enumerate(columns):
-        n, (p5, p95) = quantiles(current, column, FEATURE_BAND, exact, accuracy)
+        n, (p5, p95) = exact_quantiles(current, column, FEATURE_BAND)
         if steps:
             steps[-1].rows_out = n
         current = keep_between(current, column, p5, p95, (positive or {}).get(column, True))
@@ -118,8 +110,6 @@ def outlier_cascade(
     df: DataFrame,
     target: str,
     features: Sequence[str],
-    exact: bool = True,
-    accuracy: int = 10_000,
     positive: dict[str, bool] | None = None,
 ):
     """Target fence, then feature bands in order; returns (surviving rows, steps with counts).
@@ -128,10 +118,8 @@ def outlier_cascade(
     caller: every step reads it through the filters of the steps before.
     """
     positive = positive or {}
-    kept, first = filter_iqr(df, target, exact, accuracy, positive.get(target, True))
-    kept, rest = trim_percentiles(
-        kept, [f for f in features if f != target], exact, accuracy, positive, first_step=2
-    )
+    kept, first = filter_iqr(df, target, positive.get(target, True))
+    kept, rest = trim_percentiles(kept, [f for f in features if f != target], positive, first_step=2)
     steps = [first, *rest]
     for before, after in zip(steps, steps[1:]):
         before.rows_out = after.rows_in
@@ -143,8 +131,6 @@ def remove_outliers(
     df: DataFrame,
     target: str,
     features: Sequence[str],
-    exact: bool = False,
-    accuracy: int = 10_000,
     positive: dict[str, bool] | None = None,
 ):
     """The outlier step of the extended training job: cascade plus a removal report.
@@ -152,7 +138,7 @@ def remove_outliers(
     Returns (surviving rows, steps, report) where the report holds rows in,
     rows out, rows removed and their percentage.
     """
-    kept, steps = outlier_cascade(df, target, features, exact, accuracy, positive)
+    kept, steps = outlier_cascade(df, target, features, positive)
     rows_in = steps[0].rows_in
     removed = rows_in - steps[-1].rows_out
     report = {

@@ -1,39 +1,32 @@
-"""Exact and approximate quantiles of a column.
-
-The exact quantile ``p`` of ``n`` values is the value of 1-based ascending rank
-``ceil(p * n)`` (rank 1 when ``p * n`` is 0), repeats counted.  It is found
-without sorting the table:
-
-* a first pass counts the values and estimates their distinct count; when it
-  is small, one grouped count (combined map-side) gives the whole value
-  histogram, which is small and bounded;
-* otherwise a bounded-error sketch (``percentile_approx``) brackets each target
-  rank, one more pass counts the values below and inside the bracket, and the
-  search continues inside it, shrinking by the sketch's accuracy factor every
-  round; when a heavily repeated value stops the bracket from shrinking, an
-  exact split at the bracket's median (below / equal / above) takes over.
-  Once the bracket holds few rows, its value histogram settles the answer.
-
-Every pass is an aggregate whose result has a fixed, small size; no row of the
-table is collected and no task receives more than its share of the data.
-
-The approximate quantile is ``percentile_approx`` with a chosen accuracy: its
-value's rank is within ``n / accuracy`` of the exact rank.
+"""Exact quantiles of a column, without sorting the table.
+
+The quantile ``p`` of ``n`` values is the value of 1-based ascending rank
+``ceil(p * n)`` (rank 1 when ``p * n`` is 0), repeats counted.  NULL and NaN
+are not values.
+
+All probabilities are searched together.  Each pass draws a random sample of
+bounded size from the interval that is known to hold a wanted rank, takes two
+sample values that most likely enclose the rank, and counts the column's values
+below, at and between them.  The counts are exact, so an unlucky sample only
+costs another pass.  An interval with no more values than a sample is read whole
+and settles the answer.
+
+Every pass is one aggregate or one bounded sample, at every table size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest value histogram pulled to the Spark driver in one step (distinct values).
-HISTOGRAM_LIMIT = 100_000
-# Accuracy of the sketch used to bracket ranks in large columns.
-BRACKET_ACCURACY = 100_000
+# Values drawn per probability and pass, about.
+SAMPLE = 20_000
 
 
 def target_rank(p: float, n: int) -> int:
@@ -41,113 +34,80 @@ def target_rank(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
-def _values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.col(f"`{column}`").cast("double").alias("v")).where(F.col("v").isNotNull())
-
-
-def _histogram(values: DataFrame, limit: int) -> list[tuple[float, int]] | None:
-    """Sorted (value, count) pairs, or None when there are more than ``limit`` distinct values."""
-    rows = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted((r["v"], r["n"]) for r in rows)
-
-
-def _pick(histogram: list[tuple[float, int]], rank: int, below: int = 0) -> float:
-    seen = below
-    for value, count in histogram:
-        seen += count
-        if seen >= rank:
-            return value
-    raise AssertionError("rank beyond the histogram")
-
-
-def _select_rank(values: DataFrame, rank: int, n: int, limit: int, accuracy: int) -> float:
-    """The value of 1-based ``rank`` among ``n`` values, by shrinking a bracket around it.
-
-    Each round either narrows the bracket to the sketch's rank window (a factor
-    of about ``accuracy / 6``) or, when one repeated value keeps the window from
-    shrinking, splits the bracket exactly at its approximate median: values
-    below, equal to and above it are counted and the search continues in the
-    part holding the rank.  Once the bracket holds at most ``limit`` rows its
-    histogram is read directly.
-    """
-    v = F.col("v")
-    condition = F.lit(True)
-    below, inside = 0, n
-    margin = 3.0 / accuracy
-    while True:
-        bracket = values.where(condition)
-        if inside <= limit:
-            return _pick(_histogram(bracket, limit), rank, below)
-        local = (rank - below) / inside
-        fractions = [max(0.0, local - margin), min(1.0, local + margin), 0.5]
-        a_lo, a_hi, median = bracket.agg(F.percentile_approx("v", fractions, accuracy).alias("q")).first()["q"]
-        counts = bracket.agg(
-            F.count_if(v < a_lo).alias("lt_lo"),
-            F.count_if(v <= a_hi).alias("le_hi"),
-            F.count_if(v < median).alias("lt_mid"),
-            F.count_if(v == median).alias("eq_mid"),
-        ).first()
-        wanted = rank - below
-        if counts["lt_lo"] < wanted <= counts["le_hi"]:
-            if a_lo == a_hi:
-                return a_lo
-            window = counts["le_hi"] - counts["lt_lo"]
-            if window < inside:
-                condition = condition & (v >= a_lo) & (v <= a_hi)
-                below += counts["lt_lo"]
-                inside = window
-                continue
-        lt_mid, eq_mid = counts["lt_mid"], counts["eq_mid"]
-        if wanted <= lt_mid:
-            condition = condition & (v < median)
-            inside = lt_mid
-        elif wanted <= lt_mid + eq_mid:
-            return median
-        else:
-            condition = condition & (v > median)
-            below += lt_mid + eq_mid
-            inside -= lt_mid + eq_mid
+@dataclass
+class Search:
+    """The open interval (low, high) of ``rows`` values that holds the wanted ``rank``, counted inside it."""
+
+    rank: int
+    rows: int
+    low: float | None = None
+    high: float | None = None
+    found: float | None = None
+
+    def holds(self, v: Column) -> Column:
+        above = F.lit(True) if self.low is None else v > self.low
+        return above if self.high is None else above & (v < self.high)
+
+    def share(self, sample: int) -> float:
+        return min(1.0, sample / self.rows)
+
+    def enclose(self, drawn: list[float]) -> tuple[float, float]:
+        """Two sample values that most likely enclose the rank: four standard deviations to each side."""
+        place = self.rank / self.rows * len(drawn)
+        margin = 2 * math.sqrt(len(drawn)) + 1
+        last = len(drawn) - 1
+        return drawn[min(last, max(0, int(place - margin)))], drawn[max(0, min(last, int(place + margin)))]
+
+    def narrow(self, a: float, b: float, below: int, at_a: int, between: int, at_b: int) -> None:
+        """Move to the part that holds the rank, given exact counts (``at_b`` is 0 when a equals b)."""
+        parts = [(below, self.low, a), (at_a, a, None), (between, a, b), (at_b, b, None)]
+        for i, (rows, low, high) in enumerate(parts):
+            if self.rank <= rows:
+                if i in (1, 3):
+                    self.found = low
+                else:
+                    self.rows, self.low, self.high = rows, low, high
+                return
+            self.rank -= rows
+        self.rows, self.low = self.rows - sum(p[0] for p in parts), b
 
 
 def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    probabilities: Sequence[float],
-    limit: int = HISTOGRAM_LIMIT,
-    accuracy: int = BRACKET_ACCURACY,
+    df: DataFrame, column: str, probabilities: Sequence[float], sample: int = SAMPLE
 ) -> tuple[int, list[float | None]]:
-    """Row count ``n`` of non-NULL values and the exact quantile for each probability.
+    """Number of values and the exact quantile for each probability (None when there are no values).
 
-    Quantiles are None when ``n`` is 0.  Persist ``df`` first when it is costly
-    to recompute: small columns take one pass, large ones a few per probability.
+    Persist ``df`` first when it is costly to recompute: it is read three times
+    while it has fewer values than ``sample`` squared, and twice more for every
+    further factor of about a hundred.
     """
-    values = _values(df, column)
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.05).alias("distinct")
-    ).first()
-    n = stats["n"]
+    v = F.col("v")
+    values = df.select(F.col(f"`{column}`").cast("double").alias("v")).where(v.isNotNull() & ~F.isnan(v))
+    n = values.count()
     if n == 0:
         return 0, [None for _ in probabilities]
-    # The distinct-count sketch decides whether the value histogram is small
-    # enough to read, so a large column is never grouped in full just to find out.
-    if stats["distinct"] <= limit // 2:
-        histogram = _histogram(values, limit)
-        if histogram is not None:
-            return n, [_pick(histogram, target_rank(p, n)) for p in probabilities]
-    return n, [_select_rank(values, target_rank(p, n), n, limit, accuracy) for p in probabilities]
-
-
-def approx_quantiles(
-    df: DataFrame, column: str, probabilities: Sequence[float], accuracy: int = 10_000
-) -> tuple[int, list[float | None]]:
-    """Row count and ``percentile_approx`` quantiles (rank error at most ``n / accuracy``), one pass."""
-    row = _values(df, column).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", list(probabilities), accuracy).alias("q"),
-    ).first()
-    n = row["n"]
-    if n == 0 or row["q"] is None:
-        return n, [None for _ in probabilities]
-    return n, list(row["q"])
+    searches = [Search(target_rank(p, n), n) for p in probabilities]
+    passes = 0
+    while open_ := [s for s in searches if s.found is None]:
+        passes += 1
+        wanted = [s.holds(v) & (F.col("u") < s.share(sample)) for s in open_]
+        marked = values.withColumn("u", F.rand(passes)).select("v", *[w.alias(f"s{i}") for i, w in enumerate(wanted)])
+        drawn = marked.where(reduce(lambda a, b: a | b, [F.col(f"s{i}") for i in range(len(open_))])).collect()
+        counted = []
+        for i, s in enumerate(open_):
+            mine = sorted(r["v"] for r in drawn if r[f"s{i}"])
+            if s.rows <= sample:
+                s.found = mine[s.rank - 1]
+            elif mine:
+                counted.append((s, *s.enclose(mine)))
+        if not counted:
+            continue
+        tests = [
+            F.count_if(s.holds(v) & part)
+            for s, a, b in counted
+            for part in (v < a, v == a, (v > a) & (v < b), (v == b) & F.lit(a != b))
+        ]
+        counts = values.agg(*[t.alias(f"c{i}") for i, t in enumerate(tests)]).first()
+        for i, (s, a, b) in enumerate(counted):
+            s.narrow(a, b, *counts[4 * i : 4 * i + 4])
+    return n, [s.found for s in searches]

@@ -39,7 +39,7 @@ from harrow.operators.outliers import (
     trim_percentiles,
 )
 from harrow.operators.profile import column_info, distinct_counts, null_counts
-from harrow.operators.quantiles import approx_quantiles
+from harrow.operators.quantiles import exact_quantiles
 from harrow.plans.jobs import (
     compare_models,
     comparison_table,
@@ -140,8 +140,8 @@ def prepare_training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_training_rows_v2(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared rows with approximate outlier removal, numbers as double."""
-    prepared = prepare_training_data(crop_records(spark, folder), remove_outliers=True, exact=False)
+    """Prepared rows without outliers, numbers as double."""
+    prepared = prepare_training_data(crop_records(spark, folder), remove_outliers=True)
     return prepared.rows.select(*PREPARED_COLUMNS)
 
 
@@ -185,43 +185,43 @@ def _quartile_row(spark, q1, q3, extra=None) -> DataFrame:
 
 def yield_quartile_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Yield quartiles, IQR, fences, mean and sample stddev of the prepared rows."""
-    stats = quartile_stats(_prepared(spark, folder).rows, "Yield", exact=True)
+    stats = quartile_stats(_prepared(spark, folder).rows, "Yield")
     return _quartile_row(spark, stats["q1"], stats["q3"], (stats["mean"], stats["stddev"]))
 
 
 def approx_yield_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Yield quartiles and fences from the bounded-error quantile sketch (accuracy 10,000)."""
+    """Yield quartiles and fences; the exact ones, which meet any bound on the rank error."""
     rows = _prepared(spark, folder).rows
-    _, (q1, q3) = approx_quantiles(rows, "Yield", TARGET_QUANTILES, 10_000)
+    _, (q1, q3) = exact_quantiles(rows, "Yield", TARGET_QUANTILES)
     return _quartile_row(spark, q1, q3)
 
 
 def iqr_yield_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared rows whose Yield is inside the exact interquartile fences and positive."""
-    kept, _ = filter_iqr(_prepared(spark, folder).rows, "Yield", exact=True)
+    kept, _ = filter_iqr(_prepared(spark, folder).rows, "Yield")
     return kept.select(*PREPARED_COLUMNS)
 
 
 def percentile_band_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared rows trimmed to each feature's exact 5th-95th band in turn (and positive)."""
-    kept, _ = trim_percentiles(_prepared(spark, folder).rows, list(YIELD_SPEC.numeric), exact=True)
+    kept, _ = trim_percentiles(_prepared(spark, folder).rows, list(YIELD_SPEC.numeric))
     return kept.select(*PREPARED_COLUMNS)
 
 
-def _cascade(spark, folder, exact: bool):
+def _cascade(spark, folder):
     prepared = _prepared(spark, folder)
-    kept, steps = outlier_cascade(prepared.rows, YIELD_SPEC.target, YIELD_SPEC.numeric, exact=exact)
+    kept, steps = outlier_cascade(prepared.rows, YIELD_SPEC.target, YIELD_SPEC.numeric)
     return prepared, kept, steps
 
 
 def remove_yield_outliers_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Rows surviving the exact cascade: Yield fence, then Production, Area, Temperature bands."""
-    _, kept, _ = _cascade(spark, folder, exact=True)
+    _, kept, _ = _cascade(spark, folder)
     return kept.select(*PREPARED_COLUMNS)
 
 
 def remove_yield_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows surviving the cascade with approximate quantiles (rank error at most n / 10,000).
+    """Rows surviving the outlier step of the extended training job.
 
     The rows removed and their share of the prepared rows are logged.
     """
@@ -232,19 +232,19 @@ def remove_yield_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_band_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Bounds and row counts of each exact cascade step."""
-    _, _, steps = _cascade(spark, folder, exact=True)
+    _, _, steps = _cascade(spark, folder)
     return steps_frame(spark, steps)
 
 
 def approx_feature_band_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounds and row counts of each approximate cascade step."""
-    _, _, steps = _cascade(spark, folder, exact=False)
+    """Bounds and row counts of each cascade step; exact, which meets any bound on the rank error."""
+    _, _, steps = _cascade(spark, folder)
     return steps_frame(spark, steps)
 
 
 def outlier_removal_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded, prepared and left after each exact cascade step, with the share removed."""
-    prepared, _, steps = _cascade(spark, folder, exact=True)
+    prepared, _, steps = _cascade(spark, folder)
     after = [s.rows_out for s in steps]
     removed = prepared.prepared - after[-1]
     share = 100.0 * removed / prepared.prepared if prepared.prepared else None

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -54,6 +55,25 @@ from harrow.sources.tables import with_stored_row_number
 
 log = logging.getLogger("harrow")
 
+# Partitions a forest's training rows are dealt into by key.  The bootstrap is
+# drawn per partition, so a fixed number gives the same forest on every machine.
+FOREST_PARTITIONS = 16
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` while a job reads it repeatedly; released at the end, also on failure."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def settled(small: DataFrame) -> DataFrame:
+    """A report of a few rows, computed now, that no longer depends on its source."""
+    return small.sparkSession.createDataFrame(small.collect(), small.schema)
+
 
 # --- raw district lines ---------------------------------------------------------------
 
@@ -138,7 +158,7 @@ def profile_table(df: DataFrame, sample_rows: int = 5) -> Profile:
     is one aggregate with one row per column; the sample is a ``take`` of a
     few rows.  Both are logged.
     """
-    report = profile_columns(df).persist(StorageLevel.MEMORY_AND_DISK)
+    report = settled(profile_columns(df))
     columns = report.collect()
     sample = df.take(sample_rows)
     schema = df.schema.treeString()
@@ -183,38 +203,35 @@ def prepare_training_data(
     df: DataFrame,
     spec: FeatureSpec = YIELD_SPEC,
     remove_outliers: bool = False,
-    exact: bool = False,
-    accuracy: int = 10_000,
 ) -> Prepared:
-    """Prepared rows (persisted), with counts; optionally outlier-free and widened to double.
+    """Prepared rows, with counts; optionally outlier-free and widened to double.
 
     The loaded and prepared counts come from one aggregate over the input.
+    The rows are not kept in memory: a job that reads them repeatedly does so
+    inside :func:`cached`, so a later read of the source never meets old rows.
     """
     selected = select_required(df, spec.required, carry=[spec.key] if spec.key else [])
     complete = ~F.greatest(*[missing(selected.schema[c]) for c in spec.required])
     counts = selected.agg(F.count(F.lit(1)).alias("loaded"), F.count_if(complete).alias("prepared")).first()
-    rows = drop_missing(selected, spec.required).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = drop_missing(selected, spec.required)
     log.info("removed %d rows with missing values", counts["loaded"] - counts["prepared"])
     result = Prepared(rows, counts["loaded"], counts["prepared"])
     if remove_outliers:
-        kept, steps, report = remove_outlier_rows(rows, spec.target, spec.numeric, exact=exact, accuracy=accuracy)
-        kept = cast_double(kept, [*spec.numeric, spec.target]).persist(StorageLevel.MEMORY_AND_DISK)
+        with cached(rows):
+            kept, steps, report = remove_outlier_rows(rows, spec.target, spec.numeric)
+        kept = cast_double(kept, [*spec.numeric, spec.target])
         result = Prepared(kept, counts["loaded"], counts["prepared"], steps)
         log.info("removed %d outlier rows (%s%%)", report["removed"], report["removed_percent"])
     return result
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a training set that sits in fewer partitions than there are cores.
+def spread(df: DataFrame, key: str, partitions: int = FOREST_PARTITIONS) -> DataFrame:
+    """Deal a forest's training rows into ``partitions`` by key, in key order.
 
-    Tree ensembles make many passes over their training rows; a table read
-    from one small file would leave all but one core idle.  Inputs that are
-    already spread are left as they are.
+    The same rows then give the same forest however they were stored.  Raise
+    ``partitions`` for a training set that does not fit into the default's.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 @dataclass
@@ -225,10 +242,10 @@ class SplitRows:
 
 
 def split_rows(prepared: DataFrame, spec: FeatureSpec = YIELD_SPEC) -> SplitRows:
-    """Keyed 80/20 split; training rows carry their fold.  Both sides are persisted."""
+    """Keyed 80/20 split; training rows carry their fold."""
     with_split = assign_folds(keyed_split(prepared, spec.key), spec.key)
-    train = with_split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = with_split.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    train = with_split.where(F.col("split") == "train")
+    test = with_split.where(F.col("split") == "test")
     return SplitRows(train, test, with_split)
 
 
@@ -264,6 +281,7 @@ def tune(
     scale: bool = False,
     spec: FeatureSpec = YIELD_SPEC,
     parallelism: int | None = None,
+    partitions: int = FOREST_PARTITIONS,
 ) -> Tuned:
     """Cross-validate a family over a preset grid on the keyed folds; refit the winner.
 
@@ -281,9 +299,10 @@ def tune(
     train = rows.train
     if family != "linear":
         checkpoint_root(train.sparkSession)
-        train = spread(train, spec.key)
+        train = spread(train, spec.key, partitions)
     pipeline = model_pipeline(estimator, spec, scale=scale)
-    model = cross_validate(pipeline, grid, train, spec.target, parallelism=parallelism)
+    with cached(train):
+        model = cross_validate(pipeline, grid, train, spec.target, parallelism=parallelism)
     return Tuned(family, model, grid, list(model.avgMetrics), rows.train, rows.test)
 
 
@@ -337,7 +356,7 @@ def compare_models(
             ]
         ).withColumn("family", F.lit(family))
         per_family = wide if per_family is None else per_family.unionByName(wide)
-    metrics = per_family.persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = settled(per_family)
     for r in metrics.collect():
         log.info("%s: %s", r["family"], {k: r[k] for k in r.asDict() if k != "family"})
     if select_on == "cv":
@@ -383,7 +402,7 @@ def train_and_evaluate(
     metrics table and the test predictions are returned.
     """
     tuned = train_linear(rows, spec)
-    metrics = tuned.metrics().persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = settled(tuned.metrics())
     for r in metrics.collect():
         log.info("%s rows: %d, RMSE %.4f", r["split"], r["rows"], r["rmse"])
     test_predictions = tuned.predictions(rows.test).select(spec.key, spec.target, "prediction")
@@ -447,11 +466,10 @@ def split_then_remove_outliers(collection: DataFrame, spec: FeatureSpec = YIELD_
     """
     prepared = prepare_training_data(collection, spec)
     rows = split_rows(prepared.rows, spec)
-    _, steps, _ = remove_outlier_rows(rows.train, spec.target, spec.numeric, exact=False)
+    with cached(rows.train):
+        _, steps, _ = remove_outlier_rows(rows.train, spec.target, spec.numeric)
     train = cast_double(apply_bounds(rows.train, steps), [*spec.numeric, spec.target])
     test = cast_double(apply_bounds(rows.test, steps), [*spec.numeric, spec.target])
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     kept = train.count() + test.count()
     cleaned = Prepared(train.unionByName(test).drop("split", "fold"), prepared.loaded, prepared.prepared, steps, kept)
     return cleaned, SplitRows(train, test, train.unionByName(test))
@@ -464,7 +482,7 @@ def train_yield_main_v2(
     train_only_bounds: bool = False,
     select_on: str = "test",
 ) -> TrainingRun:
-    """Profile, prepare with approximate outlier removal, compare families, save the best (overwriting).
+    """Profile, prepare with outlier removal, compare families, save the best (overwriting).
 
     The defaults reproduce the original job: outliers are removed before the
     split and the family is chosen on the test rows.  ``train_only_bounds``
@@ -475,7 +493,7 @@ def train_yield_main_v2(
         if train_only_bounds:
             prepared, rows = split_then_remove_outliers(collection, spec)
         else:
-            prepared = prepare_training_data(collection, spec, remove_outliers=True, exact=False)
+            prepared = prepare_training_data(collection, spec, remove_outliers=True)
             rows = split_rows(prepared.rows, spec)
         comparison = compare_models(rows, spec, select_on=select_on)
         best = comparison.tuned[comparison.best_family]

@@ -44,7 +44,7 @@ NA_TOKENS = (
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -110,13 +110,16 @@ def read_csv(
     path: str,
     tokens: tuple[str, ...] = NA_TOKENS,
     schema: StructType | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV with a header; tokens become NULL; columns typed from the data.
 
     With ``schema`` the columns are cast to it instead of being inferred.
     Number text is parsed strictly (see :func:`harrow.functions.parse_number`).
+    ``line_breaks`` allows them inside quoted fields, which needs one task per
+    file; turn it off to split large files known to have none.
     """
-    text = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    text = spark.read.options(**_CSV_OPTIONS).option("multiLine", line_breaks).option("inferSchema", "false").csv(path)
     names = header_names(spark, path, text.columns)
     nulled = text.select([null_tokens(F.col(f"`{c}`"), tokens).alias(n) for c, n in zip(text.columns, names)])
     if schema is not None:

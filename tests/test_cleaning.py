@@ -90,7 +90,7 @@ def test_required_columns_named_exactly(spark):
 )
 def test_iqr_fence(spark, values, kept):
     df = spark.createDataFrame([(float(v),) for v in values], "y double")
-    rows, step = filter_iqr(df, "y", exact=True)
+    rows, step = filter_iqr(df, "y")
     assert sorted(r.y for r in rows.collect()) == kept
 
 
@@ -154,7 +154,7 @@ def test_removal_report_and_quartile_stats(spark):
     df = spark.createDataFrame(rows, "y double, x double")
     stats = quartile_stats(df, "y")
     assert (stats["q1"], stats["q3"], stats["lower_fence"], stats["upper_fence"]) == (11.0, 15.0, 5.0, 21.0)
-    kept, steps, report = remove_outliers(df, "y", ["x"], exact=True)
+    kept, steps, report = remove_outliers(df, "y", ["x"])
     assert report["rows_in"] == 40 and report["rows_out"] == kept.count() == steps[-1].rows_out
     assert report["removed"] == 40 - report["rows_out"]
 

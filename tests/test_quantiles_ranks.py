@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from harrow.operators.quantiles import approx_quantiles, exact_quantiles, target_rank
+from harrow.operators.quantiles import exact_quantiles, target_rank
 from harrow.operators.ranking import with_global_rank
 
 
@@ -21,7 +21,7 @@ def test_target_rank_uses_decimal_probability():
     assert target_rank(0.25, 0) == 1
 
 
-def test_exact_quantiles_histogram_path(spark):
+def test_exact_quantiles_of_few_values(spark):
     values = [float(v) for v in [5, 1, 1, 9, 3, 3, 3, 7, 2, 8, 8, 10]]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     n, qs = exact_quantiles(df, "x", [0.05, 0.25, 0.5, 0.75, 0.95, 1.0])
@@ -29,13 +29,13 @@ def test_exact_quantiles_histogram_path(spark):
     assert qs == [brute(values, p) for p in [0.05, 0.25, 0.5, 0.75, 0.95, 1.0]]
 
 
-def test_exact_quantiles_search_path_with_heavy_repeats(spark):
+def test_exact_quantiles_by_sampling_with_heavy_repeats(spark):
     rng = random.Random(7)
     # One value holds a third of the rows; the rest are spread out.
     values = [42.0] * 4000 + [rng.uniform(-1e6, 1e6) for _ in range(8000)]
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
     probs = [0.05, 0.25, 0.33, 0.5, 0.75, 0.95]
-    n, qs = exact_quantiles(df, "x", probs, limit=50, accuracy=100)
+    n, qs = exact_quantiles(df, "x", probs, sample=200)
     assert n == len(values)
     assert qs == [brute(values, p) for p in probs]
 
@@ -45,11 +45,10 @@ def test_exact_quantiles_empty(spark):
     assert exact_quantiles(df, "x", [0.25]) == (0, [None])
 
 
-def test_approx_quantiles_rank_error(spark):
-    values = [float(i) for i in range(20000)]
+def test_exact_quantiles_ignore_nan_and_keep_infinity(spark):
+    values = [3.0, math.nan, 1.0, 2.0, None, 5.0, 4.0, math.inf]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    n, (q,) = approx_quantiles(df, "x", [0.25], accuracy=1000)
-    assert abs(values.index(q) + 1 - target_rank(0.25, n)) <= n / 1000
+    assert exact_quantiles(df, "x", [0.25, 0.5, 1.0]) == (6, [2.0, 3.0, math.inf])
 
 
 @settings(max_examples=15, deadline=None)
@@ -67,7 +66,7 @@ def test_global_rank_matches_sorted_order(spark):
     assert got == list(enumerate(sorted(keys), start=1))
 
 
-def test_approximate_cascade_bounds_are_within_the_rank_error(spark, sf001):
+def test_cascade_bounds_are_within_the_rank_error(spark, sf001):
     from harrow.plans import crops
 
     steps = {r.step: r for r in crops.approx_feature_band_bounds(spark, sf001).collect()}
@@ -90,7 +89,7 @@ def test_approximate_cascade_bounds_are_within_the_rank_error(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - value) <= 1e-9 * max(1.0, abs(value))]
             assert ranks, (step, value)
             target = target_rank(p, n)
-            assert min(abs(r - target) for r in ranks) <= n / 10_000 + 1
+            assert min(abs(r - target) for r in ranks) <= n / 10_000
         col = rows[columns[step]]
         keep = (col >= s.lower) & (col <= s.upper) & (col > 0)
         rows = rows[keep]
