@@ -55,7 +55,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that the sources' words follow their weights; a document can come up to three times."""
-    return mix_sources(docs.withColumn("size", word_count()), "size").rows.select(docs.columns)
+    return mix_sources(docs.withColumn("_words", word_count()), "_words").rows.select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
