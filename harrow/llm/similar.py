@@ -1,22 +1,27 @@
 """Documents with nearly the same words: an exact join on the Jaccard similarity of shingle sets.
 
 Two documents link when their sets of five-word shingles have a similarity of
-at least 0.75.  Then at most a quarter of either set (rounded down) is missing
-from the other, so the two must share something among any quarter-plus-one of
-the shingles, taken in one common order (the prefix).
+at least 0.75.
 
 * Equal sets form one class first; only classes are compared.
-* The order puts shingles of one class first (nothing can share them), then
-  rare and then frequent ones.  Counting every shingle would move them all, so
-  only those with a hash in the lowest two fifths are counted; the others come
-  last in the order and are used when a set has too few of the former.
+* At least three quarters of a linked set's shingles occur in its partner too.
+  So a class with more than a quarter of its shingles to itself links with
+  nothing.  Counting two fifths of the shingles is enough to see that for most
+  documents; the shingles of the others are then counted in full.
+* Linked sets share a number of shingles that follows from their sizes.  So
+  they must meet among the first few of them in one common order, the prefix:
+  shingles of one class first (nothing can share them), then rare and then
+  frequent ones.  Sizes are cut into bands, and each pair of bands has an index
+  and a prefix length of its own.
 * Rare shingles are indexed singly.  Frequent ones fall into small cells, and
   the pairs within a cell are indexed: sharing a pair says far more than
   sharing one frequent shingle.  A cell may hide one shared shingle, so the
   prefix is longer by one for every cell.
 * Classes under one index entry are not all compared with each other.  Each is
-  compared with the entry's most typical class; after joining those that link,
-  only classes still in different components are compared.
+  compared with the entry's most typical class.  After joining those that link,
+  classes in different components are candidates only if their parity bits
+  allow it: each shingle flips one bit, so sets differ in at least as many
+  shingles as bits.
 
 Every candidate is checked on the whole sets.
 """
@@ -25,120 +30,121 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harrow.llm.arrow import slices
 from harrow.llm.components import connected_components
-from harrow.llm.words import WordHashes, mixed, positions, shingle_sets
+from harrow.llm.words import WordHashes, mixed, shingle_sets
 from harrow.sources.scratch import scratch_path
 
 SHINGLE = 5
-COUNTED = 0.4  # share of the shingles that are counted
-FREQUENT = 16  # a shingle in more documents than this is frequent
-CELL = 8  # counted shingles per cell, about
-COUNTED_BELOW = np.uint64(int(COUNTED * (1 << 64)))
-
-
-def needed(size):
-    """Prefix length: one more than the shingles that a linked set can lack."""
-    return size // 4 + 1
-
-
-def cells(size: int) -> int:
-    """Number of cells for sets of about this size."""
-    return max(1, int(COUNTED * (1 << (size.bit_length() - 1))) // CELL)
+COUNTED_BELOW = np.uint64(int(0.4 * (1 << 64)))  # hashes of the shingles counted for every document
+FREQUENT = 16  # a shingle in more classes than this is frequent
+CELL = 8  # shingles of a prefix per cell, about
+BANDS = np.unique((1.2 ** np.arange(200)).astype(np.int64))  # smallest set size of each band
+PARITY_WORDS = 8  # 64 parity bits each
 
 
 def classes(texts: pa.Array, hashes: WordHashes):
-    """(row, shingle) pairs, and per text the set's size, its counted part and its class."""
+    """(row, shingle) pairs, and per text the set's size and its class."""
     row, value = shingle_sets(texts, hashes, SHINGLE, lower=True)
     size = np.bincount(row, minlength=len(texts))
-    counted = np.bincount(row[value < COUNTED_BELOW], minlength=len(texts))
     total = np.zeros(len(texts), np.uint64)
     np.add.at(total, row, mixed(value))
-    return row, value, size, counted, mixed(total + size.astype(np.uint64)).view(np.int64)
+    return row, value, size, mixed(total + size.astype(np.uint64)).view(np.int64)
+
+
+def lists(row: np.ndarray, value: np.ndarray, n: int) -> pa.Array:
+    """The values of each of ``n`` rows as a list."""
+    ends = np.searchsorted(row, np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(value.view(np.int64)))
 
 
 def class_table(docs: DataFrame) -> DataFrame:
-    """key, size, counted, class of every document (``docs`` has key and text)."""
+    """key, size, class and counted shingles of every document (``docs`` has key and text)."""
 
     def run(batches):
         hashes = WordHashes()
         for part in slices(batches, "text"):
-            _, _, size, counted, name = classes(part.column("text"), hashes)
+            row, value, size, name = classes(part.column("text"), hashes)
+            first = value < COUNTED_BELOW
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(size), pa.array(counted), pa.array(name)],
-                names=["key", "size", "counted", "class"],
+                [part.column("key"), pa.array(size), pa.array(name), lists(row[first], value[first], len(size))],
+                names=["key", "size", "class", "counted"],
             )
 
-    return docs.mapInArrow(run, "key long, size long, counted long, class long")
+    return docs.mapInArrow(run, "key long, size long, class long, counted array<long>")
 
 
-def prefix_shingles(docs: DataFrame) -> DataFrame:
-    """(shingle, class): each set's counted shingles, and as many more as its prefix can need."""
+def whole_sets(docs: DataFrame) -> DataFrame:
+    """class, size, all shingles and parity bits of each class (``docs`` has the wanted class and a text)."""
 
     def run(batches):
         hashes = WordHashes()
         for part in slices(batches, "text"):
-            row, value, size, counted, name = classes(part.column("text"), hashes)
-            lost = np.array([cells(int(s * 4 // 3)) if s else 0 for s in size.tolist()], np.int64)
-            taken = counted + np.maximum(0, needed(size) - np.maximum(0, counted - lost))
-            keep = positions(size)[1] < taken[row]  # a set's shingles ascend, so the counted ones come first
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(value[keep].view(np.int64)), pa.array(name[row[keep]])], names=["shingle", "class"]
+            row, value, size, name = classes(part.column("text"), hashes)
+            width = 64 * PARITY_WORDS
+            bits = np.bincount(row * width + (mixed(value) % np.uint64(width)).astype(np.int64), minlength=len(size) * width)
+            parity = np.packbits((bits % 2).astype(np.uint8)).view(np.int64)
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(name), pa.array(size), lists(row, value, len(size)), lists(np.repeat(np.arange(len(size)), PARITY_WORDS), parity, len(size))],
+                names=["class", "size", "shingles", "parity"],
             )
-
-    return docs.mapInArrow(run, "shingle long, class long")
-
-
-def index_entries(size: int, counted: int, shingles: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """The index entries of one set, given its shingles that occur in several documents."""
-    first = shingles < COUNTED_BELOW
-    covered = counted - int(first.sum())  # counted shingles of this class alone
-    need = needed(size)
-    if covered >= need:
-        return np.empty(0, np.uint64)
-    order = np.lexsort((shingles, documents))
-    shingles, documents, first = shingles[order], documents[order], first[order]
-    rare = shingles[first & (documents <= FREQUENT)]
-    entries = [rare[: need - covered]]
-    covered += len(entries[0])
-    frequent = shingles[first & (documents > FREQUENT)]
-    short = False
-    # Linked sets can be up to a third larger; both sides index the cells of the larger one's size.
-    for n in {cells(size), cells(size * 4 // 3)} if covered < need else ():
-        cell = (mixed(frequent) % np.uint64(n)).astype(np.int64)
-        repeated = np.ones(len(cell), bool)
-        repeated[np.unique(cell, return_index=True)[1]] = False
-        stop = int(np.searchsorted(covered + np.cumsum(repeated), need)) + 1
-        short |= stop > len(cell)
-        by_cell = np.lexsort((frequent[:stop], cell[:stop]))
-        token, cell = frequent[:stop][by_cell], cell[:stop][by_cell]
-        for apart in range(1, len(token)):
+            # Rows that repeat a key can hold another text than the wanted one.
+            yield found.filter(pa.array(name == part.column("class").to_numpy(zero_copy_only=False)))
+
+    found = docs.mapInArrow(run, "class long, size long, shingles array<long>, parity array<long>")
+    return found.dropDuplicates(["class"])
+
+
+def index_entries(size: int, shingles: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """The index entries of one set, given its shingles that occur in several classes."""
+    shingles = shingles[np.lexsort((shingles, documents))]
+    rare = int((documents <= FREQUENT).sum())
+    smallest, largest = -(-3 * size // 4), 4 * size // 3  # sizes of sets it can link with
+    band = lambda n: int(np.searchsorted(BANDS, n, "right")) - 1
+    entries = [np.empty(0, np.uint64)]
+    for other in range(band(smallest), band(largest) + 1):
+        low, high = sorted((band(size), other))
+        common = -(-3 * (size + max(int(BANDS[other]), smallest)) // 7)  # a linked set shares this many at least
+        prefix = len(shingles) - common + 1
+        if prefix <= 0:
+            continue
+        tag = mixed(np.array([low * len(BANDS) + high + 1], np.uint64))
+        entries.append(mixed(shingles[: min(prefix, rare)] ^ tag))
+        if prefix <= rare:
+            continue
+        fewest = -(-3 * int(BANDS[low] + BANDS[high]) // 7)
+        cells = min(max(1, int(BANDS[high]) // 4 // CELL), fewest - 1)
+        frequent = shingles[rare : prefix + cells]
+        if not cells:
+            entries.append(mixed(frequent ^ tag))
+            continue
+        cell = mixed(frequent) % np.uint64(cells)
+        order = np.lexsort((frequent, cell))
+        frequent, cell = frequent[order], cell[order]
+        for apart in range(1, len(frequent)):
             same = cell[apart:] == cell[:-apart]
             if not same.any():
                 break
-            entries.append(mixed(mixed(token[:-apart][same]) + token[apart:][same] + np.uint64(n)))
-    if short:
-        entries.append(shingles[~first])
+            entries.append(mixed((mixed(frequent[:-apart][same]) + frequent[apart:][same]) ^ tag))
     return np.unique(np.concatenate(entries))
 
 
 def index_classes(sets: DataFrame) -> DataFrame:
-    """(entry, class, size, own): index entries; ``own`` is the share of counted shingles no other document has."""
+    """(entry, class, size, own): index entries; ``own`` is the share of shingles no other class has."""
 
     def run(batches):
         for batch in batches:
-            found, row, own = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], np.zeros(batch.num_rows)
-            size, counted = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("size", "counted"))
+            size = batch.column("size").to_numpy(zero_copy_only=False)
+            found, row, own = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], np.zeros(len(size))
             for i, held in enumerate(batch.column("held")):
-                pairs = held.values
-                shingles = pairs.field("shingle").to_numpy(zero_copy_only=False).view(np.uint64)
-                documents = pairs.field("documents").to_numpy(zero_copy_only=False)
-                found.append(index_entries(int(size[i]), int(counted[i]), shingles, documents))
+                shingles = held.values.field("shingle").to_numpy(zero_copy_only=False).view(np.uint64)
+                documents = held.values.field("documents").to_numpy(zero_copy_only=False)
+                found.append(index_entries(int(size[i]), shingles, documents))
                 row.append(np.full(len(found[-1]), i))
-                own[i] = 1 - (shingles < COUNTED_BELOW).sum() / max(1, counted[i])
+                own[i] = 1 - len(shingles) / size[i]
             row = np.concatenate(row)
             name = batch.column("class").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
@@ -149,27 +155,18 @@ def index_classes(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(run, "entry long, class long, size long, own double")
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of classes whose whole sets are similar enough."""
-    left = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
+    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    similar = 100 * common >= 75 * (F.size("x") + F.size("y") - common)
+    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
-    def run(batches):
-        hashes = WordHashes()
-        for part in slices(batches, "text_a", 1 << 20):
-            sets = []
-            for column in ("text_a", "text_b"):
-                distinct = part.column(column).dictionary_encode()
-                row, value = shingle_sets(distinct.dictionary, hashes, SHINGLE, lower=True)
-                ends = np.searchsorted(row, np.arange(len(distinct.dictionary) + 1))
-                sets.append([value[ends[i] : ends[i + 1]] for i in distinct.indices.to_pylist()])
-            keep = []
-            for x, y in zip(*sets):
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= 75 * (len(x) + len(y) - common))
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+
+def differing_bits(x: str, y: str) -> Column:
+    """Number of parity bits in which two sets differ."""
+    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(PARITY_WORDS)), F.lit(0))
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -179,6 +176,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def linkable_sets(known: DataFrame, table: DataFrame, sets: DataFrame) -> DataFrame:
+    """Whole sets of the classes that can link, as far as the counted shingles tell."""
+    each = table.select("class", F.explode("counted").alias("shingle"))
+    holders = each.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last"))
+    own = holders.where(F.col("class") == F.col("last")).groupBy("class").agg(F.count("*").alias("own"))
+    wanted = sets.join(own, "class", "left").where("coalesce(own, 0) <= size div 4").select("key", "class")
+    return whole_sets(known.join(wanted, "key").select("class", "text"))
+
+
+def indexed(sets: DataFrame) -> DataFrame:
+    """Index entries of the classes that share at least three quarters of their shingles."""
+    each = sets.select("class", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    held = each.join(counts, "shingle").groupBy("class").agg(F.collect_list(F.struct("shingle", "documents")).alias("held"))
+    return index_classes(held.join(sets.select("class", "size"), "class").where("size(held) >= size - size div 4"))
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_shingles and component_id of every document.
 
@@ -190,46 +204,43 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     whole = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     table = saved(class_table(whole), "classes")
-    known = whole.where("key IS NOT NULL AND text IS NOT NULL")
     members = table.where("key IS NOT NULL AND size > 0")
-    sets = members.groupBy("class").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("counted").alias("counted"))
-
-    every = prefix_shingles(known)
-    counts = every.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
-    held = every.join(counts, "shingle").groupBy("class").agg(F.collect_set(F.struct("shingle", "documents")).alias("held"))
-    index = index_classes(held.join(sets, "class").select("class", "size", "counted", "held"))
-    index = saved(index, "index")
+    classes_ = members.groupBy("class").agg(F.min("key").alias("key"), F.first("size").alias("size"))
+    sets = saved(linkable_sets(whole.where("key IS NOT NULL AND text IS NOT NULL"), members, classes_), "sets")
+    index = saved(indexed(sets), "index")
 
     fits = lambda a, b: (4 * F.least(a, b) >= 3 * F.greatest(a, b))
+    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     typical = index.groupBy("entry").agg(F.min(F.struct("own", "class", "size")).alias("t"), F.max("class").alias("high"), F.min("class").alias("low"))
     typical = typical.where("low < high").select("entry", F.col("t.class").alias("typical"), F.col("t.size").alias("typical_size"))
     shared = saved(index.join(typical, "entry"), "shared")
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    tried = saved(
-        shared.where(F.col("class") != F.col("typical")).where(fits(F.col("size"), F.col("typical_size")))
-        .select(*pair("class", "typical")).distinct(),
-        "pairs",
-    )
-    active = shared.select("class").distinct().join(sets, "class").select("class", F.col("key"))
-    texts = saved(known.join(active, "key").select("class", "text"), "texts")
-    links = saved(linked(tried, texts), "similar")
+    tried = shared.where(F.col("class") != F.col("typical")).where(fits(F.col("size"), F.col("typical_size")))
+    tried = saved(tried.select(*pair("class", "typical")).distinct(), "pairs")
+    links = saved(linked(tried, sets), "similar")
 
     # What is left: classes under one entry that are still in different components.
     label = connected_components(links).withColumnRenamed("node", "class")
     placed = shared.select("entry", "class", "size").join(label, "class", "left")
     placed = saved(placed.withColumn("component", F.coalesce("component", "class")), "placed")
-    main = placed.groupBy("entry").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed_entries = main.where("low < high").select("entry", "main")
-    open_ = placed.join(mixed_entries, "entry")
-    apart = open_.where("component != main").select("entry", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_component"))
-    rest = (
-        apart.join(open_, "entry").where(F.col("component") != F.col("x_component")).where(fits(F.col("size"), F.col("x_size")))
-        .select(*pair("class", "x")).distinct().join(tried, ["a", "b"], "left_anti")
+    entries = placed.groupBy("entry").agg(
+        F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor("class").alias("held"), F.count("*").alias("n"),
+    )
+    # Entries that hold the same classes give the same pairs.
+    mixed_entries = entries.where("low < high").groupBy("held", "n").agg(F.min_by("main", "entry").alias("main"), F.min("entry").alias("entry"))
+    open_ = placed.join(mixed_entries.select("entry", "main"), "entry").join(sets.select("class", "parity"), "class")
+    apart = open_.where("component != main").select(
+        "entry", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_component"), F.col("parity").alias("x_parity")
+    ).withColumnRenamed("entry", "x_entry")
+    near = (
+        (F.col("entry") == F.col("x_entry")) & (F.col("component") != F.col("x_component")) & fits(F.col("size"), F.col("x_size"))
+        & (7 * differing_bits("parity", "x_parity") <= F.col("size") + F.col("x_size"))
     )
-    more = saved(linked(rest, texts), "similar")
+    rest = apart.join(open_, near).select(*pair("class", "x")).distinct().join(tried, ["a", "b"], "left_anti")
+    more = saved(linked(rest, sets), "similar")
 
     label = connected_components(links.union(more)).withColumnRenamed("node", "class")
-    placed = members.join(label, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    placed = members.select("key", "size", "class").join(label, "class", "left").withColumn("component", F.coalesce("component", "class"))
     names = placed.groupBy("component").agg(F.min("key").alias("component_id"))
     grouped = placed.join(names, "component").select("key", "size", "component_id")
     alone = table.where("key IS NULL OR size = 0").select("key", "size", F.col("key").alias("component_id"))
