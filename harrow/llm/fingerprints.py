@@ -1,10 +1,11 @@
-"""Document fingerprints: all shingle hashes below a fixed bound.
-
-A shingle is five consecutive words.  Its 64-bit hash is kept when it lies in
-the lowest eighth of the range, so a fingerprint grows with its document, the
-fingerprint of two joined texts is (nearly) the union of theirs, and what part
-of a short text lies in a long one can be estimated.  The smallest hash is
-always kept, so every text with a word has a fingerprint.
+"""Document fingerprints: the hashes of all shingles of a text.
+
+A shingle is five consecutive words (all words of a shorter text), its hash
+has 64 bits.  Every hash is kept, so likeness is exact for texts of any length,
+a few words included, and so is what part of a short text lies in a long one.
+The fingerprint of two joined texts is the union of theirs and the shingles
+across the joint.  A fingerprint takes 17 characters a shingle, more than the
+text itself: compute it where it is compared rather than moving it.
 """
 
 from __future__ import annotations
@@ -18,11 +19,10 @@ from harrow.llm.arrow import with_text_columns
 from harrow.llm.words import WordHashes, shingle_sets
 
 SHINGLE = 5
-KEPT = 8  # one hash in so many
 
 
 def fingerprint(docs: DataFrame, text: str = "text", to: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of every whole text: its kept hashes, ascending, as hexadecimal numbers between commas.
+    """Add the fingerprint of every whole text: its hashes, ascending, as hexadecimal numbers between commas.
 
     NULL, empty and blank texts have an empty fingerprint.  Equal texts have equal ones.
     """
@@ -32,10 +32,8 @@ def fingerprint(docs: DataFrame, text: str = "text", to: str = "fingerprint") ->
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             row, value = shingle_sets(texts, hashes, SHINGLE, lower=False)
-            smallest = np.append(True, row[1:] != row[:-1])[: len(row)]
-            keep = smallest | (value < np.uint64((1 << 64) // KEPT))
-            digits = value[keep].astype(">u8").tobytes().hex(",", 8) + ","
-            ends = np.cumsum(np.bincount(row[keep], minlength=len(texts))) * 17
+            digits = value.astype(">u8").tobytes().hex(",", 8) + ","
+            ends = np.cumsum(np.bincount(row, minlength=len(texts))) * 17
             starts = [0, *ends[:-1].tolist()]
             return [pa.array([digits[a : max(a, b - 1)] for a, b in zip(starts, ends.tolist())], pa.string())]
 
@@ -50,16 +48,17 @@ def hash_list(fingerprint: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common shingles among all shingles of both texts, 0 to 1.
+    """Share of common shingles among all shingles of both texts, 0 to 1.
 
     Two empty fingerprints are alike (1); an empty and another are not (0).
     """
     x, y = hash_list(a), hash_list(b)
-    common, all_ = F.size(F.array_intersect(x, y)), F.size(F.array_union(x, y))
+    common = F.size(F.array_intersect(x, y))
+    all_ = F.size(x) + F.size(y) - common
     return F.when(all_ == 0, F.lit(1.0)).otherwise(common / all_)
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the shingles of ``part`` that ``whole`` holds, 0 to 1 (0 for an empty part)."""
+    """Share of the shingles of ``part`` that ``whole`` holds, 0 to 1 (0 for an empty part)."""
     x, y = hash_list(part), hash_list(whole)
     return F.when(F.size(x) == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(x, y)) / F.size(x))

@@ -282,3 +282,18 @@ def test_fingerprints_estimate_likeness_and_containment(spark):
     found = pairs.select(likeness(F.col("a"), F.col("b")), containment(F.col("a"), F.col("b"))).collect()
     assert found[0][0] == pytest.approx(0.25, abs=0.05) and found[0][1] > 0.98
     assert found[1][0] < 0.01 and found[2][0] == 1 and found[3] == (1, 0) and found[4] == (0, 0)
+
+
+def test_fingerprints_of_short_texts_give_exact_likeness(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(500)]
+    pairs = []
+    for n in list(range(6, 30)) * 4:
+        text = random_text(rng, words, n).split()
+        pairs.append((" ".join(text), " ".join(text[: n - n // 4] + random_text(rng, words, n // 4).split())))
+    shingles = lambda text: {tuple(text.split()[p : p + 5]) for p in range(len(text.split()) - 4)}
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    marked = fingerprint(fingerprint(rows, "a", "x"), "b", "y")
+    for r in marked.select("a", "b", likeness(F.col("x"), F.col("y")), containment(F.col("x"), F.col("y"))).collect():
+        a, b = shingles(r["a"]), shingles(r["b"])
+        assert r[2] == pytest.approx(len(a & b) / len(a | b)) and r[3] == pytest.approx(len(a & b) / len(a))
