@@ -1,8 +1,20 @@
 r"""Format-preserving pseudonyms for personal data, in SQL expressions only.
 
-Found and checked in each text: payment card numbers (check digit), telephone
-numbers, IPv4 addresses (each part at most 255), dates (on the calendar, 1900
-to mid-2079), e-mail addresses, and credentials written as ``token = "..."``.
+Found by their layout, then checked:
+
+* payment card numbers, in one run or the usual groups (check digit);
+* telephone numbers with ``+`` or ``00`` and a country code, with a leading 0,
+  or in groups as in North America and Spain (number of digits);
+* IPv4 addresses (each part at most 255);
+* dates in figures, also before a time (on the calendar, 1900 to mid-2079, or
+  this century when the year has two digits);
+* e-mail addresses;
+* credentials after a label, such as ``token = ...`` or ``"password": "..."``.
+
+A figure written exactly like one of these counts as one.  Not found: dates
+with the month's name or without separators, local telephone numbers in one run
+without a leading 0, IPv6 addresses, names, postal addresses, credentials
+without a label, and unquoted ones that are one short word without digits.
 
 Numbers and dates go through a keyed Feistel network over their own range: a
 permutation, so two different numbers never get the same pseudonym, equal ones
@@ -21,17 +33,41 @@ ROUNDS = 10
 NOT_INSIDE = r"(?<![\p{L}\p{N}])"
 NOT_BEFORE = r"(?![\p{L}\p{N}])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-CREDENTIAL = r"""(?i)(?<=(?:token|secret|password|key)\s{0,2}[=:]\s{0,2}["']?)[0-9a-f]{16,64}(?-i)"""
-DATE = r"(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})"
-ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-PHONE = r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{4}|\(?\d{3}\)?[ .-]\d{3}[.-]\d{4})"
-CARD = r"(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{13,19})"
+# What follows a label is a credential if it has a digit or 16 characters; after a password's label, anything in quotes is.
+PASSWORD = r"(?:passw(?:or)?d|pwd|secret|passwort|kennwort|mot de passe|contraseña)"
+SIGN = r"""["']?\s{0,2}[=:]\s{0,2}"""
+LABEL = rf"""(?i:{PASSWORD}|token|key){SIGN}["']?"""
+VALUE = r"""[^\s"'<>,;()\[\]{}]"""
+CREDENTIAL = (
+    rf"""(?=[TtSsPpKkMmCc])(?:(?i:{PASSWORD}){SIGN}(?:"[^"\n]{{4,}}(?=")|'[^'\n]{{4,}}(?='))"""
+    rf"|{LABEL}(?!https?:)(?={VALUE}*\p{{L}}|\d+(?!{VALUE}))(?={VALUE}*\d|{VALUE}{{16}}){VALUE}{{4,}}(?<![.:?]))"
+)
+DATE = (
+    r"(?:\d{4}(?<a>[-./])\d{1,2}\k<a>\d{1,2}|\d{1,2}(?<b>[-/]|\. ?)\d{1,2}\k<b>\d{4}"
+    r"|(?:\d\d(?<c>[-.])\d\d\k<c>|\d{1,2}/\d{1,2}/)\d\d(?![-./]\d))"
+)
+BYTE = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+ADDRESS = rf"(?!0\d(?:\.\d\d){{4}}(?!\d)){BYTE}(?:\.{BYTE}){{3}}"  # five pairs of digits are a telephone number
+GAP = "[ \u00a0\u202f.-]"  # the no-break spaces are usual in French
+DIGIT = rf"\)?(?: ?[-/] ?|{GAP})?\(?\d"
+PHONE = (
+    # Countries with numbers of one length come first, so a figure after the number stays out of it.
+    rf"(?:\+(?:1(?:{DIGIT}){{10}}|3[34](?: ?\(0\))?(?:{DIGIT}){{9}}|[1-9](?:{DIGIT}){{6,14}}){NOT_BEFORE}|00{GAP}?[1-9](?:{DIGIT}){{8,12}}"
+    rf"|0[1-9](?:{GAP}?\d\d){{4}}{NOT_BEFORE}|\(?0[1-9](?:{DIGIT}){{7,10}}"
+    rf"|(?:\(\d{{3}}\){GAP}?|\d{{3}}\)?{GAP})\d{{3}}{GAP}\d{{4}}"
+    rf"|[6-9](?:\d\d{GAP}\d{{3}}{GAP}\d{{3}}|(?:\d\d{GAP}\d\d|\d{GAP}\d{{3}})(?:{GAP}\d\d){{2}}))"
+)
+FOURS = rf"\d{{4}}(?:{GAP}\d{{4}}){{3}}"
+CARD = (
+    rf"(?:{FOURS}{GAP}\d{{2,3}}(?!{GAP}?\d)|\d{{4}}{GAP}\d{{4}}{GAP}\d{{4}}{GAP}\d{{1,7}}|\d{{4}}{GAP}\d{{6}}{GAP}\d{{4,5}}"
+    rf"|\d{{4}}{GAP}\d{{4}}{GAP}\d{{5}}|\d{{6}}{GAP}\d{{10,13}}|\d{{8}}{GAP}\d{{8}}|\d{{13,19}})"
+)
 FOUND = (
-    f"{EMAIL}{NOT_BEFORE}|{CREDENTIAL}{NOT_BEFORE}"
-    f"|(?:(?<=\\+)|{NOT_INSIDE})(?:{DATE}|{ADDRESS}|{PHONE}|{CARD}){NOT_BEFORE}"
+    f"{EMAIL}{NOT_BEFORE}|{CREDENTIAL}"
+    f"|(?=[+(\\d]){NOT_INSIDE}(?:{DATE}(?:{NOT_BEFORE}|(?=T\\d))|(?:{ADDRESS}|{PHONE}|{CARD}){NOT_BEFORE})"
 )
-DAYS = 1 << 16  # dates from 1900-01-01 on
-DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+# Digits of a telephone number up to the end of its country code.
+COUNTRY = r"^(?:00)?(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -80,16 +116,59 @@ def with_digits(text: Column, digits: Column) -> Column:
     return F.aggregate(F.split(text, ""), start, step, lambda done: done["out"])
 
 
+def card_pseudonym(found: Column, key: str) -> Column:
+    """Another card number in the same groups, or NULL when the check digit is wrong."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    check = F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
+    return F.when(luhn_sum(digits) % 10 == 0, with_digits(found, F.concat(body, check.cast("string"))))
+
+
+def date_pseudonym(found: Column, key: str) -> Column:
+    """Another date in the same layout, or NULL when there is no such day."""
+    numbers = F.regexp_extract_all(found, F.lit(r"\d+"), F.lit(0))
+    mark = F.regexp_extract(found, "[-./] ?", 0)
+    padded = F.forall(numbers, lambda x: F.length(x) >= 2)
+
+    def ordered(order: str) -> Column:
+        y, m, d = (F.get(numbers, F.lit(order.index(c))) for c in "ymd")
+        short = F.length(y) == 2
+        first = F.when(short, F.lit("2000-01-01")).otherwise(F.lit("1900-01-01")).cast("date")
+        high, low = F.when(short, 75).otherwise(256), F.when(short, 487).otherwise(256)  # 75 * 487 days are a century
+        written = F.concat_ws("-", F.lpad(y, 4, "20"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+        day = F.datediff(F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"), first)
+        pair = feistel(F.floor(day / low), day % low, high, low, key, "date")
+        new = F.date_add(first, (pair["a"] * low + pair["b"]).cast("int"))
+        parts = {
+            "y": F.when(short, F.date_format(new, "yy")).otherwise(F.date_format(new, "yyyy")),
+            "m": F.when(padded, F.date_format(new, "MM")).otherwise(F.date_format(new, "M")),
+            "d": F.when(padded, F.date_format(new, "dd")).otherwise(F.date_format(new, "d")),
+        }
+        return F.when(day.between(0, high * low - 1), F.concat(parts[order[0]], mark, parts[order[1]], mark, parts[order[2]]))
+
+    return (
+        F.when(F.length(F.get(numbers, F.lit(0))) == 4, ordered("ymd"))
+        .when(mark == "/", F.coalesce(ordered("mdy"), ordered("dmy")))
+        .otherwise(F.coalesce(ordered("dmy"), ordered("mdy")))
+    )
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one match, or the match itself when it is no valid number or date."""
     digits = F.regexp_replace(found, "[^0-9]", "")
     n = F.length(digits)
-    body = permuted_digits(F.substring(digits, F.lit(1), n - 1), key, "card")
-    check = F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
-    card = F.when(luhn_sum(digits) % 10 == 0, with_digits(found, F.concat(body, check.cast("string"))))
-
-    country = F.length(F.regexp_replace(F.regexp_extract(found, r"^\+\d+", 0), "[^0-9]", ""))
-    kept = F.when((country > 3) | (country == 0), F.greatest(n - 10, F.lit(0))).otherwise(country)
+    # Two or three digits after four groups of four belong to the number only if it is wrong without them.
+    head = F.regexp_extract(found, f"^({FOURS}){GAP}", 1)
+    rest = F.substring(found, F.length(head) + 1, F.length(found))
+    card = F.coalesce(F.when(head != "", F.concat(card_pseudonym(head, key), rest)), card_pseudonym(found, key))
+
+    # The country code stays, and so does a leading 0 or the first of nine digits, which tells the kind of line.
+    country = F.length(F.regexp_extract(digits, COUNTRY, 0)) + found.contains("(0)").cast("int")
+    kept = (
+        F.when(found.rlike(r"^(?:\+|00)"), country)
+        .when(digits.startswith("0") | (n == 9), F.lit(1))
+        .otherwise(F.greatest(n - 10, F.lit(0)))
+    )
     number = F.concat(F.substring(digits, F.lit(1), kept), permuted_digits(F.substring(digits, kept + 1, n - kept), key, "phone"))
 
     part = F.transform(F.split(found, r"\."), lambda p: p.cast("int"))
@@ -99,23 +178,21 @@ def pseudonym(found: Column, key: str) -> Column:
         F.forall(part, lambda p: p <= 255), F.concat_ws(".", *halves(octets["a"]), *halves(octets["b"]))
     )
 
-    def date(layout: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), F.lit("1900-01-01"))
-        pair = feistel(F.floor(day / 256), day % 256, F.lit(256), F.lit(256), key, "date")
-        new = F.date_add(F.lit("1900-01-01").cast("date"), (pair["a"] * 256 + pair["b"]).cast("int"))
-        return F.when(day.between(0, DAYS - 1), F.date_format(new, layout))
-
     name = F.regexp_extract(found, "^([^@]*)@", 1)
     letters = F.translate(keyed(key, F.lit("email"), F.lower(found)), "0123456789", "ghijklmnop")
     email = F.concat(F.substring(letters, F.lit(1), F.greatest(F.length(name), F.lit(8))), F.substring(found, F.length(name) + 1, F.length(found)))
-    secret = F.substring(keyed(key, F.lit("credential"), found), F.lit(1), n_chars := F.length(found))
+    label = F.regexp_extract(found, f"^{LABEL}", 0)
+    value = F.substring(found, F.length(label) + 1, F.length(found))
+    blocks = F.sequence(F.lit(0), F.floor(F.length(value) / 64).cast("int"))
+    hashed = F.array_join(F.transform(blocks, lambda i: keyed(key, F.lit("credential"), value, F.nullif(i, F.lit(0)))), "")
+    secret = F.concat(label, F.substring(hashed, F.lit(1), F.length(value)))
     replaced = (
-        F.when(found.contains("@"), email)
-        .when(found.rlike(f"^{DATE}$"), F.coalesce(*map(date, DATE_FORMATS)))
+        F.when(label != "", secret)
+        .when(found.contains("@"), email)
+        .when(found.rlike(f"^{DATE}$"), date_pseudonym(found, key))
         .when(found.rlike(f"^{ADDRESS}$"), address)
-        .when(found.rlike(f"^{PHONE}$") & ~found.rlike("^[0-9]+$"), with_digits(found, number))
+        .when(found.rlike(f"^{PHONE}$"), with_digits(found, number))
         .when(found.rlike(f"^{CARD}$"), card)
-        .when(n_chars >= 16, secret)
     )
     return F.coalesce(replaced, found)
 

@@ -50,6 +50,40 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert all(found[i]["text"] == texts[i] for i in (2, 4, 5, 6, 7))
 
 
+def test_pseudonyms_of_every_layout(spark):
+    # Made-up personal data and credentials; the card numbers are well-known test numbers.
+    values = [
+        "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+33612345678", "0033 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "0612345678",
+        "+34 612 345 678", "612 345 678", "612 34 56 78", "91 123 45 67", "+49 (0)30 1234567", "030/1234567", "020 7946 0958",
+        "555 123 4567", "(555) 123-4567", "(555)123-4567", "555-123-4567", "+1 555 123 4567", "06\u00a012\u00a034\u00a056\u00a078",
+        "2024-03-05", "2024/3/5", "5.3.2024", "05.03.2024", "5. 3. 2024", "25/12/2024", "25-12-2024", "05/03/24", "5/3/24", "05.03.24",
+        "3782 822463 10005", "3782-822463-10005", "378282246310005", "4111-1111-1111-1111", "3056 930902 5904", "10.0.0.1",
+    ]
+    secrets = [
+        "token = ghp_Ab12Cd34", "password: hunter2", 'password: "open sesame"', "API_KEY=QWxhZGRpbjpvcGVuIHNlc2FtZQ==", "secret: '0123abcd'",
+        "mot de passe : azerty123", '"password": "swordfish"', "token=" + "aZ9" * 60,
+    ]
+    around = ["on {}T10:00", "on {} 10:00"]
+    texts = [f"see {v}, 12 times" for v in values] + [f"see {v} 12 times" for v in values[:2] + values[4:6] + ["4111 1111 1111 1111"]]
+    texts += [a.format(d) for a in around for d in ("2024-03-05", "5.3.2024")] + [f"set {x}" for x in secrets]
+    plain = ["version 3.11.2", "the key: patience", "4111 1111 1111 1112", "2024-13-45", "99.99.2024", "in 2024 12 of 300", "key: https://a.org/b1"]
+    docs = spark.createDataFrame(list(enumerate(texts + plain)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in pseudonymize(docs, "secret").collect()}
+    shape = lambda text: re.sub(r"\d", "0", text)
+    for i, text in enumerate(texts):
+        assert found[i]["n_replaced"] == 1 and found[i]["text"] != text, text
+        if i < len(values) and not re.search(r"\b\d[./]|10\.0", text):
+            assert shape(found[i]["text"]) == shape(text), text
+        if "12 times" in text:
+            assert found[i]["text"].endswith("12 times"), text
+    for text, secret in zip(texts[-len(secrets) :], secrets):
+        assert re.split("[=:] ?", secret, maxsplit=1)[1].strip("\"'") not in found[texts.index(text)]["text"]
+    for i, text in enumerate(plain, len(texts)):
+        assert found[i]["text"] == text and found[i]["n_replaced"] == 0
+    # One telephone number keeps one pseudonym, however it is written.
+    assert len({re.sub(r"\D", "", found[i]["text"].split(",")[0])[-9:] for i in range(7)}) == 1
+
+
 def test_long_conversations_are_read_back_and_learned_once(spark):
     rng = random.Random(6)
     # Made-up turns, some with the template's own marks.
