@@ -20,7 +20,7 @@ from harrow.llm.language_id import UNDETERMINED, fit_language_model, identify_la
 from harrow.llm.mixing import mix_sources
 from harrow.llm.pseudonyms import pseudonymize
 from harrow.llm.queries import pseudonym_key, word_count, word_tokenizer
-from harrow.llm.similar import similar_groups
+from harrow.llm.similar import saved, similar_groups
 from harrow.sources.scratch import scratch_path
 from harrow.sources.tables import read_table
 
@@ -40,10 +40,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group; documents without words or doc_id stay.
 
-    Rows that repeat both doc_id and text are one document.
+    Rows that repeat both doc_id and text are one document; rows with the same
+    doc_id and different texts are several.
     """
-    copies = similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    digested = docs.withColumn("_digest", F.xxhash64("text"))
+    pairs = digested.where("doc_id IS NOT NULL").select("doc_id", "_digest").distinct()
+    ordered = pairs.repartitionByRange("doc_id", "_digest").sortWithinPartitions("doc_id", "_digest")
+    numbers = saved(ordered.withColumn("_number", F.monotonically_increasing_id()), "numbers")
+    numbered = digested.join(numbers, ["doc_id", "_digest"], "left")
+    copies = similar_groups(numbered, "_number").where("component_id < _number").select("_number").distinct()
+    return numbered.join(copies, "_number", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -117,6 +117,15 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert len(found) == 8
 
 
+def test_copy_leaves_other_text_with_its_doc_id(spark):
+    rng = random.Random(10)
+    first, other, last = (" ".join(f"w{rng.randrange(5000)}" for _ in range(40)) for _ in range(3))
+    rows = [(1, first), (5, first), (5, other), (5, other), (7, last), (8, last + " more"), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found) == [(0, first), (1, first), (5, other), (7, last)]
+
+
 def test_pipeline_on_odd_rows(spark, sf0001, workdir):
     table = pq.read_table(f"{sf0001}/documents.parquet").slice(0, 60)
     odd = [(9001, None, None, None, None), (9002, "", "en", "s", 0), (9003, "1234 !!", "en", "s", 7)]
