@@ -156,7 +156,9 @@ def fit_language_model(
     labels = sorted({r[0] for r in rows})
     windows, owner, held = byte_windows([r[1] for r in rows])
     targets = np.array([labels.index(r[0]) for r in rows])[owner]
-    enough = held >= min(64, held.max())
+    # Short windows say little, but every label keeps at least the longer half of its own.
+    middle = np.array([np.median(held[targets == i]) for i in range(len(labels))])
+    enough = held >= np.minimum(64, middle[targets])
     return train(windows[enough], targets[enough], labels, seed=seed)
 
 

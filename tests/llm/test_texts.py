@@ -145,6 +145,16 @@ def test_language_of_odd_texts(spark, sf0001):
     assert identify_language(documents(spark, ["some text"]), None).first()["lang_pred"] == "und"
 
 
+def test_language_with_short_texts_only(spark):
+    rng = random.Random(9)
+    english, greek = "the river runs past old stone houses and green fields".split(), "καλή μέρα στον κόσμο της πόλης".split()
+    rows = [(i, random_text(rng, english, 40), "en", "s", None) for i in range(300)]
+    rows += [(1000 + i, random_text(rng, greek, 3), "el", "s", None) for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = identify_language(docs, fit_language_model(docs)).collect()
+    assert np.mean([r["lang_pred"] == r["lang"] for r in found]) > 0.97
+
+
 # --- repeated passages ------------------------------------------------------------------
 
 
