@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.llm.bpe import decode_ids, encode_texts
+from harrow.llm.credentials import common_words, find_secrets
 from harrow.llm.language_id import fit_language_model, identify_language
 from harrow.llm.mixing import mix_sources
 from harrow.llm.passages import remove_repeated_passages
@@ -98,3 +99,17 @@ def write_and_read_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     return nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def scan_for_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each fixed form, and the places of all, hard-to-guess values included."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, common_words(word_tokenizer()))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    places = lambda spans: F.array_join(F.transform(spans, place), ",")
+    fixed = F.filter("secrets", lambda s: s["kind"] != "strong")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(fixed), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
