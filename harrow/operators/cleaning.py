@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from harrow.functions.missing import clean_number, missing
+from harrow.functions.missing import clean_number, is_floating, missing
 from harrow.functions.text import blank_to_null, parse_number
 
 
@@ -64,6 +64,22 @@ def cast_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.col(f"`{c}`").cast("double") for c in columns})
 
 
+def remove_repeated(df: DataFrame, key: str = "_id") -> DataFrame:
+    """One row of each distinct content: the one with the smallest ``key``, unchanged.
+
+    The content is every column but the key.  NULL equals NULL, NaN equals NaN
+    and 0 equals -0; text compares exactly.  Copies are reduced within each task
+    before they are shuffled, so one very common content does no harm.
+    """
+    content = [f for f in df.schema if f.name != key]
+    # Grouping turns -0 into 0, so floating columns are taken from the kept row.
+    floating = [f.name for f in content if is_floating(f.dataType)]
+    kept = F.min(F.struct(F.col(f"`{key}`").alias("key"), *[F.col(f"`{c}`").alias(f"v{i}") for i, c in enumerate(floating)]))
+    firsts = df.groupBy(*[F.col(f"`{f.name}`").alias(f"c{i}") for i, f in enumerate(content)]).agg(kept.alias("kept"))
+    values = {f.name: F.col(f"c{i}") for i, f in enumerate(content)} | {c: F.col(f"kept.v{i}") for i, c in enumerate(floating)}
+    return firsts.select(*[(F.col("kept.key") if c == key else values[c]).alias(c) for c in df.columns])
+
+
 def missing_count(df: DataFrame, column: str) -> Column:
     """Aggregate expression: rows where ``column`` is NULL (or NaN)."""
     return F.count_if(missing(df.schema[column]))

@@ -7,13 +7,17 @@ aggregate per report.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.operators.features import YIELD_SPEC, FeatureSpec, feature_stages
@@ -63,12 +67,41 @@ def rmse_evaluator(target: str = YIELD_SPEC.target) -> RegressionEvaluator:
     return RegressionEvaluator(labelCol=target, predictionCol="prediction", metricName="rmse")
 
 
+def side_by_side(spark: SparkSession, tasks: Sequence[Callable], parallelism: int) -> list:
+    """Results of ``tasks``, run in threads that each have their own copy of the session's job properties.
+
+    Spark keeps the id of a running query in these properties.  Threads that
+    share one copy clear it for each other, and queries then fail at random.
+    """
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [f.result() for f in futures]
+
+
+class KeyedCrossValidator(CrossValidator):
+    """Cross-validation on a fold column whose fits, over all folds and settings, run side by side."""
+
+    def _fit(self, dataset: DataFrame) -> CrossValidatorModel:
+        estimator, evaluator, grid = self.getEstimator(), self.getEvaluator(), self.getEstimatorParamMaps()
+        fold = F.col(self.getFoldCol())
+
+        def error(held_out: int, setting: dict) -> float:
+            model = estimator.fit(dataset.where(fold != held_out), setting)
+            return evaluator.evaluate(model.transform(dataset.where(fold == held_out)))
+
+        tasks = [partial(error, i, setting) for i in range(self.getNumFolds()) for setting in grid]
+        errors = np.reshape(side_by_side(dataset.sparkSession, tasks, self.getParallelism()), (-1, len(grid)))
+        means = errors.mean(axis=0).tolist()
+        best = estimator.fit(dataset, grid[best_index(means)])
+        return self._copyValues(CrossValidatorModel(best, means, None, errors.std(axis=0).tolist()))
+
+
 def cross_validator(
     pipeline: Pipeline, grid: list, target: str = YIELD_SPEC.target, fold_col: str = "fold",
     num_folds: int = 3, parallelism: int = 4,
 ) -> CrossValidator:
     """Three-fold validation on precomputed keyed folds; lowest mean RMSE wins, then refit."""
-    return CrossValidator(
+    return KeyedCrossValidator(
         estimator=pipeline,
         estimatorParamMaps=grid,
         evaluator=rmse_evaluator(target),

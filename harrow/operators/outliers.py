@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from harrow.operators.quantiles import exact_quantiles
+from harrow.operators.quantiles import close_quantiles, exact_quantiles
 
 TARGET_QUANTILES = (0.25, 0.75)
 FEATURE_BAND = (0.05, 0.95)
@@ -81,9 +81,9 @@ def keep_between(df: DataFrame, column: str, lower, upper, positive: bool = True
     return df.filter(F.coalesce(condition, F.lit(False)))
 
 
-def filter_iqr(df: DataFrame, column: str, positive: bool = True):
+def filter_iqr(df: DataFrame, column: str, positive: bool = True, quantiles=exact_quantiles):
     """Keep rows inside the interquartile fences of ``column`` (and positive). Returns (rows, step)."""
-    n, (q1, q3) = exact_quantiles(df, column, TARGET_QUANTILES)
+    n, (q1, q3) = quantiles(df, column, TARGET_QUANTILES)
     _, lower, upper = quartile_fences(q1, q3)
     return keep_between(df, column, lower, upper, positive), CascadeStep(1, column, lower, upper, n)
 
@@ -93,12 +93,13 @@ def trim_percentiles(
     columns: Sequence[str],
     positive: dict[str, bool] | None = None,
     first_step: int = 1,
+    quantiles=exact_quantiles,
 ):
     """For each column in turn, keep rows inside its 5th-95th percentile band. Returns (rows, steps)."""
     steps = []
     current = df
     for i, column in enumerate(columns):
-        n, (p5, p95) = exact_quantiles(current, column, FEATURE_BAND)
+        n, (p5, p95) = quantiles(current, column, FEATURE_BAND)
         if steps:
             steps[-1].rows_out = n
         current = keep_between(current, column, p5, p95, (positive or {}).get(column, True))
@@ -111,15 +112,17 @@ def outlier_cascade(
     target: str,
     features: Sequence[str],
     positive: dict[str, bool] | None = None,
+    quantiles=exact_quantiles,
 ):
     """Target fence, then feature bands in order; returns (surviving rows, steps with counts).
 
-    A feature equal to the target is skipped.  ``df`` should be persisted by the
+    A feature equal to the target is skipped.  ``df`` should be saved by the
     caller: every step reads it through the filters of the steps before.
+    ``quantiles`` finds them: exactly, or with ``close_quantiles`` in one pass a step.
     """
     positive = positive or {}
-    kept, first = filter_iqr(df, target, positive.get(target, True))
-    kept, rest = trim_percentiles(kept, [f for f in features if f != target], positive, first_step=2)
+    kept, first = filter_iqr(df, target, positive.get(target, True), quantiles)
+    kept, rest = trim_percentiles(kept, [f for f in features if f != target], positive, 2, quantiles)
     steps = [first, *rest]
     for before, after in zip(steps, steps[1:]):
         before.rows_out = after.rows_in
@@ -132,13 +135,14 @@ def remove_outliers(
     target: str,
     features: Sequence[str],
     positive: dict[str, bool] | None = None,
+    quantiles=close_quantiles,
 ):
     """The outlier step of the extended training job: cascade plus a removal report.
 
     Returns (surviving rows, steps, report) where the report holds rows in,
     rows out, rows removed and their percentage.
     """
-    kept, steps = outlier_cascade(df, target, features, positive)
+    kept, steps = outlier_cascade(df, target, features, positive, quantiles)
     rows_in = steps[0].rows_in
     removed = rows_in - steps[-1].rows_out
     report = {

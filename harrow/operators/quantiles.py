@@ -1,4 +1,4 @@
-"""Exact quantiles of a column, without sorting the table.
+"""Quantiles of a column, without sorting the table: exact ones, and close ones in a single pass.
 
 The quantile ``p`` of ``n`` values is the value of 1-based ascending rank
 ``ceil(p * n)`` (rank 1 when ``p * n`` is 0), repeats counted.  NULL and NaN
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 # Values drawn per probability and pass, about.
 SAMPLE = 20_000
+# Close quantiles are at most one position in this many away from the exact rank.
+ACCURACY = 20_000
 
 
 def target_rank(p: float, n: int) -> int:
@@ -72,6 +74,21 @@ class Search:
         self.rows, self.low = self.rows - sum(p[0] for p in parts), b
 
 
+def close_quantiles(
+    df: DataFrame, column: str, probabilities: Sequence[float], accuracy: int = ACCURACY
+) -> tuple[int, list[float | None]]:
+    """Number of values and a value near each quantile, from one aggregate.
+
+    Every task summarises its values; the summaries, whose size depends on
+    ``accuracy`` and hardly on the rows, are merged.  Each result is a value of
+    the column whose rank is at most ``n / accuracy`` away from the exact one.
+    """
+    v = F.col(f"`{column}`").cast("double")
+    value = F.when(~F.isnan(v), v)
+    row = df.agg(F.count(value).alias("n"), F.percentile_approx(value, list(probabilities), accuracy).alias("q")).first()
+    return row["n"], list(row["q"] or [None for _ in probabilities])
+
+
 def exact_quantiles(
     df: DataFrame, column: str, probabilities: Sequence[float], sample: int = SAMPLE
 ) -> tuple[int, list[float | None]]:

@@ -38,14 +38,17 @@ from harrow.operators.outliers import (
     steps_frame,
     trim_percentiles,
 )
-from harrow.operators.profile import column_info, distinct_counts, null_counts
-from harrow.operators.quantiles import exact_quantiles
+from harrow.operators.profile import column_info, correlations, distinct_counts, null_counts
+from harrow.operators.quantiles import close_quantiles, exact_quantiles
 from harrow.plans.jobs import (
+    backtest_by_year,
     compare_models,
     comparison_table,
     prepare_training_data,
     profile_table,
     publish_table,
+    remove_copies,
+    score_new_records as score_records,
     split_rows,
     spread,
     train_and_evaluate,
@@ -126,6 +129,16 @@ def null_counts_with_nan(spark: SparkSession, folder: str) -> DataFrame:
     return null_counts(crop_records(spark, folder), nan_is_missing=True)
 
 
+def correlate_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every pair of numeric columns, over the rows where both have a value."""
+    return correlations(crop_records(spark, folder))
+
+
+def remove_repeated_crop_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record of each distinct content, so copies cannot fall on both sides of the training split."""
+    return remove_copies(crop_records(spark, folder))
+
+
 # --- preparation and splits -----------------------------------------------------------------
 
 
@@ -190,9 +203,9 @@ def yield_quartile_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_yield_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Yield quartiles and fences; the exact ones, which meet any bound on the rank error."""
+    """Yield quartiles and fences near the exact ones, from a single pass."""
     rows = _prepared(spark, folder).rows
-    _, (q1, q3) = exact_quantiles(rows, "Yield", TARGET_QUANTILES)
+    _, (q1, q3) = close_quantiles(rows, "Yield", TARGET_QUANTILES)
     return _quartile_row(spark, q1, q3)
 
 
@@ -208,9 +221,9 @@ def percentile_band_filter(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select(*PREPARED_COLUMNS)
 
 
-def _cascade(spark, folder):
+def _cascade(spark, folder, quantiles=exact_quantiles):
     prepared = _prepared(spark, folder)
-    kept, steps = outlier_cascade(prepared.rows, YIELD_SPEC.target, YIELD_SPEC.numeric)
+    kept, steps = outlier_cascade(prepared.rows, YIELD_SPEC.target, YIELD_SPEC.numeric, quantiles=quantiles)
     return prepared, kept, steps
 
 
@@ -237,8 +250,8 @@ def feature_band_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_feature_band_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounds and row counts of each cascade step; exact, which meets any bound on the rank error."""
-    _, _, steps = _cascade(spark, folder)
+    """Bounds and row counts of each cascade step as the training job finds them, in one pass a step."""
+    _, _, steps = _cascade(spark, folder, close_quantiles)
     return steps_frame(spark, steps)
 
 
@@ -439,6 +452,18 @@ def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(usable).select("_id", "prediction")
 
 
+def score_new_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Yields the saved training-job model predicts for new records, with labels it has never seen flagged."""
+    path = scratch_path(spark, "yield-model")
+    run_training_job(crop_records(spark, folder), path)
+    return score_records(read_table(spark, folder, "new_crop_records"), path)
+
+
+def backtest_by_harvest_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Error on each harvest year of a model trained on all earlier ones, next to that of their mean."""
+    return backtest_by_year(crop_records(spark, folder))
+
+
 # --- extended job: scaled features, forests, model comparison ---------------------------------
 
 

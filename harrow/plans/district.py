@@ -13,6 +13,7 @@ from harrow.operators.records import (
     skip_header,
     split_records,
     typed_records,
+    yields_by_group,
 )
 from harrow.plans.jobs import normalize_lines
 from harrow.sources.scratch import scratch_path
@@ -88,3 +89,8 @@ def composite_key_order(spark: SparkSession, folder: str) -> DataFrame:
     )
     ranked = with_global_rank(keys, [F.col("composite_key")], "key_rank")
     return ranked.select("composite_key", "key_rank", "lines")
+
+
+def state_crop_yields(spark: SparkSession, folder: str) -> DataFrame:
+    """Total area and production per state, crop and year, and the yield they give."""
+    return yields_by_group(typed_district_records(spark, folder))

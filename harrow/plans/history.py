@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.functions.text import parse_number
+from harrow.operators.merging import merge_country_history as merge_tables
 from harrow.operators.profile import column_info, describe, head, tail
 from harrow.operators.ranking import first_appearances
 from harrow.plans.jobs import clean_pesticide_table as clean_pesticides
@@ -79,3 +80,10 @@ def first_rows(spark: SparkSession, folder: str) -> DataFrame:
 def last_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows with the largest written row index."""
     return tail(read_table(spark, folder, "yield_history"), "row_no", 5)
+
+
+def merge_country_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned yield, rainfall, temperature and pesticide tables as one training table; written as CSV and read back."""
+    cleaned = (clean_yield_history, clean_rainfall_table, clean_temperature_table, clean_pesticide_table)
+    merged = merge_tables(*[clean(spark, folder) for clean in cleaned])
+    return write_and_reload(merged, scratch_path(spark, "country-history"))

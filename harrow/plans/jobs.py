@@ -7,17 +7,17 @@ cluster; paths name shared storage on a cluster.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from harrow.functions.missing import missing
 from harrow.operators.cleaning import (
     blanks_to_null,
     cast_double,
@@ -25,12 +25,14 @@ from harrow.operators.cleaning import (
     impute_mean,
     missing_count,
     numeric_columns,
+    remove_repeated,
     select_required,
     to_integer,
     to_numeric,
 )
-from harrow.operators.features import YIELD_SPEC, FeatureSpec, assign_folds, keyed_split
+from harrow.operators.features import YIELD_SPEC, FeatureSpec, assign_folds, fitted_labels, keyed_split
 from harrow.operators.models import (
+    V2_LINEAR_DEFAULTS,
     best_index,
     cross_validate,
     linear_regression,
@@ -39,7 +41,9 @@ from harrow.operators.models import (
     predict,
     random_forest,
     regression_metrics,
+    rmse_by,
     select_best_model,
+    side_by_side as run_side_by_side,
 )
 from harrow.operators.outliers import CascadeStep, apply_bounds
 from harrow.operators.outliers import remove_outliers as remove_outlier_rows
@@ -49,15 +53,17 @@ from harrow.operators.records import normalize_records, sort_by_key
 from harrow.sources.csv import read_written_csv, write_csv
 from harrow.sources.documents import replace_collection
 from harrow.sources.lines import write_lines
-from harrow.sources.models import save_model
-from harrow.sources.scratch import checkpoint_root
+from harrow.sources.models import load_model, save_model
+from harrow.sources.scratch import checkpoint_root, saved
 from harrow.sources.tables import with_stored_row_number
 
 log = logging.getLogger("harrow")
 
-# Partitions a forest's training rows are dealt into by key.  The bootstrap is
-# drawn per partition, so a fixed number gives the same forest on every machine.
-FOREST_PARTITIONS = 16
+# A forest's training rows are dealt into partitions by key.  The bootstrap is
+# drawn per partition, so their number depends on the rows alone: the same rows
+# give the same forest on every machine.
+FOREST_PARTITION_ROWS = 100_000
+LEAST_FOREST_PARTITIONS = 8
 
 
 @contextmanager
@@ -171,6 +177,13 @@ def profile_table(df: DataFrame, sample_rows: int = 5) -> Profile:
     return Profile(rows, schema, sample, report)
 
 
+def remove_copies(df: DataFrame, key: str = "_id") -> DataFrame:
+    """One document of each distinct content, the one with the smallest key; the number removed is logged."""
+    kept = saved(remove_repeated(df, key), "distinct-documents")
+    log.info("removed %d repeated documents", df.count() - kept.count())
+    return kept
+
+
 # --- training rows ----------------------------------------------------------------------
 
 
@@ -206,31 +219,28 @@ def prepare_training_data(
 ) -> Prepared:
     """Prepared rows, with counts; optionally outlier-free and widened to double.
 
-    The loaded and prepared counts come from one aggregate over the input.
-    The rows are not kept in memory: a job that reads them repeatedly does so
-    inside :func:`cached`, so a later read of the source never meets old rows.
+    The prepared rows are saved once and read from there by every later step,
+    so the source is not read again, and the next run of a job reads it afresh.
     """
     selected = select_required(df, spec.required, carry=[spec.key] if spec.key else [])
-    complete = ~F.greatest(*[missing(selected.schema[c]) for c in spec.required])
-    counts = selected.agg(F.count(F.lit(1)).alias("loaded"), F.count_if(complete).alias("prepared")).first()
-    rows = drop_missing(selected, spec.required)
-    log.info("removed %d rows with missing values", counts["loaded"] - counts["prepared"])
-    result = Prepared(rows, counts["loaded"], counts["prepared"])
-    if remove_outliers:
-        with cached(rows):
-            kept, steps, report = remove_outlier_rows(rows, spec.target, spec.numeric)
-        kept = cast_double(kept, [*spec.numeric, spec.target])
-        result = Prepared(kept, counts["loaded"], counts["prepared"], steps)
-        log.info("removed %d outlier rows (%s%%)", report["removed"], report["removed_percent"])
-    return result
-
-
-def spread(df: DataFrame, key: str, partitions: int = FOREST_PARTITIONS) -> DataFrame:
+    rows = saved(drop_missing(selected, spec.required), "training-rows")
+    loaded, prepared = df.count(), rows.count()
+    log.info("removed %d rows with missing values", loaded - prepared)
+    if not remove_outliers:
+        return Prepared(rows, loaded, prepared)
+    kept, steps, report = remove_outlier_rows(rows, spec.target, spec.numeric)
+    log.info("removed %d outlier rows (%s%%)", report["removed"], report["removed_percent"])
+    return Prepared(cast_double(kept, [*spec.numeric, spec.target]), loaded, prepared, steps)
+
+
+def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Deal a forest's training rows into ``partitions`` by key, in key order.
 
-    The same rows then give the same forest however they were stored.  Raise
-    ``partitions`` for a training set that does not fit into the default's.
+    The same rows then give the same forest however they were stored.  By
+    default the number grows with the rows.
     """
+    if partitions is None:
+        partitions = max(LEAST_FOREST_PARTITIONS, -(-df.count() // FOREST_PARTITION_ROWS))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
@@ -281,7 +291,7 @@ def tune(
     scale: bool = False,
     spec: FeatureSpec = YIELD_SPEC,
     parallelism: int | None = None,
-    partitions: int = FOREST_PARTITIONS,
+    partitions: int | None = None,
 ) -> Tuned:
     """Cross-validate a family over a preset grid on the keyed folds; refit the winner.
 
@@ -339,12 +349,9 @@ def compare_models(
     presets = {"linear": "v2_linear", "forest": "v2_forest"}
     # The two grids are independent; tuning them side by side lets the light
     # linear fits use cores the forest fits leave idle.
-    with ThreadPoolExecutor(max_workers=len(FAMILIES) if side_by_side else 1) as pool:
-        futures = {
-            family: pool.submit(tune, rows, family, presets[family], True, spec, parallelism)
-            for family in FAMILIES
-        }
-        tuned = {family: futures[family].result() for family in FAMILIES}
+    tasks = [partial(tune, rows, family, presets[family], True, spec, parallelism) for family in FAMILIES]
+    results = run_side_by_side(rows.train.sparkSession, tasks, len(FAMILIES) if side_by_side else 1)
+    tuned = dict(zip(FAMILIES, results))
     per_family = None
     for family in FAMILIES:
         m = tuned[family].metrics()
@@ -410,6 +417,66 @@ def train_and_evaluate(
     return tuned, metrics, test_predictions
 
 
+def score_new_records(records: DataFrame, model_path: str, spec: FeatureSpec = YIELD_SPEC) -> DataFrame:
+    """Predictions of a saved model for records that arrived after its training.
+
+    Records without one of the numeric features are left out.  ``unseen_<column>``
+    is true where a label is missing or did not occur in the training rows; such
+    a label adds nothing to the prediction.  Nothing is trained here: the known
+    labels are those the model was saved with.
+    """
+    model = load_model(model_path)
+    known = fitted_labels(model.bestModel, spec)
+    unseen = {f"unseen_{c.lower()}": ~F.coalesce(F.col(c).isin(known[c]), F.lit(False)) for c in spec.categorical}
+    scored = saved(
+        predict(model, drop_missing(records, spec.numeric)).select(
+            spec.key, "prediction", *[flag.alias(name) for name, flag in unseen.items()]
+        ),
+        "scored-records",
+    )
+    counts = scored.agg(F.count("*").alias("scored"), *[F.count_if(name).alias(name) for name in unseen]).first()
+    log.info("left out %d records without usable measures", records.count() - counts["scored"])
+    for name in unseen:
+        log.info("%s: %d of %d scored records", name, counts[name], counts["scored"])
+    return scored
+
+
+def backtest_by_year(
+    records: DataFrame, spec: FeatureSpec = YIELD_SPEC, year: str = "Year", parallelism: int | None = None
+) -> DataFrame:
+    """For each year, the error of a linear model trained on all earlier years.
+
+    Columns: year, train_rows, test_rows, baseline_rmse (predicting the mean of
+    the earlier years) and test_rmse.  Labels and coefficients come from the
+    earlier years only, so later records never change a result.  The rows are
+    saved by year, and each fit reads the years it needs.  Only one row per year
+    comes back to the caller, so years are fitted in parallel from there.
+    """
+    spark = records.sparkSession
+    rows = drop_missing(select_required(records, spec.required, carry=[spec.key, year]), [*spec.required, year])
+    rows = saved(rows.repartitionByRange(year, spec.key), "rows-by-year", partition_by=year)
+    target = F.col(spec.target).cast("double")
+    years = rows.groupBy(year).agg(
+        F.count("*").alias("rows"), F.avg(target).alias("mean"), F.var_pop(target).alias("variance")
+    ).orderBy(year).collect()
+
+    def test_rmse(tested: int) -> float:
+        model = model_pipeline(linear_regression(spec.target, **V2_LINEAR_DEFAULTS), spec).fit(rows.where(F.col(year) < tested))
+        return rmse_by(predict(model, rows.where(F.col(year) == tested)), None, spec.target).first()["rmse"]
+
+    tasks = [partial(test_rmse, y[year]) for y in years[1:]]
+    errors = run_side_by_side(spark, tasks, parallelism or spark.sparkContext.defaultParallelism)
+    results, earlier, total = [], 0, 0.0
+    for y, error in zip(years, [None, *errors]):
+        if earlier:
+            baseline = math.sqrt(y["variance"] + (y["mean"] - total / earlier) ** 2)
+            results.append((int(y[year]), earlier, y["rows"], baseline, error))
+        earlier, total = earlier + y["rows"], total + y["mean"] * y["rows"]
+    return spark.createDataFrame(
+        results, "year int, train_rows bigint, test_rows bigint, baseline_rmse double, test_rmse double"
+    )
+
+
 # --- whole training jobs ----------------------------------------------------------------
 
 
@@ -466,8 +533,7 @@ def split_then_remove_outliers(collection: DataFrame, spec: FeatureSpec = YIELD_
     """
     prepared = prepare_training_data(collection, spec)
     rows = split_rows(prepared.rows, spec)
-    with cached(rows.train):
-        _, steps, _ = remove_outlier_rows(rows.train, spec.target, spec.numeric)
+    _, steps, _ = remove_outlier_rows(rows.train, spec.target, spec.numeric)
     train = cast_double(apply_bounds(rows.train, steps), [*spec.numeric, spec.target])
     test = cast_double(apply_bounds(rows.test, steps), [*spec.numeric, spec.target])
     kept = train.count() + test.count()
@@ -520,6 +586,7 @@ def train_yield_main_v2(
 
 
 __all__ = [
+    "backtest_by_year",
     "clean_pesticide_table",
     "clean_table",
     "compare_models",
@@ -529,6 +596,8 @@ __all__ = [
     "prepare_training_rows",
     "profile_table",
     "publish_table",
+    "remove_copies",
+    "score_new_records",
     "split_rows",
     "train_linear",
     "train_yield_main",

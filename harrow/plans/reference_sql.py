@@ -394,3 +394,57 @@ CROP_COLUMN_PRESENCE_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if t == 'double' else ''}) AS missing FROM crop_records"
     for i, (c, t) in enumerate(_CROP_COLUMNS)
 )
+
+
+def _place(country: str) -> str:
+    return f"lower({_trim_ws(country)})"
+
+
+MERGED_COUNTRY_HISTORY_SQL = f"""
+WITH yields AS ({CLEANED_YIELD_HISTORY_SQL}), rain AS ({CLEANED_RAINFALL_SQL}), temps AS ({CLEANED_TEMPERATURE_SQL}),
+  pests AS ({TRUNCATED_PESTICIDE_VALUES_SQL}),
+  r AS (SELECT {_place("country")} AS place, year, avg(average_rain_fall_mm_per_year) AS v FROM rain GROUP BY ALL),
+  t AS (SELECT {_place("country")} AS place, year, avg(avg_temp) AS v FROM temps GROUP BY ALL),
+  p AS (SELECT {_place("country")} AS place, year, avg(CASE WHEN Unit ILIKE 'kg%' THEN Value / 1000 ELSE Value END) AS v
+        FROM pests WHERE Item = 'Pesticides (total)' AND Unit IS NOT NULL GROUP BY ALL)
+SELECT CAST(y.row_no AS BIGINT) AS row_no, y.country AS "Country", y.crop AS "Crop", y.year AS "Year",
+       y.yield_hg_per_ha AS "Yield", r.v AS "Rainfall", t.v AS "Temperature", p.v AS "Pesticide"
+FROM yields y
+LEFT JOIN r ON r.place = {_place("y.country")} AND r.year = y.year
+LEFT JOIN t ON t.place = {_place("y.country")} AND t.year = y.year
+LEFT JOIN p ON p.place = {_place("y.country")} AND p.year = y.year
+"""
+
+_CROP_NUMBERS = ("Year", "Area", "Production", "Rainfall", "Temperature", "Pesticide", "Yield")
+
+
+def _pair(a: str, b: str) -> str:
+    both = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL AND NOT isnan({a}::DOUBLE) AND NOT isnan({b}::DOUBLE))"
+    constant = f"min({a}) {both} = max({a}) {both} OR min({b}) {both} = max({b}) {both}"
+    return (
+        f"SELECT '{a}' AS first_column, '{b}' AS second_column, count(*) {both} AS pairs, "
+        f"CASE WHEN NOT ({constant}) THEN corr({a}, {b}) {both} END AS correlation FROM crop_records"
+    )
+
+
+NUMERIC_CORRELATIONS_SQL = " UNION ALL ".join(
+    _pair(a, b) for i, a in enumerate(_CROP_NUMBERS) for b in _CROP_NUMBERS[i + 1 :]
+)
+
+DISTINCT_CROP_RECORDS_SQL = """
+SELECT * EXCLUDE (copy) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY "Country", "District", "Year", "Crop", "Area" + 0, "Production" + 0, "Rainfall" + 0, "Temperature" + 0,
+                 "Pesticide" + 0, "Yield" + 0
+    ORDER BY _id) AS copy
+  FROM crop_records)
+WHERE copy = 1
+"""
+
+STATE_CROP_YIELDS_SQL = f"""
+WITH typed AS ({TYPED_DISTRICT_RECORDS_SQL})
+SELECT state, crop, year, count(*) AS lines, sum(area) AS area, sum(production) AS production,
+       sum(production) * 10000 / sum(area) AS yield_hg_per_ha
+FROM typed WHERE area > 0 AND production > 0 AND isfinite(area) AND isfinite(production)
+GROUP BY state, crop, year
+"""

@@ -4,7 +4,7 @@ from harrow.sources.csv import NA_TOKENS, read_csv, read_written_csv, write_csv
 from harrow.sources.documents import read_collection, replace_collection, to_documents
 from harrow.sources.lines import LINE_SCHEMA, read_lines, read_lines_with_offsets, write_lines
 from harrow.sources.models import load_model, save_model
-from harrow.sources.scratch import checkpoint_root, scratch_path
+from harrow.sources.scratch import checkpoint_root, saved, scratch_path
 from harrow.sources.tables import read_table, with_stored_row_number
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "read_written_csv",
     "replace_collection",
     "save_model",
+    "saved",
     "scratch_path",
     "to_documents",
     "with_stored_row_number",

@@ -8,6 +8,8 @@ document-store connector is not bundled; only the JSON path is exercised here.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,25 @@ def to_documents(df: DataFrame, key: str | None = "_id", include_nulls: bool = T
     return df.select(key, document) if key else df.select(document)
 
 
+def put_in_place(spark: SparkSession, written: str, path: str) -> None:
+    """Rename the complete folder ``written`` to ``path``; what was there moves aside and stays.
+
+    The former folder becomes ``<path>.before-<id>``, so a bad load can be taken
+    back; remove it when it is no longer needed.
+    """
+    jvm = spark.sparkContext._jvm
+    new, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    former = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.before-{uuid.uuid4().hex}")
+    had_former = files.exists(target)
+    if had_former and not files.rename(target, former):
+        raise OSError(f"cannot move {path} aside")
+    if not files.rename(new, target):
+        if had_former:
+            files.rename(former, target)
+        raise OSError(f"cannot move {written} to {path}")
+
+
 def replace_collection(
     df: DataFrame,
     path: str | None = None,
@@ -56,7 +77,10 @@ def replace_collection(
 
     JSON documents are written one per line by :func:`json_document`, which
     keeps NaN and infinities as bare tokens so they read back as numbers
-    (Spark's own JSON writer quotes them, turning the field into text).
+    (Spark's own JSON writer quotes them, turning the field into text).  They are
+    written beside the collection, which they replace when all are complete:
+    until then, and if the write fails, the old documents stay readable.  A
+    document store replaces its documents by its connector's own rules.
     """
     if df.isEmpty():
         raise ValueError("refusing to replace the collection with no documents")
@@ -64,7 +88,9 @@ def replace_collection(
     observed = df.observe(inserted, F.count(F.lit(1)).alias("documents"))
     if fmt == "json":
         documents = observed.select(json_document(df.schema.fields, include_nulls=False).alias("value"))
-        documents.write.mode("overwrite").text(path)
+        beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+        documents.write.text(beside)
+        put_in_place(df.sparkSession, beside, path)
         return int(inserted.get["documents"])
     writer = observed.write.format(fmt).mode("overwrite").options(**(options or {}))
     if path is not None:

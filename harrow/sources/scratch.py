@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/harrow-{name}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """``df`` written to a new scratch path and read from there.
+
+    For rows that a job reads several times: they are computed once, survive a
+    lost executor, and a later run reads its source afresh.
+    """
+    path = scratch_path(df.sparkSession, name)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ CASES = [
     (district.normalize_district_lines, sql.NORMALIZED_DISTRICT_LINES_SQL),
     (district.raw_line_rejects, sql.LINE_REJECTS_PER_FILE_SQL),
     (district.typed_district_records, sql.TYPED_DISTRICT_RECORDS_SQL),
+    (district.state_crop_yields, sql.STATE_CROP_YIELDS_SQL),
     (district.profile_district_records, sql.DISTRICT_MEASURE_PROFILE_SQL),
     (district.composite_key_order, sql.COMPOSITE_KEY_COUNTS_SQL),
     (history.parse_rainfall_text, sql.RAINFALL_TEXT_AS_NUMBER_SQL),
@@ -19,6 +20,7 @@ CASES = [
     (history.clean_temperature_table, sql.CLEANED_TEMPERATURE_SQL),
     (history.clean_yield_history, sql.CLEANED_YIELD_HISTORY_SQL),
     (history.clean_pesticide_table, sql.TRUNCATED_PESTICIDE_VALUES_SQL),
+    (history.merge_country_history, sql.MERGED_COUNTRY_HISTORY_SQL),
     (history.distinct_unit_count, sql.DISTINCT_UNIT_COUNT_SQL),
     (history.distinct_domains_in_order, sql.DOMAINS_BY_FIRST_APPEARANCE_SQL),
     (history.inspect_yield_history, sql.YIELD_COLUMN_PRESENCE_SQL),
@@ -31,6 +33,8 @@ CASES = [
     (crops.distinct_category_counts, sql.DISTINCT_CATEGORY_COUNTS_SQL),
     (crops.null_counts_with_nan, sql.MISSING_WITH_NAN_SQL),
     (crops.inspect_crop_records, sql.CROP_COLUMN_PRESENCE_SQL),
+    (crops.correlate_numeric_columns, sql.NUMERIC_CORRELATIONS_SQL),
+    (crops.remove_repeated_crop_records, sql.DISTINCT_CROP_RECORDS_SQL),
     (crops.require_training_columns, sql.REQUIRED_COLUMNS_SQL),
     (crops.prepare_training_rows, sql.PREPARED_TRAINING_ROWS_SQL),
     (crops.keyed_split, sql.KEYED_SPLIT_SQL),
