@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from harrow.functions.text import INTEGER_PATTERN, is_number_text, parse_number
+from harrow.sources.csv_records import csv_lines, read_records, record_layout
 
 # Field texts read as missing: the empty field and the default missing-value
 # tokens of common data-frame CSV readers, matched exactly and case-sensitively.
@@ -110,16 +111,26 @@ def read_csv(
     path: str,
     tokens: tuple[str, ...] = NA_TOKENS,
     schema: StructType | None = None,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read CSV with a header; tokens become NULL; columns typed from the data.
 
     With ``schema`` the columns are cast to it instead of being inferred.
     Number text is parsed strictly (see :func:`harrow.functions.parse_number`).
-    ``line_breaks`` allows them inside quoted fields, which needs one task per
-    file; turn it off to split large files known to have none.
+    Line breaks may stand inside quoted fields.  By default a first pass looks
+    for them, and large files are split over tasks with or without them.  With
+    ``line_breaks=False`` there are none and that pass is saved; with ``True``
+    each file is read by one task, as are files whose quotes don't pair up.
     """
-    text = spark.read.options(**_CSV_OPTIONS).option("multiLine", line_breaks).option("inferSchema", "false").csv(path)
+    reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
+    text = reader.option("multiLine", line_breaks is not False).csv(path)
+    if line_breaks is None:
+        lines = csv_lines(spark, path)
+        layout = record_layout(lines)
+        if layout.one_line_each:
+            text = reader.option("multiLine", False).csv(path)
+        elif layout.splittable:
+            text = read_records(lines, layout.inside, text.columns, _CSV_OPTIONS)
     names = header_names(spark, path, text.columns)
     nulled = text.select([null_tokens(F.col(f"`{c}`"), tokens).alias(n) for c, n in zip(text.columns, names)])
     if schema is not None:
