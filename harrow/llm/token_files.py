@@ -15,7 +15,9 @@ Documents lie in ascending key order across shards and blocks.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from harrow.llm.arrow import slices
 from harrow.llm.bpe import ChunkEncoder, read_tokenizer
 
 BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this many ids
+ENCODED_AT_ONCE = 4000  # chunks of text
 SAMPLE_EVERY = 64  # documents between two remembered places in the high bits
 BLOCKS = (
     "before long, keys array<long>, n_ids long, id_bytes int, ids binary, "
@@ -110,9 +113,13 @@ def write_token_files(
         tokenizer.no_truncation()
 
         def library(chunks):
-            found = [e.ids for e in tokenizer.encode_batch(chunks, add_special_tokens=False)]
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum())), counts
+            # The library's results take about a hundred times the memory of the ids, so few are held at once.
+            ids, counts = [], []
+            for start in range(0, len(chunks), ENCODED_AT_ONCE):
+                found = [e.ids for e in tokenizer.encode_batch_fast(chunks[start : start + ENCODED_AT_ONCE], add_special_tokens=False)]
+                counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts[-1].sum())))
+            return np.concatenate(ids), np.concatenate(counts)
 
         encode = ChunkEncoder(library)
         before, held, keys, parts, sizes = 0, 0, [], [], []
@@ -134,9 +141,12 @@ def write_token_files(
     blocks.write.mode("error").parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, keys: Collection[int] | None = None) -> DataFrame:
     """The documents of token files: ``key``, ``start`` (ids before it), ``n_tokens``, ``token_ids``.
 
+    With ``keys``, only those documents: their boundaries are selected from the
+    compressed lists, and nothing is decoded for the others.
+
     ``token_ids`` are little-endian unsigned 32-bit integers.  Blocks know
     their offset inside the shard; the shards' own offsets come from one total
     per shard.
@@ -150,12 +160,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for b in batch.to_pylist():
-                ends = EliasFano(b["n_docs"], b["low_bits"], b["high"], b["low"], b["samples"]).all()
-                counts = np.diff(ends, prepend=0)
-                data = np.frombuffer(b["ids"], f"<u{b['id_bytes']}").astype("<u4").tobytes()
-                texts = [data[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), counts.tolist())]
+                boundaries = EliasFano(b["n_docs"], b["low_bits"], b["high"], b["low"], b["samples"])
+                wanted = [i for i, key in enumerate(b["keys"]) if keys is None or key in keys]
+                ends = {i: boundaries.select(i) for i in {*wanted, *(i - 1 for i in wanted if i)}}
+                starts_of = np.array([ends.get(i - 1, 0) for i in wanted], np.int64)
+                counts = np.array([ends[i] for i in wanted], np.int64) - starts_of
+                data = np.frombuffer(b["ids"], f"<u{b['id_bytes']}")
+                texts = [data[e : e + n].astype("<u4").tobytes() for e, n in zip(starts_of.tolist(), counts.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(b["keys"], pa.int64()), pa.array(starts[b["shard"]] + b["before"] + ends - counts), pa.array(counts),
+                    [pa.array([b["keys"][i] for i in wanted], pa.int64()), pa.array(starts[b["shard"]] + b["before"] + starts_of), pa.array(counts),
                      pa.array(texts, pa.binary())],
                     names=["key", "start", "n_tokens", "token_ids"],
                 )

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from harrow.llm import queries
 from harrow.llm.bpe import BpeTokenizer, decode_ids, encode_texts, read_tokenizer
-from harrow.llm.fingerprints import containment, fingerprint, likeness
+from harrow.llm.fingerprints import compare_with, containment, fingerprint, likeness
 from harrow.llm.language_id import fit_language_model, identify_language
 from harrow.llm.passages import remove_repeated_passages
 from harrow.llm.similar import similar_groups
@@ -108,6 +108,8 @@ def test_token_files_round_trip(spark, sf0001, library, workdir):
     path = os.path.join(workdir, "files")
     write_token_files(docs, path, queries.word_tokenizer(), 1)
     found = {r["key"]: r for r in read_token_files(spark, path).collect()}
+    few = sorted(found)[::7]
+    assert sorted(read_token_files(spark, path, set(few)).collect()) == [found[k] for k in few]
     start = 0
     for row in sorted(docs.collect()):
         ids = [*library.encode(row["text"] or "", add_special_tokens=False).ids, 1]
@@ -294,16 +296,34 @@ def test_fingerprints_estimate_likeness_and_containment(spark):
     assert found[1][0] < 0.01 and found[2][0] == 1 and found[3] == (1, 0) and found[4] == (0, 0)
 
 
-def test_fingerprints_of_short_texts_give_exact_likeness(spark):
+def test_fingerprints_keep_the_hashes_below_the_bound(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(500)]
-    pairs = []
+    pairs = [("", "one two"), ("one two", "one two"), (None, ""), ("a b c d e", "a b c d f")]
     for n in list(range(6, 30)) * 4:
         text = random_text(rng, words, n).split()
         pairs.append((" ".join(text), " ".join(text[: n - n // 4] + random_text(rng, words, n // 4).split())))
-    shingles = lambda text: {tuple(text.split()[p : p + 5]) for p in range(len(text.split()) - 4)}
-    rows = spark.createDataFrame(pairs, "a string, b string")
-    marked = fingerprint(fingerprint(rows, "a", "x"), "b", "y")
-    for r in marked.select("a", "b", likeness(F.col("x"), F.col("y")), containment(F.col("x"), F.col("y"))).collect():
-        a, b = shingles(r["a"]), shingles(r["b"])
-        assert r[2] == pytest.approx(len(a & b) / len(a | b)) and r[3] == pytest.approx(len(a & b) / len(a))
+
+    def shingles(text):
+        found = (text or "").split()
+        return {" ".join(found[p : p + 5]) for p in range(max(1, len(found) - 4))} - {""}
+
+    # The fingerprint of a single shingle is its hash.
+    single = spark.createDataFrame([(s,) for s in {s for pair in pairs for text in pair for s in shingles(text)}], "text string")
+    hashes = {r["text"]: r["fingerprint"] for r in fingerprint(single).collect()}
+
+    def kept(text):
+        found = sorted(hashes[s] for s in shingles(text))
+        return [h for h in found if h < "8" + "0" * 15] or found[:1]
+
+    rows = spark.createDataFrame([(*pair, 1) for pair in pairs], "text string, other string, fingerprint int")
+    errors = []
+    for r in compare_with(rows, ["other"]).collect():
+        a, b = kept(r["text"]), kept(r["other"])
+        assert (r["fingerprint"], r["other_fingerprint"]) == (",".join(a), ",".join(b))
+        assert r["other_likeness"] == pytest.approx(len({*a} & {*b}) / len({*a} | {*b}) if a or b else 1)
+        x, y = shingles(r["text"]), shingles(r["other"])
+        errors.append(abs(r["other_likeness"] - (len(x & y) / len(x | y) if x or y else 1)))
+    # With one hash in two of a dozen shingles, theory expects a mean error of about 0.1.
+    assert sum(errors) / len(errors) < 0.15
+    assert compare_with(rows.limit(0), ["other"]).collect() == []
