@@ -133,8 +133,8 @@ class ChunkEncoder(dict):
     and the number of ids of each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED_CHUNKS):
+        self.encode, self.remembered = encode, remembered
         self.forget()
 
     def forget(self) -> None:
@@ -149,7 +149,7 @@ class ChunkEncoder(dict):
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids per text (0 for None)."""
-        if len(self) > REMEMBERED_CHUNKS:
+        if len(self) > self.remembered:
             self.forget()
         found, chunks = [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):

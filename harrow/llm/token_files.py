@@ -29,7 +29,9 @@ from harrow.llm.arrow import slices
 from harrow.llm.bpe import ChunkEncoder, read_tokenizer
 
 BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this many ids
-ENCODED_AT_ONCE = 4000  # chunks of text
+ENCODED_AT_ONCE = 1000  # chunks of text
+REMEMBERED = 200_000  # different chunks a task remembers, beside a block's ids
+TEXT_AT_ONCE = 1 << 20  # bytes
 SAMPLE_EVERY = 64  # documents between two remembered places in the high bits
 BLOCKS = (
     "before long, keys array<long>, n_ids long, id_bytes int, ids binary, "
@@ -121,9 +123,9 @@ def write_token_files(
                 ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts[-1].sum())))
             return np.concatenate(ids), np.concatenate(counts)
 
-        encode = ChunkEncoder(library)
+        encode = ChunkEncoder(library, REMEMBERED)
         before, held, keys, parts, sizes = 0, 0, [], [], []
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_AT_ONCE):
             ids, counts = encode(part.column("text").to_pylist())
             keys += part.column("key").to_pylist()
             parts.append(np.insert(ids, np.cumsum(counts), end_id))
