@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from harrow.functions.missing import clean_number, is_floating, missing
-from harrow.functions.text import blank_to_null, parse_number
+from harrow.functions.text import blank_to_null, parse_number, trim_whitespace
 
 
 class MissingColumnsError(ValueError):
@@ -80,6 +80,22 @@ def remove_repeated(df: DataFrame, key: str = "_id") -> DataFrame:
     return firsts.select(*[(F.col("kept.key") if c == key else values[c]).alias(c) for c in df.columns])
 
 
+def unify_labels(df: DataFrame, column: str) -> DataFrame:
+    """Give labels that differ only in case and outer white space the spelling most rows use.
+
+    Of equally frequent spellings, the first in byte order is taken.  NULL stays
+    NULL.  Spellings are counted first, so what is joined back has one row per
+    spelling, whatever the table's size.
+    """
+    label = F.col(f"`{column}`")
+    counts = df.where(label.isNotNull()).groupBy(label.alias("_label")).agg(F.count(F.lit(1)).alias("_rows"))
+    variant = Window.partitionBy(F.lower(trim_whitespace("_label")))
+    chosen = F.first("_label").over(variant.orderBy(F.desc("_rows"), "_label"))
+    spelling = counts.select("_label", chosen.alias("_spelling"))
+    joined = df.join(spelling, label == F.col("_label"), "left")
+    return joined.select(*[(F.col("_spelling") if c == column else F.col(f"`{c}`")).alias(c) for c in df.columns])
+
+
 def missing_count(df: DataFrame, column: str) -> Column:
     """Aggregate expression: rows where ``column`` is NULL (or NaN)."""
     return F.count_if(missing(df.schema[column]))

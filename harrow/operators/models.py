@@ -181,6 +181,28 @@ def regression_metrics(
     return predictions.groupBy(group).agg(*aggs) if group else predictions.agg(*aggs)
 
 
+def errors_by_label(
+    predictions: DataFrame, first: str, second: str, target: str = YIELD_SPEC.target, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Rows, mean target, bias and RMSE of all predictions, of each label of two columns and of each pair.
+
+    A NULL label stands for all.  Errors are added up for each pair before the
+    totals are formed, so a very common label costs one row per task.  Rows
+    whose own label is NULL count in the totals of the other column only.
+    """
+    error = F.col("prediction") - F.col(target)
+    names = names or (first, second)
+    grouped = predictions.cube(F.col(first).alias("_a"), F.col(second).alias("_b")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(target).alias("mean_yield"), F.avg(error).alias("bias"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.grouping_id().alias("_level"),
+    )
+    # grouping_id has a bit set for each column that was summed over.
+    named = ((F.col("_level") >= 2) | F.col("_a").isNotNull()) & ((F.col("_level") % 2 == 1) | F.col("_b").isNotNull())
+    return grouped.where(named).select(
+        F.col("_a").alias(names[0]), F.col("_b").alias(names[1]), "rows", "mean_yield", "bias", "rmse"
+    )
+
+
 def overfit_ratio(train_rmse: Column, test_rmse: Column) -> Column:
     """test / train RMSE; NULL when the training error is 0."""
     return F.when(train_rmse != 0, test_rmse / train_rmse)

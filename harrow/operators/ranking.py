@@ -49,6 +49,24 @@ def with_row_index(df: DataFrame, index_col: str = "row_index", start: int = 0)
     )
 
 
+def with_running_sums(df: DataFrame, order: str, columns: list[str]) -> DataFrame:
+    """Replace each of ``columns`` by its sum over all rows up to this one in ``order`` (values are distinct).
+
+    Rows are range-sorted; each task sums its own range, and one total per task
+    gives what came before.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.repartitionByRange(order).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_task").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    # One row per task: the window runs over the task list, not over the data.
+    earlier = totals.select("_task", *[F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in columns])
+    inside = Window.partitionBy("_task").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = placed.withColumns({c: F.sum(c).over(inside) for c in columns})
+    joined = running.join(small_side(earlier, placed.rdd.getNumPartitions()), "_task")
+    return joined.withColumns({c: F.col(c) + F.col(f"_{c}") for c in columns}).drop("_task", *[f"_{c}" for c in columns])
+
+
 def first_appearances(df: DataFrame, column: str, order_col: str) -> DataFrame:
     """Distinct values of ``column`` with the smallest ``order_col`` holding each.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.functions.missing import missing
-from harrow.operators.cleaning import impute_mean, numeric_columns, select_required
+from harrow.operators.cleaning import impute_mean, numeric_columns, select_required, unify_labels
+from harrow.operators.drift import column_drift
 from harrow.operators.features import (
     YIELD_SPEC,
     keyed_split as add_split,
@@ -21,6 +22,7 @@ from harrow.operators.features import (
 from harrow.operators.models import (
     GRIDS,
     V2_LINEAR_DEFAULTS,
+    errors_by_label,
     grid_rows,
     linear_regression,
     model_pipeline,
@@ -139,6 +141,17 @@ def remove_repeated_crop_records(spark: SparkSession, folder: str) -> DataFrame:
     return remove_copies(crop_records(spark, folder))
 
 
+def unify_category_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The crop records with one spelling for each country and each crop."""
+    return unify_labels(unify_labels(crop_records(spark, folder), "Country"), "Crop")
+
+
+def new_record_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the new records are from the training rows in each feature of the model."""
+    train = _split(spark, folder).train
+    return column_drift(train, read_table(spark, folder, "new_crop_records"), YIELD_SPEC.numeric, YIELD_SPEC.categorical)
+
+
 # --- preparation and splits -----------------------------------------------------------------
 
 
@@ -363,6 +376,12 @@ def predict_all_rows(spark: SparkSession, folder: str) -> DataFrame:
     return tuned.predictions(rows.all_rows).select("_id", "split", "Yield", "prediction")
 
 
+def errors_by_country_and_crop(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the tuned linear model overall, per country, per crop and per pair of both."""
+    rows, tuned = _tuned_linear(spark, folder)
+    return errors_by_label(tuned.predictions(rows.test), "Country", "Crop", names=("country", "crop"))
+
+
 def sample_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Actual and predicted yield of the 100 test rows with the smallest keys."""
     rows, tuned = _tuned_linear(spark, folder)

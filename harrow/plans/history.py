@@ -9,6 +9,7 @@ from harrow.functions.text import parse_number
 from harrow.operators.merging import merge_country_history as merge_tables
 from harrow.operators.profile import column_info, describe, head, tail
 from harrow.operators.ranking import first_appearances
+from harrow.operators.trends import yearly_trends
 from harrow.plans.jobs import clean_pesticide_table as clean_pesticides
 from harrow.plans.jobs import clean_table, write_and_reload
 from harrow.sources.scratch import scratch_path
@@ -87,3 +88,8 @@ def merge_country_history(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = (clean_yield_history, clean_rainfall_table, clean_temperature_table, clean_pesticide_table)
     merged = merge_tables(*[clean(spark, folder) for clean in cleaned])
     return write_and_reload(merged, scratch_path(spark, "country-history"))
+
+
+def yield_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical yield and typical yearly change of each crop in each country."""
+    return yearly_trends(read_table(spark, folder, "yield_history"), ("country", "crop"), "year", "yield_hg_per_ha")

@@ -448,3 +448,26 @@ SELECT state, crop, year, count(*) AS lines, sum(area) AS area, sum(production)
 FROM typed WHERE area > 0 AND production > 0 AND isfinite(area) AND isfinite(production)
 GROUP BY state, crop, year
 """
+
+
+def _spelling(column: str) -> str:
+    return f"""(SELECT label, first(label) OVER (PARTITION BY lower({_trim_ws("label")}) ORDER BY n DESC, label) AS spelling
+  FROM (SELECT "{column}" AS label, count(*) AS n FROM crop_records WHERE "{column}" IS NOT NULL GROUP BY 1))"""
+
+
+UNIFIED_LABELS_SQL = f"""
+SELECT r.* REPLACE (a.spelling AS "Country", b.spelling AS "Crop")
+FROM crop_records r LEFT JOIN {_spelling("Country")} a ON r."Country" = a.label LEFT JOIN {_spelling("Crop")} b ON r."Crop" = b.label
+"""
+
+YIELD_TRENDS_SQL = """
+WITH y AS (
+  SELECT country, crop, year, median(yield_hg_per_ha) AS v FROM yield_history
+  WHERE country IS NOT NULL AND crop IS NOT NULL AND year IS NOT NULL AND yield_hg_per_ha IS NOT NULL AND NOT isnan(yield_hg_per_ha)
+  GROUP BY ALL),
+slopes AS (
+  SELECT a.country, a.crop, median((b.v - a.v) / (b.year - a.year)) AS yearly_change
+  FROM y a JOIN y b ON a.country = b.country AND a.crop = b.crop AND a.year < b.year GROUP BY ALL)
+SELECT country, crop, count(*) AS years, median(v) AS typical_yield, any_value(yearly_change) AS yearly_change
+FROM y LEFT JOIN slopes USING (country, crop) GROUP BY country, crop
+"""

@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect_right
 
 import pytest
 from pyspark.errors import PySparkException
@@ -126,3 +127,31 @@ def test_failed_replacement_leaves_the_old_documents(spark, workdir):
     assert sorted(read_collection(spark, path).select("_id", "n").collect()) == [("a", 1), ("b", 2)]
     assert replace_collection(rows, path) == 100
     assert read_collection(spark, path).count() == 100
+
+
+def test_errors_by_label_add_up(spark, sf0001):
+    found = crops.errors_by_country_and_crop(spark, sf0001).toPandas()
+    whole = found[found["country"].isna() & found["crop"].isna()]
+    assert len(whole) == 1 and not found.duplicated(["country", "crop"]).any()
+    for part in (found.dropna(), found[found["crop"].isna()].dropna(subset="country"), found[found["country"].isna()].dropna(subset="crop")):
+        assert part["rows"].sum() == whole["rows"].iloc[0]
+        assert math.isclose((part["rows"] * part["bias"]).sum() / part["rows"].sum(), whole["bias"].iloc[0], rel_tol=1e-6, abs_tol=1e-6)
+    assert (found["rmse"] >= found["bias"].abs() - 1e-6).all()
+
+
+def test_drift_equals_brute_force(spark, sf0001):
+    train = crops.keyed_split(spark, sf0001).where("split = 'train'").join(crops.crop_records(spark, sf0001), "_id").toPandas()
+    new = read_table(spark, sf0001, "new_crop_records").toPandas()
+    found = {r["feature"]: r for r in crops.new_record_drift(spark, sf0001).collect()}
+    assert list(found) == ["Production", "Area", "Temperature", "Country", "Crop"]
+    for column, r in found.items():
+        a, b = train[column].dropna(), new[column].dropna()
+        assert (r["train_values"], r["new_values"]) == (len(a), len(b))
+        assert math.isclose(r["new_missing"], 1 - len(b) / len(new), abs_tol=1e-12)
+        if column in ("Country", "Crop"):
+            x, y = a.value_counts(normalize=True), b.value_counts(normalize=True)
+            distance = x.subtract(y, fill_value=0).abs().sum() / 2
+        else:
+            x, y = sorted(a), sorted(b)
+            distance = max(abs(bisect_right(x, v) / len(x) - bisect_right(y, v) / len(y)) for v in {*x, *y})
+        assert math.isclose(r["distance"], distance, abs_tol=1e-9), column

@@ -21,6 +21,7 @@ CASES = [
     (history.clean_yield_history, sql.CLEANED_YIELD_HISTORY_SQL),
     (history.clean_pesticide_table, sql.TRUNCATED_PESTICIDE_VALUES_SQL),
     (history.merge_country_history, sql.MERGED_COUNTRY_HISTORY_SQL),
+    (history.yield_trends, sql.YIELD_TRENDS_SQL),
     (history.distinct_unit_count, sql.DISTINCT_UNIT_COUNT_SQL),
     (history.distinct_domains_in_order, sql.DOMAINS_BY_FIRST_APPEARANCE_SQL),
     (history.inspect_yield_history, sql.YIELD_COLUMN_PRESENCE_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (crops.inspect_crop_records, sql.CROP_COLUMN_PRESENCE_SQL),
     (crops.correlate_numeric_columns, sql.NUMERIC_CORRELATIONS_SQL),
     (crops.remove_repeated_crop_records, sql.DISTINCT_CROP_RECORDS_SQL),
+    (crops.unify_category_labels, sql.UNIFIED_LABELS_SQL),
     (crops.require_training_columns, sql.REQUIRED_COLUMNS_SQL),
     (crops.prepare_training_rows, sql.PREPARED_TRAINING_ROWS_SQL),
     (crops.keyed_split, sql.KEYED_SPLIT_SQL),
