@@ -49,6 +49,7 @@ from harrow.plans.jobs import (
     prepare_training_data,
     profile_table,
     publish_table,
+    refresh_model,
     remove_copies,
     score_new_records as score_records,
     split_rows,
@@ -58,6 +59,7 @@ from harrow.plans.jobs import (
     train_yield_main as run_training_job,
     train_yield_main_v2 as run_training_job_v2,
     tune,
+    with_derived_yield,
 )
 from harrow.sources.documents import read_collection, to_documents
 from harrow.sources.models import load_model, save_model
@@ -478,6 +480,13 @@ def score_new_records(spark: SparkSession, folder: str) -> DataFrame:
     return score_records(read_table(spark, folder, "new_crop_records"), path)
 
 
+def refresh_yield_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved yield model against one retrained with the new records; the better one is in use afterwards."""
+    records, path = crop_records(spark, folder), scratch_path(spark, "yield-model")
+    run_training_job(records, path)
+    return refresh_model(records, with_derived_yield(read_table(spark, folder, "new_crop_records")), path)
+
+
 def backtest_by_harvest_year(spark: SparkSession, folder: str) -> DataFrame:
     """Error on each harvest year of a model trained on all earlier ones, next to that of their mean."""
     return backtest_by_year(crop_records(spark, folder))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.functions.text import parse_number
+from harrow.operators.features import FeatureSpec
 from harrow.operators.merging import merge_country_history as merge_tables
 from harrow.operators.profile import column_info, describe, head, tail
 from harrow.operators.ranking import first_appearances
 from harrow.operators.trends import yearly_trends
 from harrow.plans.jobs import clean_pesticide_table as clean_pesticides
-from harrow.plans.jobs import clean_table, write_and_reload
+from harrow.plans.jobs import clean_table, publish_table, train_yield_main, write_and_reload
+from harrow.sources.documents import read_collection
 from harrow.sources.scratch import scratch_path
 from harrow.sources.tables import read_table, with_stored_row_number
 
+log = logging.getLogger("harrow")
+
 RAINFALL_TEXT = "average_rain_fall_mm_per_year"
 
 
@@ -90,6 +96,26 @@ def merge_country_history(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_reload(merged, scratch_path(spark, "country-history"))
 
 
+# The country tables have no area and production, so their measures take the place of those.
+COUNTRY_SPEC = FeatureSpec(numeric=("Rainfall", "Temperature", "Pesticide"), key="row_no")
+
+
+def train_from_source_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of a model trained on the merged country tables.
+
+    The whole chain: clean and merge the tables, replace the training collection
+    with the complete rows, train from the collection and save the model.  The
+    counts and errors of each step are logged.
+    """
+    merged = merge_country_history(spark, folder)
+    collection = scratch_path(spark, "country-collection")
+    loaded = publish_table(merged, collection)
+    log.info("merged %d rows, loaded %d", merged.count(), loaded)
+    documents = read_collection(spark, collection, schema=merged.schema)
+    run = train_yield_main(documents, scratch_path(spark, "country-model"), COUNTRY_SPEC)
+    return run.tuned.predictions(run.rows.test).select("row_no", "Yield", "prediction")
+
+
 def yield_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Typical yield and typical yearly change of each crop in each country."""
     return yearly_trends(read_table(spark, folder, "yield_history"), ("country", "crop"), "year", "yield_hg_per_ha")

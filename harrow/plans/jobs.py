@@ -525,6 +525,44 @@ def train_yield_main(collection: DataFrame, model_path: str, spec: FeatureSpec =
         raise
 
 
+def with_derived_yield(records: DataFrame) -> DataFrame:
+    """Records that don't report a yield, with the one their production and area give (hg/ha).
+
+    Rows without a positive number in both are left out.
+    """
+    measured = drop_missing(records, ["Area", "Production"]).where("Area > 0 AND Production > 0")
+    return measured.withColumn("Yield", F.col("Production") * 10000 / F.col("Area"))
+
+
+def refresh_model(
+    records: DataFrame, new_records: DataFrame, model_path: str, spec: FeatureSpec = YIELD_SPEC
+) -> DataFrame:
+    """Retrain a saved model with newly arrived records, and replace it only by a better one.
+
+    ``records`` are those the saved model was trained on.  Sides of the split
+    depend on the row key alone, so the saved model has seen none of the test
+    rows, old or new, on which both models are compared.  On a tie the saved
+    one stays.  Returns one row per model: model, train_rows, test_rows,
+    test_rmse and in_use.
+    """
+    saved_model = load_model(model_path)
+    former = split_rows(prepare_training_data(records, spec).rows, spec).train.count()
+    rows = split_rows(prepare_training_data(records.unionByName(new_records), spec).rows, spec)
+    tuned = train_linear(rows, spec)
+    errors = [rmse_by(predict(m, rows.test), None, spec.target).first() for m in (saved_model, tuned.model)]
+    better = (errors[1]["rmse"] or 0.0) < (errors[0]["rmse"] or 0.0)
+    if better:
+        save_model(tuned.model, model_path, overwrite=True)
+    log.info("test RMSE saved %s, retrained %s: %s", errors[0]["rmse"], errors[1]["rmse"], "replaced" if better else "kept")
+    results = [
+        ("saved", former, errors[0]["rows"], errors[0]["rmse"], not better),
+        ("retrained", rows.train.count(), errors[1]["rows"], errors[1]["rmse"], better),
+    ]
+    return records.sparkSession.createDataFrame(
+        results, "model string, train_rows bigint, test_rows bigint, test_rmse double, in_use boolean"
+    )
+
+
 def split_then_remove_outliers(collection: DataFrame, spec: FeatureSpec = YIELD_SPEC) -> tuple[Prepared, SplitRows]:
     """Split first, fit the outlier bounds on the training rows only, apply them to both sides.
 
@@ -596,6 +634,7 @@ __all__ = [
     "prepare_training_rows",
     "profile_table",
     "publish_table",
+    "refresh_model",
     "remove_copies",
     "score_new_records",
     "split_rows",

@@ -12,9 +12,17 @@ from harrow.operators.cleaning import remove_repeated
 from harrow.operators.merging import merge_country_history
 from harrow.operators.profile import correlations
 from harrow.operators.quantiles import close_quantiles, target_rank
-from harrow.plans import crops
-from harrow.plans.jobs import backtest_by_year, remove_copies, score_new_records, train_yield_main
-from harrow.sources import read_collection, read_table, replace_collection
+from harrow.operators.features import keyed_split
+from harrow.plans import crops, history
+from harrow.plans.jobs import (
+    backtest_by_year,
+    refresh_model,
+    remove_copies,
+    score_new_records,
+    train_yield_main,
+    with_derived_yield,
+)
+from harrow.sources import load_model, read_collection, read_table, replace_collection
 
 
 def test_backtest_ignores_later_years(spark, sf0001):
@@ -155,3 +163,28 @@ def test_drift_equals_brute_force(spark, sf0001):
             x, y = sorted(a), sorted(b)
             distance = max(abs(bisect_right(x, v) / len(x) - bisect_right(y, v) / len(y)) for v in {*x, *y})
         assert math.isclose(r["distance"], distance, abs_tol=1e-9), column
+
+
+def test_refresh_replaces_the_model_only_by_a_better_one(spark, sf0001, workdir):
+    records, path = read_table(spark, sf0001, "crop_records"), f"{workdir}/model"
+    run = train_yield_main(records, path)
+    new = with_derived_yield(read_table(spark, sf0001, "new_crop_records"))
+    before = load_model(path)
+    found = {r["model"]: r for r in refresh_model(records, new, path).collect()}
+    saved, retrained = found["saved"], found["retrained"]
+    assert saved["in_use"] != retrained["in_use"] and retrained["in_use"] == (retrained["test_rmse"] < saved["test_rmse"])
+    assert saved["train_rows"] == run.rows.train.count() < retrained["train_rows"]
+    assert saved["test_rows"] == retrained["test_rows"] > run.rows.test.count()
+    after = load_model(path)
+    same = after.bestModel.stages[-1].coefficients == before.bestModel.stages[-1].coefficients
+    assert same == saved["in_use"]
+
+
+def test_chain_from_country_tables_predicts_every_test_row(spark, sf0001):
+    found = history.train_from_source_tables(spark, sf0001).toPandas()
+    complete = history.merge_country_history(spark, sf0001).dropna()
+    split = keyed_split(complete, "row_no").toPandas()
+    test, train = split[split["split"] == "test"], split[split["split"] == "train"]
+    assert sorted(found["row_no"]) == sorted(test["row_no"])
+    error = lambda prediction: math.sqrt(((found["Yield"] - prediction) ** 2).mean())
+    assert error(found["prediction"]) < error(train["Yield"].mean())
