@@ -471,3 +471,12 @@ slopes AS (
 SELECT country, crop, count(*) AS years, median(v) AS typical_yield, any_value(yearly_change) AS yearly_change
 FROM y LEFT JOIN slopes USING (country, crop) GROUP BY country, crop
 """
+
+CURRENT_DISTRICT_FIGURES_SQL = f"""
+WITH s AS (SELECT file_path, file_modified, byte_offset, {_SPLIT} AS f FROM district_lines WHERE NOT {_HEADER}),
+n AS (SELECT file_path, file_modified, byte_offset, {_TRIMMED} FROM s WHERE len(f) = 9),
+r AS (SELECT *, row_number() OVER (PARTITION BY state, district, year, crop
+                                   ORDER BY file_modified DESC, file_path DESC, byte_offset DESC) AS age FROM n)
+SELECT state, district, year, crop, {", ".join(f"{_number(m)} AS {m}" for m in _FIELDS[4:])}, file_path, file_modified
+FROM r WHERE age = 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from datetime import datetime, timezone
 
 import duckdb
 
@@ -39,6 +40,8 @@ def _norm(v, digits: int):
             return 0.0
         scale = 10 ** (digits - 1 - int(math.floor(math.log10(abs(v)))))
         return round(v * scale) / scale
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc)  # Spark gives local times without a zone
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):

@@ -2,9 +2,15 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from harrow.operators.records import line_rejects, normalize_records
+from harrow.plans.reference_sql import CURRENT_DISTRICT_FIGURES_SQL
+from harrow.sources import read_table
 from harrow.sources.lines import read_lines
+from harrow.streaming.figures import maintain_figures, read_figures
 from harrow.streaming.lines import normalize_stream, read_normalized, read_rejects, rejects_stream
+from tests.compare import assert_same
 
 # Made-up district files; the last one lands late and carries older years.
 FILES = {
@@ -38,3 +44,17 @@ def test_streams_match_batch_across_restarts(spark, workdir):
     want = sorted(tuple(r) for r in line_rejects(batch_lines).collect())
     got = sorted(tuple(r) for r in read_rejects(spark, rej).collect())
     assert got == want
+
+
+def test_current_figures_do_not_depend_on_the_order_of_arrival(spark, sf0001, workdir):
+    lines = read_table(spark, sf0001, "district_lines")
+    middle = lines.agg(F.percentile_approx("file_modified", 0.5)).first()[0]
+    for name, newest_first in (("a", True), ("b", False)):
+        landing, out, ckpt = (f"{workdir}/{name}-{part}" for part in ("landing", "out", "ckpt"))
+        stream = spark.readStream.schema(lines.schema).parquet
+        for newer in (newest_first, not newest_first):
+            part = lines.where((F.col("file_modified") > middle) == newer)
+            part.repartition(3, "file_path").write.mode("append").parquet(landing)
+            maintain_figures(stream(landing), out, ckpt).awaitTermination()
+        maintain_figures(stream(landing), out, ckpt).awaitTermination()
+        assert_same(read_figures(spark, out), sf0001, CURRENT_DISTRICT_FIGURES_SQL)
