@@ -15,8 +15,10 @@ Documents lie in ascending key order across shards and blocks.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -87,6 +89,20 @@ class EliasFano:
         return (high << self.low_bits) | int((bits.astype(np.int64) << np.arange(self.low_bits)).sum())
 
 
+@lru_cache(maxsize=1)
+def library_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a file's content, built once per Python worker and used by its tasks in turn.
+
+    A task has one core, so the library's own threads, which each hold on to
+    memory, are switched off before its first call.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
 def block_row(before: int, keys: list, ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """One block as a row of the file."""
     ends = EliasFano.of(np.cumsum(counts))
@@ -110,9 +126,7 @@ def write_token_files(
     definition = read_tokenizer(tokenizer_path)
 
     def run(batches):
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
+        tokenizer = library_tokenizer(definition)
 
         def library(chunks):
             # The library's results take about a hundred times the memory of the ids, so few are held at once.
