@@ -18,10 +18,12 @@ at least 0.75.
   sharing one frequent shingle.  A cell may hide one shared shingle, so the
   prefix is longer by one for every cell.
 * Classes under one index entry are not all compared with each other.  Each is
-  compared with the entry's most typical class.  After joining those that link,
-  classes in different components are candidates only if their parity bits
-  allow it: each shingle flips one bit, so sets differ in at least as many
-  shingles as bits.
+  compared with the entry's most typical class.  Only classes that this leaves
+  in different components can still have a link to find.
+* For those, the shingles they share with the typical class say little, so the
+  ones in which they differ from it are indexed in addition.  A class that does
+  not link with the typical one needs about half of its partner's differences.
+  So a partner is indexed under the rarest half of them, one more included.
 
 Every candidate is checked on the whole sets.
 """
@@ -43,7 +45,6 @@ COUNTED_BELOW = np.uint64(int(0.4 * (1 << 64)))  # hashes of the shingles counte
 FREQUENT = 16  # a shingle in more classes than this is frequent
 CELL = 8  # shingles of a prefix per cell, about
 BANDS = np.unique((1.2 ** np.arange(200)).astype(np.int64))  # smallest set size of each band
-PARITY_WORDS = 8  # 64 parity bits each
 
 
 def classes(texts: pa.Array, hashes: WordHashes):
@@ -78,23 +79,19 @@ def class_table(docs: DataFrame) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame) -> DataFrame:
-    """class, size, all shingles and parity bits of each class (``docs`` has the wanted class and a text)."""
+    """class, size and all shingles of each class (``docs`` has the wanted class and a text)."""
 
     def run(batches):
         hashes = WordHashes()
         for part in slices(batches, "text"):
             row, value, size, name = classes(part.column("text"), hashes)
-            width = 64 * PARITY_WORDS
-            bits = np.bincount(row * width + (mixed(value) % np.uint64(width)).astype(np.int64), minlength=len(size) * width)
-            parity = np.packbits((bits % 2).astype(np.uint8)).view(np.int64)
             found = pa.RecordBatch.from_arrays(
-                [pa.array(name), pa.array(size), lists(row, value, len(size)), lists(np.repeat(np.arange(len(size)), PARITY_WORDS), parity, len(size))],
-                names=["class", "size", "shingles", "parity"],
+                [pa.array(name), pa.array(size), lists(row, value, len(size))], names=["class", "size", "shingles"]
             )
             # Rows that repeat a key can hold another text than the wanted one.
             yield found.filter(pa.array(name == part.column("class").to_numpy(zero_copy_only=False)))
 
-    found = docs.mapInArrow(run, "class long, size long, shingles array<long>, parity array<long>")
+    found = docs.mapInArrow(run, "class long, size long, shingles array<long>")
     return found.dropDuplicates(["class"])
 
 
@@ -164,9 +161,52 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
-def differing_bits(x: str, y: str) -> Column:
-    """Number of parity bits in which two sets differ."""
-    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+def sizes_fit(a: str, b: str) -> Column:
+    """Whether sets of these sizes can link."""
+    return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
+
+
+def ordered_pair(a: str, b: str) -> tuple[Column, Column]:
+    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
+
+
+def pairs_by_difference(compared: DataFrame, label: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that can link, among the classes compared with one typical class.
+
+    ``compared`` holds (typical, class), ``label`` the component of each linked class.
+
+    Let x and y differ from the typical class t in the shingles X and Y.  They
+    link when 7 * (|X| + |Y| - 2 * |X and Y|) <= |x| + |y|.  One of them, say
+    x, is outside t's component, so 7 * |X| > |x| + |t|.  Together: they share
+    at least (7 * |Y| + |t| - |y| + 1) / 14 of Y's shingles.
+    """
+    of = lambda name, component: label.select(F.col("class").alias(name), F.col("component").alias(component))
+    placed = compared.join(of("class", "component"), "class", "left").join(of("typical", "main"), "typical", "left")
+    placed = placed.withColumns({"component": F.coalesce("component", "class"), "main": F.coalesce("main", "typical")})
+    placed = placed.select("typical", "class", "component", (F.col("component") != F.col("main")).cast("int").alias("apart"))
+    placed = placed.join(placed.where("apart = 1").select("typical").distinct(), "typical", "left_semi")
+
+    own = sets.select("class", "size", "shingles")
+    other = sets.select(F.col("class").alias("typical"), F.col("size").alias("typical_size"), F.col("shingles").alias("base"))
+    differ = F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles"))
+    found = placed.join(own, "class").join(other, "typical").withColumn("differ", differ).drop("shingles", "base")
+    found = saved(found.withColumn("shared", F.expr("(7 * size(differ) + typical_size - size + 14) div 14")), "differences")
+
+    each = found.withColumn("shingle", F.explode("differ")).drop("differ")
+    outside = each.where("apart = 1").select(
+        "typical", "shingle", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_component")
+    )
+    # Shingles that no other outside class has come first in the prefix, and need no index entry.
+    others = outside.groupBy("typical", "shingle").agg(F.count("*").alias("others"))
+    held = each.join(others, ["typical", "shingle"]).withColumn("others", F.col("others") - F.col("apart")).where("others > 0")
+    kept = held.groupBy("typical", "class").agg(
+        F.first("size").alias("size"), F.first("component").alias("component"), F.first("shared").alias("shared"),
+        F.array_sort(F.collect_list(F.struct("others", "shingle"))).alias("held"),
+    )
+    prefix = F.explode(F.slice("held", F.lit(1), F.greatest(F.size("held") - F.col("shared") + 1, F.lit(0)).cast("int")))
+    indexed_ = kept.withColumn("entry", prefix).select("typical", "class", "size", "component", F.col("entry.shingle").alias("shingle"))
+    met = indexed_.join(outside, ["typical", "shingle"]).where(sizes_fit("size", "x_size") & (F.col("component") != F.col("x_component")))
+    return met.select(*ordered_pair("class", "x")).distinct()
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -181,7 +221,8 @@ def linkable_sets(known: DataFrame, table: DataFrame, sets: DataFrame) -> DataFr
     each = table.select("class", F.explode("counted").alias("shingle"))
     holders = each.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last"))
     own = holders.where(F.col("class") == F.col("last")).groupBy("class").agg(F.count("*").alias("own"))
-    wanted = sets.join(own, "class", "left").where("coalesce(own, 0) <= size div 4").select("key", "class")
+    # Written first, so that Spark knows its size and moves no texts while it is small enough to broadcast.
+    wanted = saved(sets.join(own, "class", "left").where("coalesce(own, 0) <= size div 4").select("key", "class"), "linkable")
     return whole_sets(known.join(wanted, "key").select("class", "text"))
 
 
@@ -209,34 +250,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = saved(linkable_sets(whole.where("key IS NOT NULL AND text IS NOT NULL"), members, classes_), "sets")
     index = saved(indexed(sets), "index")
 
-    fits = lambda a, b: (4 * F.least(a, b) >= 3 * F.greatest(a, b))
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     typical = index.groupBy("entry").agg(F.min(F.struct("own", "class", "size")).alias("t"), F.max("class").alias("high"), F.min("class").alias("low"))
     typical = typical.where("low < high").select("entry", F.col("t.class").alias("typical"), F.col("t.size").alias("typical_size"))
-    shared = saved(index.join(typical, "entry"), "shared")
-    tried = shared.where(F.col("class") != F.col("typical")).where(fits(F.col("size"), F.col("typical_size")))
-    tried = saved(tried.select(*pair("class", "typical")).distinct(), "pairs")
+    compared = index.join(typical, "entry").where("class != typical").select("typical", "typical_size", "class", "size").distinct()
+    compared = saved(compared, "compared")
+    tried = compared.where(sizes_fit("size", "typical_size")).select(*ordered_pair("class", "typical")).distinct()
     links = saved(linked(tried, sets), "similar")
 
-    # What is left: classes under one entry that are still in different components.
     label = connected_components(links).withColumnRenamed("node", "class")
-    placed = shared.select("entry", "class", "size").join(label, "class", "left")
-    placed = saved(placed.withColumn("component", F.coalesce("component", "class")), "placed")
-    entries = placed.groupBy("entry").agg(
-        F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.bit_xor("class").alias("held"), F.count("*").alias("n"),
-    )
-    # Entries that hold the same classes give the same pairs.
-    mixed_entries = entries.where("low < high").groupBy("held", "n").agg(F.min_by("main", "entry").alias("main"), F.min("entry").alias("entry"))
-    open_ = placed.join(mixed_entries.select("entry", "main"), "entry").join(sets.select("class", "parity"), "class")
-    apart = open_.where("component != main").select(
-        "entry", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_component"), F.col("parity").alias("x_parity")
-    ).withColumnRenamed("entry", "x_entry")
-    near = (
-        (F.col("entry") == F.col("x_entry")) & (F.col("component") != F.col("x_component")) & fits(F.col("size"), F.col("x_size"))
-        & (7 * differing_bits("parity", "x_parity") <= F.col("size") + F.col("x_size"))
-    )
-    rest = apart.join(open_, near).select(*pair("class", "x")).distinct().join(tried, ["a", "b"], "left_anti")
+    rest = pairs_by_difference(compared.select("typical", "class"), label, sets).join(tried, ["a", "b"], "left_anti")
     more = saved(linked(rest, sets), "similar")
 
     label = connected_components(links.union(more)).withColumnRenamed("node", "class")

@@ -18,7 +18,7 @@ from harrow.llm.bpe import BpeTokenizer, decode_ids, encode_texts, read_tokenize
 from harrow.llm.fingerprints import compare_with, containment, fingerprint, likeness
 from harrow.llm.language_id import fit_language_model, identify_language
 from harrow.llm.passages import remove_repeated_passages
-from harrow.llm.similar import similar_groups
+from harrow.llm.similar import pairs_by_difference, similar_groups
 from harrow.llm.token_files import EliasFano, read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -274,6 +274,32 @@ def test_groups_with_a_passage_in_every_document(spark):
     assert check_groups(documents(spark, texts)) > 10
 
 
+def test_links_between_classes_that_do_not_link_with_the_typical_one(spark):
+    """Every link of an outside class is among the pairs, and most other pairs are not."""
+    rng = random.Random(5)
+    base = list(range(120))
+    sets = [base]
+    for i in range(12):
+        family = rng.sample(base, rng.randrange(70, 110)) + [1000 * (i + 1) + j for j in range(rng.randrange(30))]
+        for _ in range(6):
+            new = [rng.randrange(10**6, 10**9) for _ in range(rng.randrange(12))]
+            sets.append(rng.sample(family, len(family) - rng.randrange(15)) + new)
+    rows = spark.createDataFrame([(i, len(s), s) for i, s in enumerate(sets)], "class long, size long, shingles array<long>")
+
+    def link(a, b):
+        common = len(set(sets[a]) & set(sets[b]))
+        return 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common)
+
+    near = [i for i in range(1, len(sets)) if link(0, i)]
+    label = spark.createDataFrame([(i, 0) for i in [0, *near]], "class long, component long")
+    compared = spark.createDataFrame([(0, i) for i in range(1, len(sets))], "typical long, class long")
+    found = {tuple(r) for r in pairs_by_difference(compared, label, rows).collect()}
+    apart = [(a, b) for a in range(1, len(sets)) for b in range(a + 1, len(sets)) if not (a in near and b in near)]
+    wanted = {pair for pair in apart if link(*pair)}
+    assert len(wanted) > 50 and any(a in near or b in near for a, b in wanted)
+    assert wanted <= found and len(found) < len(apart) / 2
+
+
 def test_groups_with_missing_keys(spark):
     found = similar_groups(documents(spark, ["a b", "a b", "a b", None], [None, 4, 7, 8])).collect()
     assert {(r["doc_id"], r["component_id"]) for r in found} == {(None, None), (4, 4), (7, 4), (8, 8)}
