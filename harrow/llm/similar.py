@@ -170,10 +170,18 @@ def ordered_pair(a: str, b: str) -> tuple[Column, Column]:
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
 
-def pairs_by_difference(compared: DataFrame, label: DataFrame, sets: DataFrame) -> DataFrame:
+def differences(compared: DataFrame, sets: DataFrame) -> DataFrame:
+    """(typical, class) with the sizes of both sets and the shingles that only one of them has."""
+    own = sets.select("class", "size", "shingles")
+    other = sets.select(F.col("class").alias("typical"), F.col("size").alias("typical_size"), F.col("shingles").alias("base"))
+    differ = F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles"))
+    return compared.join(own, "class").join(other, "typical").select("typical", "class", "size", "typical_size", differ.alias("differ"))
+
+
+def pairs_by_difference(compared: DataFrame, label: DataFrame) -> DataFrame:
     """Pairs (a, b) of different components that can link, among the classes compared with one typical class.
 
-    ``compared`` holds (typical, class), ``label`` the component of each linked class.
+    ``compared`` comes from ``differences``; ``label`` holds the component of each linked class.
 
     Let x and y differ from the typical class t in the shingles X and Y.  They
     link when 7 * (|X| + |Y| - 2 * |X and Y|) <= |x| + |y|.  One of them, say
@@ -183,16 +191,11 @@ def pairs_by_difference(compared: DataFrame, label: DataFrame, sets: DataFrame)
     of = lambda name, component: label.select(F.col("class").alias(name), F.col("component").alias(component))
     placed = compared.join(of("class", "component"), "class", "left").join(of("typical", "main"), "typical", "left")
     placed = placed.withColumns({"component": F.coalesce("component", "class"), "main": F.coalesce("main", "typical")})
-    placed = placed.select("typical", "class", "component", (F.col("component") != F.col("main")).cast("int").alias("apart"))
-    placed = placed.join(placed.where("apart = 1").select("typical").distinct(), "typical", "left_semi")
-
-    own = sets.select("class", "size", "shingles")
-    other = sets.select(F.col("class").alias("typical"), F.col("size").alias("typical_size"), F.col("shingles").alias("base"))
-    differ = F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles"))
-    found = placed.join(own, "class").join(other, "typical").withColumn("differ", differ).drop("shingles", "base")
-    found = saved(found.withColumn("shared", F.expr("(7 * size(differ) + typical_size - size + 14) div 14")), "differences")
+    placed = placed.withColumn("apart", (F.col("component") != F.col("main")).cast("int"))
+    placed = placed.withColumn("shared", F.expr("(7 * size(differ) + typical_size - size + 14) div 14")).drop("main", "typical_size")
+    placed = saved(placed, "placed")
 
-    each = found.withColumn("shingle", F.explode("differ")).drop("differ")
+    each = placed.withColumn("shingle", F.explode("differ")).drop("differ")
     outside = each.where("apart = 1").select(
         "typical", "shingle", F.col("class").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_component")
     )
@@ -221,8 +224,7 @@ def linkable_sets(known: DataFrame, table: DataFrame, sets: DataFrame) -> DataFr
     each = table.select("class", F.explode("counted").alias("shingle"))
     holders = each.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last"))
     own = holders.where(F.col("class") == F.col("last")).groupBy("class").agg(F.count("*").alias("own"))
-    # Written first, so that Spark knows its size and moves no texts while it is small enough to broadcast.
-    wanted = saved(sets.join(own, "class", "left").where("coalesce(own, 0) <= size div 4").select("key", "class"), "linkable")
+    wanted = sets.join(own, "class", "left").where("coalesce(own, 0) <= size div 4").select("key", "class")
     return whole_sets(known.join(wanted, "key").select("class", "text"))
 
 
@@ -250,15 +252,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = saved(linkable_sets(whole.where("key IS NOT NULL AND text IS NOT NULL"), members, classes_), "sets")
     index = saved(indexed(sets), "index")
 
-    typical = index.groupBy("entry").agg(F.min(F.struct("own", "class", "size")).alias("t"), F.max("class").alias("high"), F.min("class").alias("low"))
-    typical = typical.where("low < high").select("entry", F.col("t.class").alias("typical"), F.col("t.size").alias("typical_size"))
-    compared = index.join(typical, "entry").where("class != typical").select("typical", "typical_size", "class", "size").distinct()
-    compared = saved(compared, "compared")
-    tried = compared.where(sizes_fit("size", "typical_size")).select(*ordered_pair("class", "typical")).distinct()
-    links = saved(linked(tried, sets), "similar")
+    typical = index.groupBy("entry").agg(F.min(F.struct("own", "class")).alias("t"), F.max("class").alias("high"), F.min("class").alias("low"))
+    typical = typical.where("low < high").select("entry", F.col("t.class").alias("typical"))
+    compared = index.join(typical, "entry").where("class != typical").select("typical", "class").distinct()
+    compared = saved(differences(compared, sets), "differences")
+    links = saved(compared.where("7 * size(differ) <= size + typical_size").select(*ordered_pair("class", "typical")).distinct(), "similar")
 
     label = connected_components(links).withColumnRenamed("node", "class")
-    rest = pairs_by_difference(compared.select("typical", "class"), label, sets).join(tried, ["a", "b"], "left_anti")
+    rest = pairs_by_difference(compared, label)
     more = saved(linked(rest, sets), "similar")
 
     label = connected_components(links.union(more)).withColumnRenamed("node", "class")

@@ -18,7 +18,7 @@ from harrow.llm.bpe import BpeTokenizer, decode_ids, encode_texts, read_tokenize
 from harrow.llm.fingerprints import compare_with, containment, fingerprint, likeness
 from harrow.llm.language_id import fit_language_model, identify_language
 from harrow.llm.passages import remove_repeated_passages
-from harrow.llm.similar import pairs_by_difference, similar_groups
+from harrow.llm.similar import differences, pairs_by_difference, similar_groups
 from harrow.llm.token_files import EliasFano, read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -293,7 +293,7 @@ def test_links_between_classes_that_do_not_link_with_the_typical_one(spark):
     near = [i for i in range(1, len(sets)) if link(0, i)]
     label = spark.createDataFrame([(i, 0) for i in [0, *near]], "class long, component long")
     compared = spark.createDataFrame([(0, i) for i in range(1, len(sets))], "typical long, class long")
-    found = {tuple(r) for r in pairs_by_difference(compared, label, rows).collect()}
+    found = {tuple(r) for r in pairs_by_difference(differences(compared, rows), label).collect()}
     apart = [(a, b) for a in range(1, len(sets)) for b in range(a + 1, len(sets)) if not (a in near and b in near)]
     wanted = {pair for pair in apart if link(*pair)}
     assert len(wanted) > 50 and any(a in near or b in near for a, b in wanted)
