@@ -219,9 +219,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def linkable_sets(known: DataFrame, table: DataFrame, sets: DataFrame) -> DataFrame:
-    """Whole sets of the classes that can link, as far as the counted shingles tell."""
-    each = table.select("class", F.explode("counted").alias("shingle"))
+def linkable_sets(known: DataFrame, sets: DataFrame) -> DataFrame:
+    """Whole sets of the classes that can link, as far as the counted shingles tell.
+
+    These are worked out from the texts here, so they need no room on disk.
+    """
+    each = class_table(known).select("class", F.explode("counted").alias("shingle"))
     holders = each.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last"))
     own = holders.where(F.col("class") == F.col("last")).groupBy("class").agg(F.count("*").alias("own"))
     wanted = sets.join(own, "class", "left").where("coalesce(own, 0) <= size div 4").select("key", "class")
@@ -246,10 +249,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     a NULL ``component_id``.
     """
     whole = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    table = saved(class_table(whole), "classes")
+    table = saved(class_table(whole).drop("counted"), "classes")
     members = table.where("key IS NOT NULL AND size > 0")
     classes_ = members.groupBy("class").agg(F.min("key").alias("key"), F.first("size").alias("size"))
-    sets = saved(linkable_sets(whole.where("key IS NOT NULL AND text IS NOT NULL"), members, classes_), "sets")
+    sets = saved(linkable_sets(whole.where("key IS NOT NULL AND text IS NOT NULL"), classes_), "sets")
     index = saved(indexed(sets), "index")
 
     typical = index.groupBy("entry").agg(F.min(F.struct("own", "class")).alias("t"), F.max("class").alias("high"), F.min("class").alias("low"))

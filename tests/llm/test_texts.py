@@ -1,5 +1,6 @@
 """Operators on texts against plain Python versions, on small made-up rows and the smallest tables."""
 
+import glob
 import hashlib
 import itertools
 import os
@@ -300,6 +301,16 @@ def test_links_between_classes_that_do_not_link_with_the_typical_one(spark):
     assert wanted <= found and len(found) < len(apart) / 2
 
 
+def test_counted_shingles_are_not_written(spark):
+    """Only the sets that can link are written; made-up documents with words of their own link with nothing."""
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    files = lambda: set(glob.glob(f"{root}/harrow-*/*.parquet"))
+    earlier = files()
+    texts = [" ".join(f"w{i}x{j}" for j in range(2000)) for i in range(20)]
+    assert similar_groups(documents(spark, texts)).where("component_id = doc_id").count() == 20
+    assert sum(map(os.path.getsize, files() - earlier)) < 20 * 2000
+
+
 def test_groups_with_missing_keys(spark):
     found = similar_groups(documents(spark, ["a b", "a b", "a b", None], [None, 4, 7, 8])).collect()
     assert {(r["doc_id"], r["component_id"]) for r in found} == {(None, None), (4, 4), (7, 4), (8, 8)}
