@@ -41,8 +41,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the document with the smallest doc_id of each group; documents without words or doc_id stay.
 
     Rows that repeat both doc_id and text are one document; rows with the same
-    doc_id and different texts are several.
+    doc_id and different texts are several.  Without repeated ids, texts are
+    neither numbered nor compared for that.
     """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        copies = similar_groups(docs).where("component_id < doc_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     digested = docs.withColumn("_digest", F.xxhash64("text"))
     pairs = digested.where("doc_id IS NOT NULL").select("doc_id", "_digest").distinct()
     ordered = pairs.repartitionByRange("doc_id", "_digest").sortWithinPartitions("doc_id", "_digest")

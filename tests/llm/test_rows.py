@@ -126,6 +126,15 @@ def test_copy_leaves_other_text_with_its_doc_id(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in found) == [(0, first), (1, first), (5, other), (7, last)]
 
 
+def test_documents_with_distinct_ids_are_not_numbered(spark, monkeypatch):
+    """Made-up texts; numbering them would move every text once more."""
+    monkeypatch.setattr(corpus_pipeline, "saved", lambda df, name: pytest.fail(f"wrote {name}"))
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(3, text), (9, text + " more"), (4, "a b"), (5, None), (None, text)], "doc_id long, text string")
+    found = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in found} == {(3, text), (4, "a b"), (5, None), (None, text)}
+
+
 def test_pipeline_on_odd_rows(spark, sf0001, workdir):
     table = pq.read_table(f"{sf0001}/documents.parquet").slice(0, 60)
     odd = [(9001, None, None, None, None), (9002, "", "en", "s", 0), (9003, "1234 !!", "en", "s", 7)]
