@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -125,16 +126,24 @@ class BpeTokenizer:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+def at_white_space(text: str | None) -> list[str]:
+    """The chunks of a text between spaces and line feeds."""
+    return text.replace("\n", " ").split(" ") if text else []
+
+
 class ChunkEncoder(dict):
-    """Encodes texts by their chunks between spaces and line feeds, each different chunk only once.
+    """Encodes texts by their chunks, each different chunk only once.
 
-    No token of such a tokenizer spans white space, so a text's ids are those
-    of its chunks in order.  ``encode`` maps a list of chunks to all their ids
-    and the number of ids of each.
+    ``split`` cuts where no token of the tokenizer spans the cut, so a text's
+    ids are those of its chunks in order.  ``encode`` maps a list of chunks to
+    all their ids and the number of ids of each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED_CHUNKS):
-        self.encode, self.remembered = encode, remembered
+    def __init__(
+        self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED_CHUNKS,
+        split: Callable[[str | None], list[str]] = at_white_space,
+    ):
+        self.encode, self.remembered, self.split = encode, remembered, split
         self.forget()
 
     def forget(self) -> None:
@@ -151,16 +160,13 @@ class ChunkEncoder(dict):
         """Ids of all texts in one array, and the number of ids per text (0 for None)."""
         if len(self) > self.remembered:
             self.forget()
-        found, chunks = [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            parts = text.replace("\n", " ").split(" ") if text else []
-            chunks[i] = len(parts)
-            found.append(np.fromiter(map(self.__getitem__, parts), np.int64, len(parts)))
+        parts = list(map(self.split, texts))
+        chunks = np.fromiter(map(len, parts), np.int64, len(parts))
+        chunk = np.fromiter(map(self.__getitem__, chain.from_iterable(parts)), np.int64, int(chunks.sum()))
         if self.fresh:
             ids, counts = self.encode(self.fresh)
             self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
             self.fresh = []
-        chunk = np.concatenate(found)
         counts = self.counts[chunk]
         row, place = positions(counts)
         first = np.cumsum(self.counts) - self.counts

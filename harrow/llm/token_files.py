@@ -15,11 +15,13 @@ Documents lie in ascending key order across shards and blocks.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from harrow.llm.arrow import slices
-from harrow.llm.bpe import ChunkEncoder, read_tokenizer
+from harrow.llm.bpe import ChunkEncoder, at_white_space, read_tokenizer
 
 BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this many ids
-ENCODED_AT_ONCE = 1000  # chunks of text
-REMEMBERED = 200_000  # different chunks a task remembers, beside a block's ids
+ENCODED_AT_ONCE = 1000  # words or chunks of text
+REMEMBERED = 400_000  # different words a worker remembers, beside a block's ids
 TEXT_AT_ONCE = 1 << 20  # bytes
 SAMPLE_EVERY = 64  # documents between two remembered places in the high bits
 BLOCKS = (
@@ -40,6 +42,13 @@ BLOCKS = (
     "n_docs long, low_bits int, high binary, low binary, samples binary"
 )
 
+# How the tokenizers with word ends cut a text into words, after lower-casing it.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same for plain text: visible ASCII but "<", which opens special tokens, and Latin letters whose lower case is one letter.
+LATIN = "À-ÖØ-öø-įı-ž"
+PLAIN = re.compile(f"[ \\n!-;=-~{LATIN}]*")
+PLAIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^ \\na-z0-9{LATIN}]+")
+
 
 @dataclass
 class EliasFano:
@@ -89,18 +98,72 @@ class EliasFano:
         return (high << self.low_bits) | int((bits.astype(np.int64) << np.arange(self.low_bits)).sum())
 
 
+def plain(text: str) -> bool:
+    return PLAIN.fullmatch(text) is not None
+
+
+def words_of(text: str | None) -> list[str]:
+    """The words of a text; chunks between white space that are not plain are left whole."""
+    if not text:
+        return []
+    if plain(text):
+        return PLAIN_WORDS.findall(text.lower())
+    return [w for c in at_white_space(text) for w in (PLAIN_WORDS.findall(c.lower()) if plain(c) else [c])]
+
+
+def has_plain_words(definition: str) -> bool:
+    """Whether the tokenizer cuts plain text as ``words_of`` does and marks the last token of each word."""
+    spec = json.loads(definition)
+    steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
+    cuts = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        bool(spec["model"].get("end_of_word_suffix"))
+        and steps == ["NFC", "Replace", "Lowercase"]
+        and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+        and cuts[0]["pattern"] == {"Regex": WORDS}
+        and all("<" in t["content"] for t in spec["added_tokens"])
+    )
+
+
 @lru_cache(maxsize=1)
-def library_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a file's content, built once per Python worker and used by its tasks in turn.
+def library_encoder(definition: str) -> ChunkEncoder:
+    """Encodes texts with the library; built once per Python worker and used by its tasks in turn.
 
-    A task has one core, so the library's own threads, which each hold on to
-    memory, are switched off before its first call.
+    Each different word is encoded once, many words in one call, and their ends
+    are found by the mark on a word's last token.  A task has one core, so the
+    library's own threads, which each hold on to memory, are switched off
+    before its first call.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return tokenizer
+    by_word = has_plain_words(definition)
+    if by_word:
+        # Plain words are in lower case already; for them the library can leave out that step.
+        for_words = Tokenizer.from_str(definition)
+        for_words.normalizer = None
+        suffix = tokenizer.model.end_of_word_suffix
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # The library's results take about a hundred times the memory of the ids, so few are held at once.
+        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for start in range(0, len(chunks), ENCODED_AT_ONCE):
+            for joined, run in groupby(chunks[start : start + ENCODED_AT_ONCE], lambda chunk: by_word and plain(chunk)):
+                run = list(run)
+                if joined:
+                    ids.append(np.array(for_words.encode_batch_fast([" ".join(run)], add_special_tokens=False)[0].ids, np.uint32))
+                    counts.append(np.diff(np.flatnonzero(ends_word[ids[-1]]) + 1, prepend=0))
+                else:
+                    found = [e.ids for e in tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+                    ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+                    counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    return ChunkEncoder(encode, REMEMBERED, words_of if by_word else at_white_space)
 
 
 def block_row(before: int, keys: list, ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -126,18 +189,7 @@ def write_token_files(
     definition = read_tokenizer(tokenizer_path)
 
     def run(batches):
-        tokenizer = library_tokenizer(definition)
-
-        def library(chunks):
-            # The library's results take about a hundred times the memory of the ids, so few are held at once.
-            ids, counts = [], []
-            for start in range(0, len(chunks), ENCODED_AT_ONCE):
-                found = [e.ids for e in tokenizer.encode_batch_fast(chunks[start : start + ENCODED_AT_ONCE], add_special_tokens=False)]
-                counts.append(np.fromiter(map(len, found), np.int64, len(found)))
-                ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts[-1].sum())))
-            return np.concatenate(ids), np.concatenate(counts)
-
-        encode = ChunkEncoder(library, REMEMBERED)
+        encode = library_encoder(definition)
         before, held, keys, parts, sizes = 0, 0, [], [], []
         for part in slices(batches, "text", TEXT_AT_ONCE):
             ids, counts = encode(part.column("text").to_pylist())

@@ -20,7 +20,7 @@ from harrow.llm.fingerprints import compare_with, containment, fingerprint, like
 from harrow.llm.language_id import fit_language_model, identify_language
 from harrow.llm.passages import remove_repeated_passages
 from harrow.llm.similar import differences, pairs_by_difference, similar_groups
-from harrow.llm.token_files import EliasFano, read_token_files, write_token_files
+from harrow.llm.token_files import EliasFano, library_encoder, read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,6 +120,19 @@ def test_token_files_round_trip(spark, sf0001, library, workdir):
         start += len(ids)
 
 
+def test_words_encoded_apart_give_the_ids_of_whole_texts(library):
+    """Each different word goes to the library once; texts made up for the test mix scripts, marks and special tokens."""
+    pieces = ["don't", "'S", "WE'LL", "a1b2", "...", "=", "\u0338", "<|endoftext|>", "É", "e\u0301", "İ", "²", "×", "Σς", "中", "\t", "\u0085", " ", "\n"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 9))) for _ in range(3000)] + ["plain words, plain words"] * 2
+    encode = library_encoder(read_tokenizer(queries.word_tokenizer()))
+    ids, counts = encode(texts)
+    whole = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(x) for x in whole]
+    assert ids.tolist() == [i for x in whole for i in x]
+    assert "plain" in encode and "words," not in encode
+
+
 def test_token_files_of_empty_and_keyless_tables(spark, workdir):
     path = os.path.join(workdir, "none")
     write_token_files(documents(spark, []), path, queries.word_tokenizer(), 1)
