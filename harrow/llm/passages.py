@@ -4,11 +4,11 @@ A passage is 13 consecutive words.  A word goes when a passage covering it
 also starts in a document with a smaller key, so the first document keeps it.
 
 Comparing every passage of every document would move a hash per word.  Instead,
-seven-word anchors are hashed only where a word's position modulo 7 is 0, 1 or
-3.  These three form a difference cover: for any two positions of an equal
-passage there is one shift below 7 that brings both to a covered position, so
-two equal passages always share an anchor.  Only documents with an anchor that
-occurs again are looked at further, and there only the passages around it.
+each passage is represented by one of its seven-word anchors, the one with the
+lowest hash.  Equal passages have the same one, and neighbouring passages mostly
+share theirs, so about one anchor for every four words is left.  Only documents
+with an anchor that occurs again are looked at further, and there only the
+passages around it.
 """
 
 from __future__ import annotations
@@ -25,28 +25,32 @@ from harrow.llm.words import WordHashes, positions, window_hashes
 from harrow.sources.scratch import scratch_path
 
 PASSAGE = 13
-PERIOD = 7
-COVER = np.isin(np.arange(PERIOD), (0, 1, 3))
-ANCHOR = PASSAGE - PERIOD + 1
+ANCHOR = 7
+STARTS = PASSAGE - ANCHOR + 1  # anchors in a passage
 
 
-def anchors(texts: pa.Array, hashes: WordHashes):
-    """(row, anchor hash, its place) at the covered positions of texts that have a passage."""
-    words, counts = hashes.of(texts)
+def anchors(words: np.ndarray, counts: np.ndarray):
+    """(row, anchor hash, its place) of the lowest anchor of each passage, from all word hashes."""
     row, place = positions(counts)
     value = window_hashes(words, ANCHOR)
-    row, place = row[: len(value)], place[: len(value)]
-    at = np.flatnonzero(COVER[place % PERIOD] & (place + ANCHOR <= counts[row]) & (counts[row] >= PASSAGE))
+    n = max(len(words) - PASSAGE + 1, 0)
+    lowest, at = value[:n], np.arange(n)
+    for start in range(1, STARTS):
+        other = value[start : start + n]
+        at = np.where(other < lowest, np.arange(start, start + n), at)
+        lowest = np.minimum(lowest, other)
+    chosen = np.zeros(len(value), bool)
+    chosen[at[place[:n] + PASSAGE <= counts[row[:n]]]] = True
+    at = np.flatnonzero(chosen)
     return row[at], value[at].view(np.int64), place[at]
 
 
-def passages(texts: pa.Array, hashes: WordHashes):
-    """(row, passage hash, its place) of all passages, and the number of words per text."""
-    words, counts = hashes.of(texts)
+def passages(words: np.ndarray, counts: np.ndarray):
+    """(row, passage hash, its place) of all passages, from all word hashes and the number of words per text."""
     row, place = positions(counts)
     value = window_hashes(words, PASSAGE)
     at = np.flatnonzero(place[: len(value)] + PASSAGE <= counts[row[: len(value)]])
-    return row[at], value[at].view(np.int64), place[at], counts
+    return row[at], value[at].view(np.int64), place[at]
 
 
 def listed(row: np.ndarray, value: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -89,21 +93,22 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     """
     spark = docs.sparkSession
     whole = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
-    every = hashed(whole, "anchor", lambda part, hashes: anchors(part.column("text"), hashes)[:2])
+    every = hashed(whole, "anchor", lambda part, hashes: anchors(*hashes.of(part.column("text")))[:2])
     again = every.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = every.join(again, "anchor", "left_semi").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
 
     def around(part: pa.RecordBatch, hashes: WordHashes):
         """Passages that hold one of the document's shared anchors."""
-        row, value, place = anchors(part.column("text"), hashes)
+        words, counts = hashes.of(part.column("text"))
+        row, value, place = anchors(words, counts)
         known = listed(row, value, part.column("anchors"))
-        row_p, value_p, place_p, counts = passages(part.column("text"), hashes)
+        row_p, value_p, place_p = passages(words, counts)
         first = np.cumsum(counts) - counts
-        marked = np.zeros(int(counts.sum()) + PERIOD + 1, np.int64)
+        marked = np.zeros(int(counts.sum()) + STARTS + 1, np.int64)
         marked[first[row[known]] + place[known] + 1] = 1
         total = np.cumsum(marked)
         start = first[row_p] + place_p
-        near = total[start + PERIOD] > total[start]
+        near = total[start + STARTS] > total[start]
         return row_p[near], value_p[near]
 
     # Read twice below; a written table keeps the work before it from being done again.
@@ -126,9 +131,11 @@ def _without(docs: DataFrame, text: str) -> DataFrame:
     def run(batches):
         hashes = WordHashes()
         for part in slices(batches, text):
-            texts = part.column(text)
-            row, value, place, counts = passages(texts, hashes)
-            hit = listed(row, value, part.column("_repeats"))
+            texts, repeats = part.column(text), part.column("_repeats")
+            # Only texts that lose a passage need their words hashed.
+            hashed_words, counts = hashes.of(pc.if_else(pc.is_valid(repeats), texts, pa.scalar(None, texts.type)))
+            row, value, place = passages(hashed_words, counts)
+            hit = listed(row, value, repeats)
             first = np.cumsum(counts) - counts
             start = first[row[hit]] + place[hit]
             edge = np.zeros(int(counts.sum()) + 1, np.int64)
@@ -136,13 +143,14 @@ def _without(docs: DataFrame, text: str) -> DataFrame:
             np.add.at(edge, start + PASSAGE, -1)
             gone = np.cumsum(edge)[:-1] > 0
             removed = np.bincount(np.repeat(np.arange(len(counts)), counts)[gone], minlength=len(counts))
-            left = []
+            left, n_words = [], []
             for i, words in enumerate(texts.cast(pa.binary()).to_pylist()):
                 words = words.split() if words else []
+                n_words.append(len(words))
                 if removed[i]:
                     words = [w for w, g in zip(words, gone[first[i] : first[i] + counts[i]].tolist()) if not g]
                 left.append(b" ".join(words))
-            columns = [pa.array(left, pa.binary()).cast(pa.string()), pa.array(counts), pa.array(removed.astype(np.int64))]
+            columns = [pa.array(left, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(removed.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(
                 [part.column(f.name) for f in kept] + columns, names=[f.name for f in kept] + new.names
             )

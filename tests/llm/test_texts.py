@@ -18,7 +18,7 @@ from harrow.llm import queries
 from harrow.llm.bpe import BpeTokenizer, decode_ids, encode_texts, read_tokenizer
 from harrow.llm.fingerprints import compare_with, containment, fingerprint, likeness
 from harrow.llm.language_id import fit_language_model, identify_language
-from harrow.llm.passages import remove_repeated_passages
+from harrow.llm.passages import anchors, remove_repeated_passages
 from harrow.llm.similar import differences, pairs_by_difference, similar_groups
 from harrow.llm.token_files import EliasFano, library_encoder, read_token_files, write_token_files
 
@@ -191,6 +191,20 @@ def without_repeats(texts, width=13):
     return out
 
 
+def test_equal_passages_share_an_anchor_and_few_anchors_are_kept():
+    """Wherever a passage stands, one of its anchors is kept; about one word in four starts one."""
+    rng = np.random.default_rng(3)
+    words = rng.integers(0, 1 << 63, 5000, np.uint64)
+    counts = np.array([0, 12, 13, 975, 4000])
+    _, kept, place = anchors(words, counts)
+    assert len(kept) < 0.3 * len(words)
+    for start in rng.integers(1000, 5000 - 13, 200):
+        passage = words[start : start + 13]
+        alone = anchors(np.concatenate([passage, words[:5]]), np.array([13, 5]))
+        assert len(alone[1]) == 1 and alone[1][0] in kept
+        assert start - 1000 <= place[kept == alone[1][0]][0] <= start - 1000 + 6
+
+
 def check_passages(docs):
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     found = {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in remove_repeated_passages(docs).collect()}
