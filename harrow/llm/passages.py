@@ -133,7 +133,9 @@ def _without(docs: DataFrame, text: str) -> DataFrame:
         for part in slices(batches, text):
             texts, repeats = part.column(text), part.column("_repeats")
             # Only texts that lose a passage need their words hashed.
-            hashed_words, counts = hashes.of(pc.if_else(pc.is_valid(repeats), texts, pa.scalar(None, texts.type)))
+            losing = np.flatnonzero(pc.is_valid(repeats))
+            counts = np.zeros(len(texts), np.int64)
+            hashed_words, counts[losing] = hashes.of(texts.take(pa.array(losing)))
             row, value, place = passages(hashed_words, counts)
             hit = listed(row, value, repeats)
             first = np.cumsum(counts) - counts

@@ -226,6 +226,13 @@ def test_repeated_passages_at_every_shift(spark):
     assert check_passages(documents(spark, texts)) > 13 * 16
 
 
+def test_repeated_passages_next_to_very_long_texts(spark):
+    """Texts that are handled in several pieces lose their repeats in each of them."""
+    shared = " ".join(map(str, range(20)))
+    texts = [shared, "x" * (5 << 20), f"{shared} a", "y" * (5 << 20), "b", f"c {shared}"]
+    assert check_passages(documents(spark, texts).coalesce(1)) == 40
+
+
 def test_passages_with_missing_and_equal_keys(spark):
     text = " ".join(map(str, range(20)))
     found = remove_repeated_passages(documents(spark, [text] * 4, [None, 5, 5, 6])).collect()
