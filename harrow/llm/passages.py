@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harrow.llm.arrow import slices
+from harrow.llm.steps import saved
 from harrow.llm.words import WordHashes, positions, window_hashes
-from harrow.sources.scratch import scratch_path
 
 PASSAGE = 13
 ANCHOR = 7
@@ -91,7 +91,6 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     a key neither lose words nor take any from others, and documents with the
     same key do not affect each other.
     """
-    spark = docs.sparkSession
     whole = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
     every = hashed(whole, "anchor", lambda part, hashes: anchors(*hashes.of(part.column("text")))[:2])
     again = every.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -112,9 +111,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         return row_p[near], value_p[near]
 
     # Read twice below; a written table keeps the work before it from being done again.
-    path = scratch_path(spark, "passages")
-    hashed(whole.join(shared, "key"), "passage", around).write.parquet(path)
-    candidates = spark.read.parquet(path)
+    candidates = saved(hashed(whole.join(shared, "key"), "passage", around), "passages")
     owners = candidates.groupBy("passage").agg(F.min("key").alias("first"), F.max("key").alias("last"))
     taken = candidates.join(owners.where("first < last").select("passage", "first"), "passage").where("key > first")
     repeats = taken.groupBy(F.col("key").alias("_key")).agg(F.collect_list("passage").alias("_repeats"))

@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 
 from harrow.llm.arrow import slices
 from harrow.llm.components import connected_components
+from harrow.llm.steps import saved
 from harrow.llm.words import WordHashes, mixed, shingle_sets
-from harrow.sources.scratch import scratch_path
 
 SHINGLE = 5
 COUNTED_BELOW = np.uint64(int(0.4 * (1 << 64)))  # hashes of the shingles counted for every document
@@ -212,13 +212,6 @@ def pairs_by_difference(compared: DataFrame, label: DataFrame) -> DataFrame:
     return met.select(*ordered_pair("class", "x")).distinct()
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back: computed once, and safe from lost executors."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def linkable_sets(known: DataFrame, sets: DataFrame) -> DataFrame:
     """Whole sets of the classes that can link, as far as the counted shingles tell.
 

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -20,6 +21,7 @@ from harrow.llm.fingerprints import compare_with, containment, fingerprint, like
 from harrow.llm.language_id import fit_language_model, identify_language
 from harrow.llm.passages import anchors, remove_repeated_passages
 from harrow.llm.similar import differences, pairs_by_difference, similar_groups
+from harrow.llm.steps import DROP_SHUFFLES, saved
 from harrow.llm.token_files import EliasFano, library_encoder, read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -243,6 +245,28 @@ def test_passages_with_missing_and_equal_keys(spark):
 # --- near copies -------------------------------------------------------------------------
 
 
+def test_shuffles_of_a_saved_table_leave_the_disk(spark):
+    """Those of other queries stay, and so do the session's settings."""
+
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\d+_\S*\.data", disk.getAllFiles().mkString(" ")))
+
+    setting, before = spark.conf.get(DROP_SHUFFLES), shuffle_files()
+    counted = lambda: spark.range(1000).groupBy(F.col("id") % 7).count()
+    other = counted()
+    other.collect()
+    kept = shuffle_files()
+    assert kept - before
+    table = saved(counted(), "counted")
+    end = time.monotonic() + 20
+    while shuffle_files() - kept and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffle_files() - kept
+    assert table.count() == 7
+    assert spark.conf.get(DROP_SHUFFLES) == setting
+
+
 def lower(text):
     return re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
 
